@@ -22,6 +22,7 @@ from newsweir.sources.tables import empty_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_ORDER = ("source_file", "headline_no")
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
 # Records may hold line breaks, so such files cannot be split and each must suit one task.
 RECORDS_PER_CSV_FILE = 250_000
