@@ -1,5 +1,8 @@
 """The keyword rule for sentiment, and the figures reported about it."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ NEGATIVE_CUES = ("bad", "fail", "error", "crash", "issue", "down", "bug")
 
 def has_cue(cleaned: Column, cues: tuple[str, ...]) -> Column:
     """Say whether cleaned text contains any of ``cues``."""
-    return cleaned.rlike("|".join(cues))
+    return reduce(operator.or_, (cleaned.contains(cue) for cue in cues))
 
 
 def rule_sentiment(cleaned_title: Column) -> Column:

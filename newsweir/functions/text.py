@@ -4,6 +4,8 @@ The two cleaning rules differ on purpose. A headline loses its punctuation, so `
 the one keyword ``selfmade``. A post is split at punctuation, into ``self`` and ``made``.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 LINK_PATTERN = r"http[^\s\x1c-\x1f\x85\p{Z}]+"
 WORD_PATTERN = "[a-z]+"
 
+# The same as [^a-zA-Z\s]. Java looks up listed characters in one table, which is several times
+# faster than its chain of tests for ranges and classes.
+_NOT_IN_TITLES = rf"[^{string.ascii_letters} \t\n\x0b\f\r]"
+
 # A keyword has at least this many letters and is none of these filler words.
 MIN_KEYWORD_LETTERS = 5
 FILLER_WORDS = ("using", "video", "based")
@@ -18,7 +24,7 @@ FILLER_WORDS = ("using", "video", "based")
 
 def clean_title(title: Column) -> Column:
     """Delete all but ASCII letters and white space, then lower-case. Null stays null."""
-    return F.lower(F.regexp_replace(title, r"[^a-zA-Z\s]", ""))
+    return F.lower(F.regexp_replace(title, _NOT_IN_TITLES, ""))
 
 
 def title_words(cleaned_title: Column) -> Column:

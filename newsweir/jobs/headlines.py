@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsweir import storage
 from newsweir.operators import articles, keywords
 from newsweir.schemas import ARTICLE_FIELDS
+from newsweir.sinks.files import write_json_records, write_processed_csv, write_table
 from newsweir.sources import feeds, files
 from newsweir.streaming.job import StreamSettings
 from newsweir.streaming.stories import StoryArchiver, StoryPublisher
@@ -23,19 +24,21 @@ def label_headlines(lines: DataFrame, output: str, keep_order: bool = False) ->
     Writes ``<output>/processed`` and ``<output>/badly_quoted``, replacing those of an earlier run.
     """
     headlines, badly_quoted = articles.parse_lines(lines)
-    labelled = articles.label(_in_file_order(headlines, keep_order))
-    labelled.select(*ARTICLE_FIELDS).show(PREVIEW_ROWS, truncate=False)
     processed = f"{output}/processed"
-    files.write_processed_csv(labelled, processed)
-    badly_quoted.write.mode("overwrite").parquet(f"{output}/badly_quoted")
+    write_processed_csv(articles.label(_in_file_order(headlines, keep_order)), processed)
+    write_table(badly_quoted, f"{output}/badly_quoted")
+    written = files.read_processed_csv(lines.sparkSession, processed)
+    written.select(*ARTICLE_FIELDS).show(PREVIEW_ROWS, truncate=False)
     return processed
 
 
-def export_records(spark: SparkSession, processed: str, output: str, keep_order: bool = False) -> str:
-    """Export the processed CSV, with blanks for nulls, to ``<output>/records``; return that path."""
+def export_records(
+    spark: SparkSession, processed: str, output: str, keep_order: bool = False
+) -> str:
+    """Export the processed CSV, with blanks for nulls, to ``<output>/records`` and return that."""
     blanked = files.read_processed_csv(spark, processed).fillna("")
     records = f"{output}/records"
-    files.write_json_records(_in_file_order(blanked, keep_order), records)
+    write_json_records(_in_file_order(blanked, keep_order), records)
     return records
 
 
@@ -69,7 +72,7 @@ def run_chain(listing_stream: DataFrame, output: str) -> DataFrame:
     """Take the polls that have landed through every step, and return the dashboard.
 
     The two streaming steps resume from their progress in ``output`` and the batch steps replace
-    their files, so a rerun adds the new polls and doubles nothing.
+    their output, so a rerun adds the new polls and doubles nothing.
     """
     spark = listing_stream.sparkSession
 

@@ -1,156 +1,155 @@
 """An entity tagger learned from hand-marked texts.
 
-Every token has cues: its own word, and combinations of its neighbours' words and shapes. Training
-counts how reliably each cue marks the beginning or the inside of an entity of some label. In
-tagging, a token's cues vote with that reliability. Word cues recall known names, while shape cues
-such as "capitalised, after *told*" find new ones.
+It knows two things. The names that readers marked, each with its commonest label, are found as by
+any dictionary. New names are sought among the runs of capitalised words, with a decision list
+(Collins and Singer, 1999): training counts how reliably a cue such as "after *told*" or "ends in
+*Labs*" stands for a label, and a run takes the label of its most reliable cue.
 
-The model is a table, trained by a grouping and applied by a join, so it may outgrow any machine.
+Both parts are tables, trained by a grouping and applied by a join, so they may outgrow any machine.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweir import schemas
 from newsweir.functions.entities import ENTITY_LABELS, LEAD_CHARS, is_kept_label
+from newsweir.functions.vectors import largest_position
 from newsweir.operators.lookups import join_lookup
-from newsweir.operators.rows import with_computed_once
-
-# Each cue lists what it looks at: the word or the shape of the token at an offset.
-CUES = (
-    (("word", 0),),
-    (("word", -1), ("word", 0)),
-    (("word", 0), ("word", 1)),
-    (("word", -1), ("shape", 0)),
-    (("shape", 0), ("word", 1)),
-    (("word", -2), ("word", -1), ("shape", 0)),
-    (("word", -2), ("shape", -1), ("shape", 0)),
-    (("shape", 0), ("shape", 1), ("word", 2)),
+from newsweir.operators.mentions import (
+    ENTITY,
+    LETTER_OR_DIGIT,
+    EntityDictionary,
+    covered_to,
+    mention_end,
 )
 
-# A cue votes with the square of its reliability, if that is at least the first value. A token is
-# tagged once the votes for a tag reach the second: one proven cue, or several likely ones.
-MIN_RELIABILITY = 0.2
-MIN_VOTES = 0.75
+# A cue's reliability is its share of hits, as if it had also missed this many times. It becomes a
+# rule from the minimum on, so a cue that was never wrong needs four hits.
+ASSUMED_MISSES = 2
+MIN_RELIABILITY = 0.65
 
-# A token is a run of letters and digits or a single other character, with the space before it.
-_SPACED_TOKEN = r"(?U)\G\s*+(?:[\p{L}\p{M}\p{Nd}]+|\S)"
-_SHAPE_CLASSES = ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), (r"\p{Nd}+", "9"))
+# Capitalised words and numbers, joined by single spaces or by the full stop of an initial.
+_RUN_PATTERN = (
+    rf"\p{{Lu}}(?<![{LETTER_OR_DIGIT}].)[{LETTER_OR_DIGIT}]*+"
+    rf"(?:(?:(?<= \p{{Lu}})\.)? [\p{{Lu}}\p{{Nd}}][{LETTER_OR_DIGIT}]*+)*+"
+)
 
-# Tags are numbered: twice the label's position, plus one inside an entity.
-_TAGS = 2 * len(ENTITY_LABELS)
-_RULES = "cue bigint, tag int, vote double"
+_RULES = "cue string, entity_label string, reliability double"
 
 
 @dataclass(frozen=True)
 class EntityTagger:
-    """The votes of the cues that were found reliable."""
+    """The names that were marked, and the cues that were found reliable."""
 
+    names: DataFrame
     rules: DataFrame
 
     @classmethod
     def fit(cls, labeled_texts: DataFrame, lead_chars: int = LEAD_CHARS) -> Self:
         """Learn from the rows that have ``text`` and ``spans``. Save the result before using it."""
         spans = F.filter(
-            "spans", lambda span: is_kept_label(span.entity_label) & (span.end_char <= lead_chars)
+            F.array_distinct("spans"),
+            lambda span: is_kept_label(span.entity_label)
+            & span.start_char.between(0, span.end_char - 1)
+            & (span.end_char <= lead_chars),
         )
         marked = labeled_texts.dropna(subset=["text", "spans"]).select("text", spans.alias("spans"))
-        tokens = with_computed_once(_tokens(marked, lead_chars), "tag", _marked_tag())
-        per_tag = F.array(*(F.count_if(F.col("tag") == tag) for tag in range(_TAGS)))
-        reliability = F.col("hits") / (F.col("seen") + 1)
-        return cls(
-            tokens.select("tag", F.explode_outer("cues").alias("cue"))
-            .groupBy("cue")
-            .agg(F.count("*").alias("seen"), per_tag.alias("per_tag"))
-            .select("cue", "seen", F.posexplode("per_tag").alias("tag", "hits"))
-            .where(reliability >= MIN_RELIABILITY)
-            .select("cue", "tag", (reliability * reliability).alias("vote"))
-        )
+        return cls(_learn_names(marked), _learn_rules(marked, lead_chars))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Load a saved tagger."""
-        return cls(spark.read.schema(_RULES).parquet(path))
+        return cls(
+            spark.read.schema(schemas.ENTITY_NAMES).parquet(f"{path}/names"),
+            spark.read.schema(_RULES).parquet(f"{path}/rules"),
+        )
 
     def save(self, path: str) -> None:
-        """Save the tagger to a folder that does not exist yet."""
-        self.rules.write.parquet(path)
+        """Save the tagger to a folder that holds none yet."""
+        self.names.write.parquet(f"{path}/names")
+        self.rules.write.parquet(f"{path}/rules")
 
     def tag(self, texts: DataFrame, key: str, lead_chars: int = LEAD_CHARS) -> DataFrame:
-        """Return the spans found in each text. They never overlap."""
-        cues = _tokens(texts.select(key, "text"), lead_chars).withColumn(
-            "cue", F.explode_outer("cues")
-        )
-        token = [key, "place", "start_char", "end_char", "spaced"]
-        # Votes are summed as decimals, so that equal texts get equal sums in any row order.
-        tagged = (
-            join_lookup(cues.drop("cues"), self.rules, ["cue"])
-            .repartition(key)
-            .groupBy(*token, "tag")
-            .agg(F.sum(F.col("vote").cast("decimal(7, 6)")).alias("votes"))
-            .where(F.col("votes") >= MIN_VOTES)
-            .groupBy(*token)
-            .agg(F.max(F.struct("votes", "tag"))["tag"].alias("tag"))
+        """Return the spans found in each text. Of overlapping ones the first and longest stays."""
+        texts = texts.select(key, "text")
+        known = EntityDictionary(self.names).mentions(texts, key, lead_chars)
+        guessed = join_lookup(_each_cue(_runs(texts, lead_chars)), self.rules, ["cue"]).drop("cue")
+        return (
+            known.withColumn("reliability", F.lit(1.0))
+            .unionByName(guessed)
+            .withColumn("covered_to", covered_to(key, F.desc("reliability"), F.asc("entity_label")))
+            .where(F.col("start_char") >= F.col("covered_to"))
+            .select(key, "start_char", mention_end().alias("end_char"), *ENTITY)
         )
-        return _spans(tagged, key)
 
 
-def _tokens(texts: DataFrame, lead_chars: int) -> DataFrame:
-    """Return one row per token, with its position and its ``cues``."""
-    kept, place = texts.drop("text").columns, F.col("place")
-    shaped = lead = F.substring("text", 1, lead_chars)
-    for pattern, symbol in _SHAPE_CLASSES:
-        shaped = F.regexp_replace(shaped, pattern, symbol)
-    tokens = texts.select(
-        *kept,
-        F.regexp_extract_all(lead, F.lit(_SPACED_TOKEN), 0).alias("word"),
-        F.regexp_extract_all(shaped, F.lit(_SPACED_TOKEN), 0).alias("shape"),
-    ).select("*", F.posexplode_outer("word").alias("place", "spaced"))
-
-    def look(kind: str, offset: int) -> Column:
-        return F.coalesce(F.ltrim(F.get(kind, place + offset)), F.lit(""))
-
-    cues = [F.xxhash64(F.lit(n), *(look(*part) for part in cue)) for n, cue in enumerate(CUES)]
-    end = F.length(F.array_join(F.slice("word", 1, place + 1), ""))
-    length = F.length(F.regexp_replace("spaced", r"(?U)\s+", ""))
+def _learn_names(marked: DataFrame) -> DataFrame:
+    start, end = F.col("start_char"), F.col("end_char")
+    names = marked.select("text", F.inline("spans")).select(
+        F.substr("text", start + 1, end - start).alias("entity_text"), "entity_label"
+    )
+    return _commonest_label(names, "entity_text").select(*ENTITY)
+
+
+def _learn_rules(marked: DataFrame, lead_chars: int) -> DataFrame:
+    on_the_run = F.filter(
+        "spans",
+        lambda span: (span.start_char == F.col("start_char")) & (span.end_char == mention_end()),
+    )
+    runs = _runs(marked, lead_chars).withColumn("entity_label", F.get(on_the_run, 0).entity_label)
+    reliability = F.col("hits") / (F.col("seen") + ASSUMED_MISSES)
     return (
-        tokens.where(place.isNotNull())
-        .select(*kept, "place", "spaced", end.alias("end_char"), F.array(*cues).alias("cues"))
-        .withColumn("start_char", F.col("end_char") - length)
+        _commonest_label(_each_cue(runs), "cue")
+        .select("cue", "entity_label", reliability.alias("reliability"))
+        .where(F.col("reliability") >= MIN_RELIABILITY)
     )
 
 
-def _marked_tag() -> Column:
-    start = F.col("start_char")
-    span = F.get(F.filter("spans", lambda one: start.between(one.start_char, one.end_char - 1)), 0)
-    label = F.array_position(F.lit(list(ENTITY_LABELS)), span.entity_label) - 1
-    return (2 * label + (start > span.start_char).cast("int")).cast("int")
+def _commonest_label(examples: DataFrame, key: str) -> DataFrame:
+    """Give each key its commonest label, that label's ``hits`` and how often it was ``seen``."""
+    per_label = F.array(*(F.count_if(F.col("entity_label") == label) for label in ENTITY_LABELS))
+    return examples.groupBy(key).agg(
+        F.get(F.lit(list(ENTITY_LABELS)), largest_position(per_label)).alias("entity_label"),
+        F.array_max(per_label).alias("hits"),
+        F.count("*").alias("seen"),
+    )
 
 
-def _spans(tagged: DataFrame, key: str) -> DataFrame:
-    """Join each beginning token with the inside tokens that directly follow it."""
-    in_order = Window.partitionBy(key).orderBy("place")
-    begins = F.col("tag") % 2 == 0
-    follows_gap = ~F.lag("place").over(in_order).eqNullSafe(F.col("place") - 1)
-    pieces = F.sort_array(F.collect_list(F.struct("place", "spaced")))["spaced"]
+def _runs(texts: DataFrame, lead_chars: int) -> DataFrame:
+    """Return each run of capitalised words as a mention, with the text before and after it."""
+    kept, place = texts.drop("text").columns, F.col("place")
+    lead = F.substring("text", 1, lead_chars)
+    earlier = F.concat_ws("", F.slice("gaps", 1, place + 1), F.slice("runs", 1, place))
     return (
-        tagged.withColumn("opens", begins | follows_gap)
-        .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy(key, "span")
-        .agg(
-            F.min("start_char").alias("start_char"),
-            F.max("end_char").alias("end_char"),
-            F.min_by("tag", "place").alias("tag"),
-            F.array_join(pieces, "").alias("spaced"),
+        texts.select(
+            *kept,
+            F.regexp_extract_all(lead, F.lit(_RUN_PATTERN), 0).alias("runs"),
+            F.split(lead, _RUN_PATTERN).alias("gaps"),
         )
-        .where(begins)
+        .select("*", F.posexplode_outer("runs").alias("place", "entity_text"))
+        .where(place.isNotNull())
         .select(
-            key,
-            "start_char",
-            "end_char",
-            F.right("spaced", F.col("end_char") - F.col("start_char")).alias("entity_text"),
-            F.get(F.lit(list(ENTITY_LABELS)), F.shiftright("tag", 1)).alias("entity_label"),
+            *kept,
+            F.length(earlier).alias("start_char"),
+            "entity_text",
+            F.get("gaps", place).alias("before"),
+            F.get("gaps", place + 1).alias("after"),
         )
     )
+
+
+def _each_cue(runs: DataFrame) -> DataFrame:
+    """Repeat each run for each of its cues. Every cue also names the run's number of words."""
+    sights = {
+        "after": F.substring_index(F.rtrim("before"), " ", -1),
+        "after both": F.substring_index(F.rtrim("before"), " ", -2),
+        "before": F.substring_index(F.ltrim("after"), " ", 1),
+        "starting": F.substring_index("entity_text", " ", 1),
+        "ending": F.substring_index("entity_text", " ", -1),
+    }
+    words = F.size(F.split("entity_text", " "))
+    cues = [F.concat_ws("|", words, F.lit(kind), F.lower(seen)) for kind, seen in sights.items()]
+    return runs.withColumn("cue", F.explode(F.array(*cues))).drop("before", "after")

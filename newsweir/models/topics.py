@@ -32,6 +32,9 @@ SEED = 7
 MINI_BATCH_DOCUMENTS = 2000
 MINI_BATCH_SHARE = 1 / ITERATIONS
 
+# Inferring this many documents' mixes outweighs sending one more task's copy of the topics.
+_DOCUMENTS_WORTH_A_TASK = 100
+
 # A model over real terms has a column for each of this many terms. Any rarer ones share a quarter
 # as many further columns, which bounds the model that every task holds without dropping a term.
 OWN_COLUMNS = 1 << 18
@@ -56,7 +59,7 @@ class TopicModel:
         if documents < minimum:
             return None
         weights = _fit_weights(counts)
-        return cls(weights, _trainer(documents).fit(weights.transform(counts)))
+        return cls(weights, _fit_topics(weights.transform(counts), documents))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -141,7 +144,7 @@ def top_words(documents: DataFrame, key: str, own_columns: int = OWN_COLUMNS) ->
         .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
         .select(sparse_vector(last_index + 1, F.col("entries")).alias("features"))
     )
-    lda = _trainer(total).fit(materialize(features))
+    lda = _fit_topics(materialize(features), total)
 
     # A shared column's probability is divided among its terms, so any of them may drop out.
     contenders = _heaviest_columns(lda, WORDS_PER_TOPIC + max(0, last_index + 1 - own_columns))
@@ -181,7 +184,7 @@ def compare_settings(
         return empty_table(spark, schema)
 
     def score(setting: tuple[int, int]) -> float:
-        lda = _trainer(training_documents, *setting).fit(training)
+        lda = _fit_topics(training, training_documents, *setting)
         # MLlib's bound includes a term for the topics themselves, which says nothing about the
         # held-out documents and would always favour fewer topics.
         documents_part = lda.logLikelihood(held_out) - lda.logLikelihood(held_out.limit(0))
@@ -203,10 +206,18 @@ def _fit_weights(counts: DataFrame) -> IDFModel:
     return IDF(minDocFreq=MIN_DOCUMENT_FREQUENCY, inputCol="counts", outputCol="features").fit(counts)
 
 
-def _trainer(documents: int, topics: int = TOPICS, iterations: int = ITERATIONS) -> LDA:
+def _fit_topics(
+    weighted: DataFrame, documents: int, topics: int = TOPICS, iterations: int = ITERATIONS
+) -> LocalLDAModel:
+    # Vectors are small but slow to work on, so a scan sized by bytes can leave most cores idle.
+    cores = weighted.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, documents // _DOCUMENTS_WORTH_A_TASK)
+    if len(weighted.inputFiles()) < tasks:
+        weighted = weighted.repartition(tasks)
     share = min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_DOCUMENTS / documents))
     # MLlib's default offset damps the first thousand iterations, and there are only a few.
-    return LDA(k=topics, maxIter=iterations, seed=SEED, subsamplingRate=share, learningOffset=1.0)
+    lda = LDA(k=topics, maxIter=iterations, seed=SEED, subsamplingRate=share, learningOffset=1.0)
+    return lda.fit(weighted)
 
 
 def _heaviest_columns(lda: LocalLDAModel, count: int) -> DataFrame:

@@ -17,14 +17,14 @@ INTERVAL_SECONDS = 30
 
 def interval_counts(post_messages: DataFrame) -> DataFrame:
     """Count messages and posts per interval that has a post, with the posts' running total."""
-    counts = (
+    counts = materialize(
         decode(post_messages, {"text": "string"})
         .groupBy(_interval())
         .agg(F.count("*").alias("messages"), F.count("text").alias("posts"))
         .where(F.col("posts") > 0)
         .withColumn("day", utc_day(F.col("interval_start")))
     )
-    days = counts.groupBy("day").agg(F.sum("posts").alias("day_posts"), F.sum("messages"))
+    days = counts.groupBy("day").agg(F.sum("posts").alias("day_posts"))
     earlier = F.sum("day_posts").over(Window.orderBy("day")) - F.col("day_posts")
     within_day = F.sum("posts").over(Window.partitionBy("day").orderBy("interval_start"))
     return counts.join(days.select("day", earlier.alias("earlier")), "day").select(

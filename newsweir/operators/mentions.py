@@ -16,11 +16,13 @@ from newsweir.functions.entities import (
     is_kept_label,
 )
 from newsweir.functions.sentiment import SENTIMENTS
-from newsweir.operators.lookups import broadcast_limit
+from newsweir.operators.lookups import broadcast_limit, join_lookup
+from newsweir.operators.rows import with_computed_once
+from newsweir.storage import materialize
 
 ENTITY = ("entity_text", "entity_label")
 
-_LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
+LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 
 # Texts are searched in overlapping segments of this length, which keeps a long text's cost linear.
 SEGMENT_CHARS = 1000
@@ -42,8 +44,7 @@ class EntityDictionary:
         self._lengths = entries.groupBy(_words(name)[0].alias("_word")).agg(
             F.collect_set(F.length(name)).alias("_lengths")
         )
-        if (size or 0) <= broadcast_limit(entity_names.sparkSession):
-            self._labels, self._lengths = F.broadcast(self._labels), F.broadcast(self._lengths)
+        self._is_small = (size or 0) <= broadcast_limit(entity_names.sparkSession)
 
     def mentions(self, texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
         """Return one row per match and label of its name, without matches inside longer ones.
@@ -59,22 +60,28 @@ class EntityDictionary:
         kept = [name for name in texts.columns if name != "text"]
         if lead_chars is not None:
             texts = texts.withColumn("text", F.substring("text", 1, lead_chars))
-        matches = self._candidates(self._segments(texts, kept), kept).join(
-            self._labels, "entity_text"
-        )
-        end = F.col("start_char") + F.length("entity_text")
-        earlier_or_longer = (
-            Window.partitionBy(key)
-            .orderBy("start_char", end.desc())
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        covered_to = F.coalesce(F.max(end).over(earlier_or_longer), F.lit(0))
         return (
-            matches.withColumn("_covered_to", covered_to)
-            .where(end > F.col("_covered_to"))
+            self._matches(self._segments(texts, kept), kept)
+            .withColumn("_covered_to", covered_to(key))
+            .where(mention_end() > F.col("_covered_to"))
             .select(*kept, "start_char", "entity_text", F.explode("_labels").alias("entity_label"))
         )
 
+    def _matches(self, segments: DataFrame, kept: list[str]) -> DataFrame:
+        """Return every occurrence of a name, with the name's ``_labels``."""
+        words = (
+            segments.withColumn("_words", _words(F.col("_segment")))
+            .select("*", F.posexplode_outer("_words").alias("_place", "_word"))
+            .where(F.col("_place") > 0)
+        )
+        if self._is_small:
+            starts = self._locate(words.join(F.broadcast(self._lengths), "_word"))
+            return _pieces(starts, kept).join(F.broadcast(self._labels), "entity_text")
+        # Locating every word costs more, but spares the shuffle a copy of the segment per word.
+        starts = join_lookup(self._locate(words), materialize(self._lengths), ["_word"])
+        pieces = materialize(_pieces(starts, kept))
+        return join_lookup(pieces, materialize(self._labels), ["entity_text"])
+
     def _segments(self, texts: DataFrame, kept: list[str]) -> DataFrame:
         """Cut texts into segments, each with the character before it and the longest name after."""
         text, blocks = F.col("text"), F.col("_blocks")
@@ -91,34 +98,33 @@ class EntityDictionary:
             F.when(F.length(text) <= SEGMENT_CHARS, F.array(text)).otherwise(cut).alias("_blocks"),
         ).select(*kept, F.posexplode(F.transform(blocks, with_margins)).alias("_block", "_segment"))
 
-    def _candidates(self, segments: DataFrame, kept: list[str]) -> DataFrame:
-        """Return the pieces of text that start and are as long as some name, and end a word."""
-        place, offset, length = F.col("_place"), F.col("_offset"), F.col("_length")
+    def _locate(self, words: DataFrame) -> DataFrame:
+        """Replace each word's segment by its ``_offset`` there and the text from there on."""
+        place, offset = F.col("_place"), F.col("_offset")
         # One separator follows each word. The segment's first character is only its margin.
-        chars_before = F.length(F.array_join(F.slice("_words", 1, place), "")) + place - 1
-        onward = F.substr("_segment", offset + 2, F.lit(self._longest + 1))
-        starts = (
-            segments.withColumn("_words", _words(F.col("_segment")))
-            .select("*", F.posexplode_outer("_words").alias("_place", "_word"))
-            .where(place > 0)
-            .withColumn("_offset", chars_before)
-            .select(*kept, "_word", "_block", "_offset", onward.alias("_onward"))
-        )
-        # A start in the overlap belongs to the next segment.
-        lengths = F.when(offset < SEGMENT_CHARS, F.col("_lengths"))
-        continues = F.substr("_onward", length + 1, F.lit(1)).rlike(f"[{_LETTER_OR_DIGIT}]")
+        chars_before = F.length(F.concat_ws("", F.slice("_words", 1, place))) + place - 1
         return (
-            starts.join(self._lengths, "_word")
-            .withColumn("_length", F.explode(lengths))
-            .where((length <= F.length("_onward")) & ~continues)
-            .select(
-                *kept,
-                (F.col("_block") * SEGMENT_CHARS + offset).alias("start_char"),
-                F.left("_onward", length).alias("entity_text"),
-            )
+            with_computed_once(words, "_offset", chars_before)
+            .withColumn("_onward", F.substr("_segment", offset + 2, F.lit(self._longest + 1)))
+            .drop("_segment", "_words", "_place")
         )
 
 
+def mention_end() -> Column:
+    """Return the position just after a mention."""
+    return F.col("start_char") + F.length("entity_text")
+
+
+def covered_to(key: str, *preference: Column) -> Column:
+    """Return how far a text's mentions reach that start earlier, or here but are longer.
+
+    Among mentions of the very same piece, those that come earlier in ``preference`` count too.
+    """
+    order = Window.partitionBy(key).orderBy("start_char", mention_end().desc(), *preference)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.max(mention_end()).over(earlier), F.lit(0))
+
+
 def entity_lists(texts: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
     """Give every text its mentions as ``name::label`` strings, and those strings decoded."""
     in_order = F.sort_array(F.collect_list(F.struct("start_char", "entity_label", "entity_text")))
@@ -175,7 +181,7 @@ def marked_spans(labeled_texts: DataFrame) -> DataFrame:
 def tagging_accuracy(mentions: DataFrame, labeled_texts: DataFrame) -> DataFrame:
     """Score mentions against the marked spans, as precision and recall for each kept label."""
     span = ["text_id", "start_char", "end_char", "entity_label"]
-    found = mentions.withColumn("end_char", F.col("start_char") + F.length("entity_text"))
+    found = mentions.withColumn("end_char", mention_end())
     compared = found.select(*span, F.lit(True).alias("found")).join(
         marked_spans(labeled_texts).withColumn("marked", F.lit(True)), span, "full"
     )
@@ -195,6 +201,23 @@ def tagging_accuracy(mentions: DataFrame, labeled_texts: DataFrame) -> DataFrame
     )
 
 
+def _pieces(starts: DataFrame, kept: list[str]) -> DataFrame:
+    """Return the pieces of text that begin like some name, are as long as it and end a word."""
+    offset, length = F.col("_offset"), F.col("_length")
+    # A start in the overlap belongs to the next segment.
+    lengths = F.when(offset < SEGMENT_CHARS, F.col("_lengths"))
+    continues = F.substr("_onward", length + 1, F.lit(1)).rlike(f"[{LETTER_OR_DIGIT}]")
+    return (
+        starts.withColumn("_length", F.explode(lengths))
+        .where((length <= F.length("_onward")) & ~continues)
+        .select(
+            *kept,
+            (F.col("_block") * SEGMENT_CHARS + offset).alias("start_char"),
+            F.left("_onward", length).alias("entity_text"),
+        )
+    )
+
+
 def _words(text: Column) -> Column:
     """Split at every single separator, so that there is a word, if empty, at each valid start."""
-    return F.split(text, f"[^{_LETTER_OR_DIGIT}]")
+    return F.split(text, f"[^{LETTER_OR_DIGIT}]")

@@ -10,63 +10,76 @@ from newsweir.operators.ranking import top_per_group
 from newsweir.operators.rows import union_all
 from newsweir.storage import materialize
 
-# The most messages of one id that are ever held together.
-MESSAGES_PER_STEP = 1000
+# One pass looks at this many messages of an id per period.
+MESSAGES_PER_PERIOD = 500
 
 
 def is_period_over(passed_at: Column, now: Column, seconds: int) -> Column:
     """Say whether the quiet period that began at ``passed_at`` has ended by ``now``."""
-    return micros_between(passed_at, now) >= seconds * MICROS_PER_SECOND
+    return _periods_between(passed_at, now, seconds) > 0
+
+
+def last_passes(passed: DataFrame) -> DataFrame:
+    """Reduce passed messages to each id's latest time of arrival, as ``passed_at``."""
+    return passed.groupBy("id").agg(F.max("arrived_at").alias("passed_at"))
 
 
 def pass_once_per_period(
-    messages: DataFrame,
-    last_passed: DataFrame | None,
-    seconds: int,
-    step: int = MESSAGES_PER_STEP,
+    messages: DataFrame, last_passed: DataFrame, seconds: int, depth: int = MESSAGES_PER_PERIOD
 ) -> DataFrame:
     """Keep each message unless one with its ``id`` was kept less than ``seconds`` earlier.
 
-    Whether a message passes depends on the one that passed before, so an id's messages have to
-    be walked in order. They are walked ``step`` at a time: an id with more goes through again,
-    with only the messages after its last period. A batch shorter than the period thus takes one
-    step, however often an id repeats.
+    Whether a message passes depends on the one that passed before, so an id's messages have to be
+    walked in order, and a flood of repeats must not end up in one task for that. Counted from its
+    last pass, a busy id passes again early in every period. So only the first ``depth`` messages
+    of each period are shuffled and walked. An id for which those do not settle a period goes
+    through again from where it got to, which keeps the result exact.
 
     Args:
-        messages: Rows with ``id``, ``arrived_at`` and ``message_id``.
-        last_passed: One ``passed_at`` per ``id`` that passed before these messages, if any did.
+        messages: Rows with ``id``, ``arrived_at`` and ``message_id``. They are read once per pass.
+        last_passed: One ``passed_at`` per ``id`` that passed before these messages.
         seconds: The length of the quiet period.
-        step: See ``MESSAGES_PER_STEP``.
+        depth: See ``MESSAGES_PER_PERIOD``.
     """
-    others = [name for name in messages.columns if name not in ("id", *ARRIVAL_ORDER)]
-    in_order = F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER, *others)))
+    walks = []
+    pending = join_lookup(messages, last_passed, ["id"], "left")
+    while True:
+        walked = materialize(_walk(pending, seconds, depth))
+        walks.append(walked.select(*messages.columns))
+        unsettled = walked.where("unsettled")
+        if unsettled.isEmpty():
+            return union_all(walks)
+        pending = join_lookup(messages, last_passes(unsettled), ["id"])
 
-    def add_if_due(passed: Column, message: Column) -> Column:
-        due = is_period_over(F.element_at(passed, -1).arrived_at, message.arrived_at, seconds)
-        return F.when(due, F.concat(passed, F.array(message))).otherwise(passed)
 
-    steps = []
-    pending = messages if last_passed is None else _after(messages, last_passed, seconds, "left")
-    while True:
-        earliest = top_per_group(pending, ["id"], ARRIVAL_ORDER, step)
-        walked = materialize(
-            earliest.groupBy("id")
-            .agg(in_order.alias("run"))
-            .select(
-                "id",
-                (F.size("run") == step).alias("has_more"),
-                F.inline(F.aggregate("run", F.slice("run", 1, 1), add_if_due)),
-            )
-        )
-        steps.append(walked.select(*messages.columns))
-        unfinished = walked.where("has_more")
-        if unfinished.isEmpty():
-            return union_all(steps)
-        reached = unfinished.groupBy("id").agg(F.max("arrived_at").alias("passed_at"))
-        pending = _after(messages, reached, seconds, "inner")
-
-
-def _after(messages: DataFrame, last_passed: DataFrame, seconds: int, how: str) -> DataFrame:
-    passed_at = F.col("passed_at")
-    is_due = passed_at.isNull() | is_period_over(passed_at, F.col("arrived_at"), seconds)
-    return join_lookup(messages, last_passed, ["id"], how).where(is_due).drop("passed_at")
+def _walk(pending: DataFrame, seconds: int, depth: int) -> DataFrame:
+    """Return the messages that are sure to pass, marked ``unsettled`` if later ones may too."""
+
+    def advance(walk: Column, message: Column) -> Column:
+        last = F.element_at(walk.passed, -1)
+        is_due = is_period_over(last.arrived_at, message.arrived_at, seconds)
+        # A pass silences the rest of its period. An id that never passed has no periods yet.
+        is_silenced = message.period.isNotNull() & (is_due | (last.period == message.period))
+        passed = F.when(is_due, F.concat(walk.passed, F.array(message))).otherwise(walk.passed)
+        onward = _state(passed, (message.place == depth) & ~is_silenced)
+        return F.when(walk.unsettled, walk).otherwise(onward)
+
+    period = _periods_between(F.col("passed_at"), F.col("arrived_at"), seconds)
+    due = pending.withColumn("period", period).where(period.isNull() | (period > 0))
+    earliest = top_per_group(due.drop("passed_at"), ["id", "period"], ARRIVAL_ORDER, depth)
+    others = earliest.drop("id", *ARRIVAL_ORDER).columns
+    start = _state(F.slice("run", 1, 1), F.lit(False))
+    return (
+        earliest.groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER, *others))).alias("run"))
+        .select("id", F.inline(F.array(F.aggregate("run", start, advance))))
+        .select("id", "unsettled", F.inline("passed"))
+    )
+
+
+def _state(passed: Column, unsettled: Column) -> Column:
+    return F.struct(passed.alias("passed"), unsettled.alias("unsettled"))
+
+
+def _periods_between(start: Column, end: Column, seconds: int) -> Column:
+    return F.call_function("div", micros_between(start, end), F.lit(seconds * MICROS_PER_SECOND))

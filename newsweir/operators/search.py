@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsweir.functions.sentiment import SENTIMENTS
 from newsweir.operators.lookups import rows_if_few
 from newsweir.operators.ranking import top_per_group
-from newsweir.operators.rows import row_count
+from newsweir.operators.rows import row_count, with_computed_once
 from newsweir.schemas import ARTICLE_FIELDS
 
 ANY_SENTIMENT = "All"
@@ -31,7 +31,8 @@ def filter_feed(
     if keyword:
         articles = articles.where(F.col("title").rlike(PATTERN_FLAGS + keyword))
     if sentiment != ANY_SENTIMENT:
-        articles = articles.where(F.col("sentiment") == sentiment)
+        labelled = with_computed_once(articles, "sentiment", F.col("sentiment"))
+        articles = labelled.where(F.col("sentiment") == sentiment)
     return articles.fillna("", list(ARTICLE_FIELDS)).withColumn("shown", row_count(articles))
 
 

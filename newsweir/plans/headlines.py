@@ -9,6 +9,7 @@ from newsweir.models.holdout import is_held_out
 from newsweir.models.sentiment_classifier import SentimentClassifier
 from newsweir.operators import articles, keywords, search
 from newsweir.schemas import ARTICLE_FIELDS
+from newsweir.sinks.files import write_json_records, write_processed_csv
 from newsweir.sources import files
 from newsweir.sources.tables import empty_table, read_table
 from newsweir.storage import scratch_folder
@@ -37,9 +38,8 @@ def sentiment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive's articles and build the dashboard from those records."""
     records = scratch_folder(spark, "records")
-    in_order = read_table(spark, data_dir, "headlines").orderBy("headline_no")
-    files.write_json_records(articles.label(in_order), records)
-    return jobs.dashboard(files.read_json_records(spark, records))
+    write_json_records(_articles(spark, data_dir), records, numbered=True)
+    return jobs.dashboard(files.read_json_records(spark, records, numbered=True))
 
 
 def listing_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _processed_csv(spark: SparkSession, data_dir: str) -> str:
     processed = scratch_folder(spark, "processed")
-    files.write_processed_csv(_articles(spark, data_dir), processed)
+    write_processed_csv(_articles(spark, data_dir), processed)
     return processed
 
 

@@ -1,7 +1,7 @@
 """Parquet tables that grow by one partition per batch.
 
-A batch that is run again replaces its own unfinished partition and leaves a finished one alone,
-which makes every write safe to repeat without a transactional table format.
+A partition appears whole or not at all, and a batch that is run again leaves it alone. That makes
+every write safe to repeat without a transactional table format.
 """
 
 from collections.abc import Callable, Sequence
@@ -45,35 +45,37 @@ class BatchTable:
         self._schema = f"{schema}, batch string"
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Store the table's columns of ``rows`` as the given batch, unless it is complete.
+        """Store the table's columns of ``rows`` as the given batch, unless it is there already.
 
-        Readers may have seen a complete batch's files, so they stay. The rows are computed all
-        the same, because that is what advances a stream's state.
+        The rows are computed either way, because that is what advances a stream's state.
         """
-        writer = rows.select(*self._columns).write.mode("overwrite")
-        writer.format("noop" if self.is_complete(batch) else "parquet").save(self._folder(batch))
+        writer = rows.select(*self._columns).write
+        if self.has(batch):
+            writer.format("noop").mode("append").save()
+            return
+        with storage.publishing(self.spark, self._folder(batch)) as folder:
+            writer.parquet(folder)
 
     def batches(self, before: str | None = None) -> list[str]:
-        """List the batches that were begun, in order; with ``before``, only the earlier ones."""
+        """List the stored batches in order; with ``before``, only the earlier ones."""
         folders = storage.child_names(self.spark, self.path)
         names = [name.removeprefix("batch=") for name in folders if name.startswith("batch=")]
         return [name for name in names if before is None or name < before]
 
-    def is_complete(self, batch: str) -> bool:
-        """Say whether a batch was written to its end."""
-        return storage.is_written(self.spark, self._folder(batch))
+    def has(self, batch: str) -> bool:
+        """Say whether a batch is stored."""
+        return storage.exists(self.spark, self._folder(batch))
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """Read the named batches, or all. A table that was never written has no rows."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        folders = list(map(self._folder, self.batches() if batches is None else batches))
         if not folders:
             return empty_table(self.spark, self._schema)
         return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
 
     def read_newest(self, before: str | None = None) -> DataFrame:
-        """Read the newest complete batch, for tables in which each batch supersedes the last."""
-        newest = next(filter(self.is_complete, reversed(self.batches(before))), None)
-        return self.read([newest] if newest else []).drop("batch")
+        """Read the newest batch, for tables in which each batch supersedes the last."""
+        return self.read(self.batches(before)[-1:]).drop("batch")
 
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={batch}"
@@ -113,13 +115,9 @@ class MergedTable:
 
     def unmerged(self, before: str | None = None) -> DataFrame:
         """Read the last whole copy and the changes since, for filtering ahead of a merge."""
-        needed = []
-        for name in reversed(self._log.batches(before)):
-            if self._log.is_complete(name):
-                needed.append(name)
-                if name.endswith(self._WHOLE):
-                    break
-        return self._log.read(needed)
+        names = self._log.batches(before)
+        last_whole = max((name for name in names if name.endswith(self._WHOLE)), default="")
+        return self._log.read([name for name in names if name >= last_whole])
 
     def read(self) -> DataFrame:
         """Read the current row of each key."""

@@ -26,7 +26,7 @@ class ResultTable(BatchTable):
 
     def import_rows(self, stored: DataFrame) -> None:
         """Start the table with earlier rows, unless that has been done."""
-        if not self.is_complete(IMPORTED):
+        if not self.has(IMPORTED):
             self.write(self.read([]).unionByName(stored, allowMissingColumns=True), IMPORTED)
 
     def read_with_origin(self) -> DataFrame:
@@ -40,14 +40,14 @@ class TopicsTable(ResultTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{schemas.TOPICS}, model_version bigint")
 
-    def unknown(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Keep the rows whose ``post_id`` no batch but ``batch`` itself has stored."""
-        return not_yet_stored(rows, self.read([name for name in self.batches() if name != batch]))
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose ``post_id`` is not in the table."""
+        return not_yet_stored(rows, self.read())
 
     def insert_once(self, assignments: DataFrame, order: Sequence[str], batch: str) -> None:
         """Store, for each post id that is new, its first assignment in ``order``."""
         firsts = materialize(first_per_key(assignments, ["post_id"], order))
-        self.append(self.unknown(firsts, batch), batch)
+        self.append(self.unknown(firsts), batch)
 
     def append(self, assignments: DataFrame, batch: str) -> None:
         """Store assignments that are known to be new, stamped with the time of writing."""

@@ -50,9 +50,10 @@ def stream_feed_from_latest(
     if is_topic(feed):
         return _stream_topic(spark, topic_options(feed, "latest", batch_limit))
     recorded = f"{progress}/backlog_ends"
-    if not storage.is_written(spark, recorded):
+    if not storage.exists(spark, recorded):
         backlog = spark.read.schema(schemas.MESSAGES).parquet(feed, recursiveFileLookup="true")
-        log_ends(backlog).write.mode("overwrite").parquet(recorded)
+        with storage.publishing(spark, recorded) as draft:
+            log_ends(backlog).write.parquet(draft)
     ends = spark.read.schema("log_partition int, log_end bigint").parquet(recorded)
     messages = stream_feed(spark, feed, batch_limit)
     placed = messages.join(broadcast_if_small(ends), "log_partition", "left")
@@ -75,7 +76,7 @@ def send_to_topic(messages: DataFrame, feed: str) -> None:
     records = messages.select(
         F.col("message_id").cast("string").alias("key"), F.col("payload").alias("value")
     )
-    records.write.format("kafka").options(**{"kafka.bootstrap.servers": servers}, topic=topic).save()
+    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)
 
 
 def topic_options(feed: str, starting_offsets: str, batch_limit: int | None) -> dict[str, str]:

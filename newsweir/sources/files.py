@@ -1,41 +1,23 @@
-"""The exchange formats of the headline chain: raw CSV, processed CSV and JSON records.
+"""Readers for the exchange formats of the headline chain: raw CSV, processed CSV, JSON records.
 
-Each is a folder of files of bounded size. Readers add ``source_file`` and ``headline_no``, which
-together give a record's position; a writer that sorts by them passes the order on.
+They add ``source_file`` and ``headline_no``, which together give a record's position. A step that
+sorts by them passes the order on.
 """
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir import storage
 from newsweir.functions.csv_records import DIALECT, split_records
-from newsweir.functions.payloads import json_object
 from newsweir.schemas import ARTICLE_FIELDS, HEADLINE_FIELDS, all_text
 from newsweir.sources.tables import empty_table
 
-# Executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FILE_ORDER = ("source_file", "headline_no")
 LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
-# Records may hold line breaks, so such files cannot be split and each must suit one task.
-RECORDS_PER_CSV_FILE = 250_000
-BYTES_PER_JSON_FILE = 16 << 20
-
-
-def write_raw_csv(headlines: DataFrame, path: str) -> None:
-    """Replace the files at ``path`` by headerless ``title,url,time`` records."""
-    _write_csv(headlines.select(*HEADLINE_FIELDS), path, header=False)
-
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_raw_csv`` wrote. Empty fields are null; a missing path has no rows."""
+    """Read what the story archiver wrote. Empty fields are null; a missing path has no rows."""
     return _read(spark, _csv_reader(spark, header=False), path, HEADLINE_FIELDS)
 
 
@@ -47,38 +29,26 @@ def read_raw_lines(spark: SparkSession, path: str, line_end: str | None = None)
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if line_end is not None:
-        return _with_position(reader.text(path, lineSep=line_end)).withColumnRenamed("value", "line")
+        lines = _with_position(reader.text(path, lineSep=line_end))
+        return lines.withColumnRenamed("value", "line")
     return reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.posexplode(split_records(F.col("value"))).alias("headline_no", "line"),
     )
 
 
-def write_processed_csv(articles: DataFrame, path: str) -> None:
-    """Replace the files at ``path`` by the articles' five fields, each file with a header."""
-    _write_csv(articles.select(*ARTICLE_FIELDS), path, header=True)
-
-
 def read_processed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the processed CSV. Empty fields are null; a missing path has no rows."""
     return _read(spark, _csv_reader(spark, header=True), path, ARTICLE_FIELDS)
 
 
-def write_json_records(articles: DataFrame, path: str, file_bytes: int = BYTES_PER_JSON_FILE) -> None:
-    """Replace the files at ``path`` by files that each hold one JSON array of articles."""
-    objects = articles.select(json_object(*ARTICLE_FIELDS).alias("value"))
-    arrays = objects.mapInArrow(lambda batches: _as_arrays(batches, file_bytes), "value string")
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+def read_json_records(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Read files that each hold a JSON array of articles. A missing path has no rows.
 
-
-def read_json_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold a JSON array of articles. A missing path has no rows."""
-    return _read(spark, spark.read.format("json").option("multiLine", "true"), path, ARTICLE_FIELDS)
-
-
-def _write_csv(records: DataFrame, path: str, header: bool) -> None:
-    writer = records.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
-    writer.options(header=header, **DIALECT).csv(path)
+    Records that are ``numbered`` bring their own ``headline_no`` and need no position.
+    """
+    reader = spark.read.format("json").option("multiLine", "true")
+    return _read(spark, reader, path, ARTICLE_FIELDS, numbered)
 
 
 def _csv_reader(spark: SparkSession, header: bool) -> DataFrameReader:
@@ -86,12 +56,18 @@ def _csv_reader(spark: SparkSession, header: bool) -> DataFrameReader:
 
 
 def _read(
-    spark: SparkSession, reader: DataFrameReader, path: str, fields: tuple[str, ...]
+    spark: SparkSession,
+    reader: DataFrameReader,
+    path: str,
+    fields: tuple[str, ...],
+    numbered: bool = False,
 ) -> DataFrame:
+    with_number = f"headline_no bigint, {all_text(fields)}"
     if not storage.exists(spark, path):
-        return empty_table(spark, f"source_file string, headline_no bigint, {all_text(fields)}")
-    reader = reader.schema(all_text(fields)).option("recursiveFileLookup", "true")
-    return _with_position(reader.load(path))
+        return empty_table(spark, f"source_file string, {with_number}")
+    reader = reader.schema(with_number if numbered else all_text(fields))
+    scan = reader.load(storage.current_run(spark, path), recursiveFileLookup="true")
+    return scan if numbered else _with_position(scan)
 
 
 def _with_position(scan: DataFrame) -> DataFrame:
@@ -102,13 +78,3 @@ def _with_position(scan: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("headline_no"),
         *scan.columns,
     )
-
-
-def _as_arrays(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive JSON objects into arrays. A grouping could too, but it would shuffle."""
-    for batch in batches:
-        objects, size = batch["value"].to_pylist(), batch.nbytes
-        while size < file_bytes and (following := next(batches, None)) is not None:
-            objects += following["value"].to_pylist()
-            size += following.nbytes
-        yield pa.record_batch({"value": [f"[{','.join(objects)}]"]})

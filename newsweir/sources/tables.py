@@ -12,12 +12,12 @@ _MOST_TASK_BYTES = 128 << 20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet file or folder with a declared schema.
+    """Read a Parquet file or folder, or the newest run of a job's output, with a declared schema.
 
     ``spread`` is for heavy per-row work. A table that is one modest file may be one row group and
     so one task; its rows are then dealt out to the idle cores. Larger tables are never shuffled.
     """
-    table = spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(storage.current_run(spark, path))
     size = storage.file_bytes(spark, path) if spread else None
     cores = spark.sparkContext.defaultParallelism
     if size is not None and 2 * _LEAST_TASK_BYTES <= size < cores * _MOST_TASK_BYTES:

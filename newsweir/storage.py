@@ -1,21 +1,23 @@
-"""Paths on any file system that Spark can reach, and scratch space shared by the cluster."""
+"""Paths on any file system that Spark can reach, and scratch space shared by the cluster.
+
+Outputs are never overwritten. Each is written under a hidden name and renamed when it is whole, so
+readers see all of it or nothing. Like Spark's own stream checkpoints, that needs atomic renames.
+"""
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
-
+_RUN_PREFIX = "run-"
 
-def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,20 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def is_written(spark: SparkSession, folder: str) -> bool:
-    """Say whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names directly inside ``folder``; none if it is missing."""
+    """Return the sorted names directly inside ``folder``; none if there is no such folder."""
     file_system, located = _locate(spark, folder)
-    if not file_system.exists(located):
+    if not file_system.isDirectory(located):
         return []
-    # Listed as one string, "{a,b}": a call per name would take seconds for a long-lived table.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
     if not paths:
         return []
+    # Fetched as one string, "{a,b}": a call per name would take seconds for a long-lived table.
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
@@ -49,10 +46,43 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def file_bytes(spark: SparkSession, path: str) -> int | None:
-    """Return the size of the file at ``path``, or None if it is a folder."""
+    """Return the size of the file at ``path``, or None if it is a folder or a pattern."""
     file_system, located = _locate(spark, path)
-    status = file_system.getFileStatus(located)
-    return status.getLen() if status.isFile() else None
+    return file_system.getFileStatus(located).getLen() if file_system.isFile(located) else None
+
+
+def time_name() -> str:
+    """Return the present moment as a file name that sorts in order of time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which becomes ``folder`` if the block succeeds.
+
+    Raises:
+        OSError: If ``folder`` exists by then, which means that two jobs write to one place.
+    """
+    file_system, target = _locate(spark, folder)
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    _, located = _locate(spark, draft)
+    try:
+        yield draft
+        if file_system.exists(target) or not file_system.rename(located, target):
+            raise OSError(f"Could not publish {folder}; is another job writing there?")
+    finally:
+        file_system.delete(located, True)
+
+
+def replacing(spark: SparkSession, output: str) -> AbstractContextManager[str]:
+    """Publish a new run in ``output``, which takes the place of earlier ones for all readers."""
+    return publishing(spark, f"{output}/{_RUN_PREFIX}{time_name()}")
+
+
+def current_run(spark: SparkSession, output: str) -> str:
+    """Return the newest run in ``output``, or ``output`` itself if it does not consist of runs."""
+    runs = [name for name in child_names(spark, output) if name.startswith(_RUN_PREFIX)]
+    return f"{output}/{runs[-1]}" if runs else output
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,3 +136,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _locate(spark: SparkSession, path: str):
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

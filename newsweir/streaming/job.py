@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -95,5 +94,5 @@ class AppendingJob(StreamJob):
 def _first_start(spark: SparkSession, progress: str) -> str:
     folder = f"{progress}/first_start"
     if not storage.child_names(spark, folder):
-        storage.make_folder(spark, f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        storage.make_folder(spark, f"{folder}/{storage.time_name()}")
     return storage.child_names(spark, folder)[0]

@@ -109,7 +109,7 @@ class PostStream(StreamJob):
         self.topics = topics
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        if self.topics.is_complete(batch.name):
+        if self.topics.has(batch.name):
             return
         accepted = self._entity_stream.admit(rows, batch)
         if accepted is not None:
@@ -119,7 +119,7 @@ class PostStream(StreamJob):
     def waiting(self) -> DataFrame:
         """Read the posts that no model has been trained on yet."""
         newest_first = reversed(self._staging.table.batches())
-        untrained = takewhile(lambda name: not self.topics.is_complete(name), newest_first)
+        untrained = takewhile(lambda name: not self.topics.has(name), newest_first)
         return self._staging.table.read(list(untrained))
 
     def new_posts(self) -> DataFrame:

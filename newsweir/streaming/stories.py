@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir import schemas
+from newsweir import schemas, storage
 from newsweir.functions.dates import SECONDS_PER_DAY
 from newsweir.operators import listings, messages, repeats
 from newsweir.operators.lookups import restrict_to
 from newsweir.sinks.batch_tables import Batch, MergedTable
+from newsweir.sinks.files import write_raw_csv
 from newsweir.sinks.result_tables import Quarantine
-from newsweir.sources import feeds, files
-from newsweir.storage import is_written, materialize
+from newsweir.sources import feeds
 from newsweir.streaming.job import AppendingJob, StreamJob
 
 LOG_ORDER = ("arrived_at", "log_offset", "log_partition")
@@ -72,9 +72,10 @@ class StoryArchiver(StreamJob):
         headlines = decoded.where("readable")
         if self._keep_order:
             headlines = headlines.orderBy(*LOG_ORDER)
-        folder = f"{self.raw_csv}/{batch.name}"
-        if not is_written(rows.sparkSession, folder):
-            files.write_raw_csv(headlines, folder)
+        spark, folder = rows.sparkSession, f"{self.raw_csv}/{batch.name}"
+        if not storage.exists(spark, folder):
+            with storage.publishing(spark, folder) as draft:
+                write_raw_csv(headlines, draft)
         unreadable = decoded.where(~F.col("readable")).withColumn("reason", F.lit("malformed"))
         self.quarantine.write(unreadable, batch.name)
 
@@ -101,20 +102,20 @@ class HorizonDeduplicator(AppendingJob):
         super().__init__(spark, f"{output}/passed")
         self._horizon = horizon_seconds
         self.recent = MergedTable(
-            spark, f"{output}/recent", "id string, passed_at timestamp", self._forget_expired
+            spark, f"{output}/recent", "id string, arrived_at timestamp", self._forget_expired
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        stories = materialize(messages.decode_stories(rows))
+        stories = storage.materialize(messages.decode_stories(rows))
         known = restrict_to(self.recent.unmerged(before=batch.name), stories, "id")
-        passed = repeats.pass_once_per_period(stories, _last_passed(known), self._horizon)
+        passed = repeats.pass_once_per_period(stories, repeats.last_passes(known), self._horizon)
         super().store(passed, batch)
-        self.recent.apply(passed.select("id", F.col("arrived_at").alias("passed_at")), batch)
+        self.recent.apply(passed.select("id", "arrived_at"), batch)
 
     def _forget_expired(self, passes: DataFrame) -> DataFrame:
-        now = passes.agg(F.max("passed_at")).scalar()
-        is_over = repeats.is_period_over(F.col("passed_at"), now, self._horizon)
-        return _last_passed(passes.where(~is_over))
+        now = passes.agg(F.max("arrived_at")).scalar()
+        is_over = repeats.is_period_over(F.col("arrived_at"), now, self._horizon)
+        return passes.where(~is_over).select("id", "arrived_at")
 
 
 class StoryTracker(StreamJob):
@@ -133,7 +134,3 @@ class StoryTracker(StreamJob):
         return self.table.read().select(
             "story_id", "story.*", "first_seen_at", F.col("polled_at").alias("last_seen_at")
         )
-
-
-def _last_passed(passes: DataFrame) -> DataFrame:
-    return passes.groupBy("id").agg(F.max("passed_at").alias("passed_at"))

@@ -1,12 +1,19 @@
 """Helpers that the tests share."""
 
+import json
 import math
 import os
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from newsweir import schemas
 
@@ -23,6 +30,39 @@ def at(**offset: float) -> datetime:
     return EPOCH + timedelta(**offset)
 
 
+def table(schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Build a small DataFrame."""
+    return SparkSession.active().createDataFrame(_arrow_table(schema, rows))
+
+
+def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
+    """Write rows as the named tables of a data folder, and return that folder."""
+    for name, rows in tables.items():
+        pq.write_table(_arrow_table(schemas.TABLES[name], rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def message_rows(payloads: Iterable, first: int = 0, hours_apart: float = 1) -> list[tuple]:
+    """Wrap payloads as consecutive messages. A dict is encoded as JSON, and text as UTF-8."""
+    texts = (json.dumps(one) if isinstance(one, dict) else one for one in payloads)
+    encoded = (one.encode() if isinstance(one, str) else one for one in texts)
+    return [
+        (number, number % 2, number // 2, at(hours=number * hours_apart), payload)
+        for number, payload in enumerate(encoded, first)
+    ]
+
+
+def messages(payloads: Iterable, first: int = 0) -> DataFrame:
+    """Build a table of consecutive messages, an hour apart."""
+    return table(schemas.MESSAGES, message_rows(payloads, first))
+
+
+def evaluate(function, values: Iterable, kind: str = "string") -> list:
+    """Apply a function of one column to each of ``values``."""
+    rows = table(f"value {kind}", [(value,) for value in values])
+    return rows.select(function(F.col("value"))).toArrow()[0].to_pylist()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Collect a small result as plain tuples, in a repeatable order and with UTC timestamps."""
     table = (rows.select(*columns) if columns else rows).toArrow()
@@ -54,6 +94,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def _arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
