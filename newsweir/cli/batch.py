@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsweir import schemas
 from newsweir.cli import options
-from newsweir.cli.options import KEEP_ORDER, OUTPUT, STOP_WORDS, optional, required
+from newsweir.cli.options import KEEP_ORDER, OUTPUT, STOP_WORDS, TAGGER, optional, required
 from newsweir.jobs import headlines, posts
 from newsweir.models.entity_tagger import EntityTagger
 from newsweir.models.pretrained import open_tagger
@@ -100,14 +100,12 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(
-    _POSTS, options.NAMES, STOP_WORDS, options.TOPICS, options.ENTITIES, OUTPUT, options.WHOLE_TEXT
-)
+@command(_POSTS, TAGGER, options.WHOLE_TEXT, STOP_WORDS, options.TOPICS, options.ENTITIES, OUTPUT)
 def backfill_posts(spark: SparkSession, args: Namespace) -> None:
     """Add topics and entities for the archived posts that have none."""
     posts.backfill(
         _posts(spark, args),
-        options.dictionary(spark, args),
+        open_tagger(spark, args.tagger),
         options.stop_list(spark, args),
         TopicsTable(spark, args.topics),
         EntitiesTable(spark, args.entities),
@@ -139,16 +137,15 @@ def train_topics(spark: SparkSession, args: Namespace) -> None:
 
 @command(_LABELED, _NEW_MODEL)
 def train_tagger(spark: SparkSession, args: Namespace) -> None:
-    """Train and save an entity tagger for tag-posts."""
+    """Train and save an entity tagger for --tagger."""
     EntityTagger.fit(read_parquet(spark, args.input, schemas.LABELED_TEXTS)).save(args.model)
 
 
-@command(
-    _POSTS, required("--model", "spacy:NAME, python:MODULE:FUNCTION or a saved tagger"), _SAVE_TO
-)
+@command(_POSTS, TAGGER, options.WHOLE_TEXT, _SAVE_TO)
 def tag_posts(spark: SparkSession, args: Namespace) -> None:
-    """Find the entities in archived posts with a model."""
-    _deliver(open_tagger(spark, args.model).tag(_posts(spark, args), "post_no"), args)
+    """Find the entities in archived posts."""
+    texts = _posts(spark, args).select("post_no", "id", "text")
+    _deliver(open_tagger(spark, args.tagger).mentions(texts, "post_no", args.lead_chars), args)
 
 
 @command(_LABELED, _NEW_MODEL)

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from newsweir import schemas
 from newsweir.functions.entities import LEAD_CHARS
-from newsweir.operators.mentions import EntityDictionary
 from newsweir.operators.terms import StopList
 from newsweir.sources.tables import read_parquet
 
@@ -50,7 +49,7 @@ def optional(flag: str, meaning: str, **settings: Any) -> Option:
 
 
 OUTPUT = required("--output", "folder that the job writes into")
-NAMES = required("--names", "Parquet table of entity names")
+TAGGER = required("--tagger", "names:PATH, spacy:MODEL, python:MODULE:FUNCTION or a saved tagger")
 STOP_WORDS = required("--stop-words", "Parquet table of stop words")
 TOPICS = required("--topics", "folder of the topics table")
 ENTITIES = required("--entities", "folder of the entities table")
@@ -65,11 +64,6 @@ WHOLE_TEXT = optional(
 )
 
 
-def dictionary(spark: SparkSession, args: Namespace) -> EntityDictionary:
-    """Open the table given with ``--names``."""
-    return EntityDictionary(read_parquet(spark, args.names, schemas.ENTITY_NAMES))
-
-
 def stop_list(spark: SparkSession, args: Namespace) -> StopList:
     """Open the table given with ``--stop-words``."""
     return StopList(read_parquet(spark, args.stop_words, schemas.STOP_WORDS))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsweir import schemas
 from newsweir.cli import options
-from newsweir.cli.options import NAMES, OUTPUT, STOP_WORDS, optional, required
+from newsweir.cli.options import OUTPUT, STOP_WORDS, TAGGER, WHOLE_TEXT, optional, required
 from newsweir.functions.dates import SECONDS_PER_HOUR
+from newsweir.models.pretrained import open_tagger
 from newsweir.operators.intervals import INTERVAL_SECONDS
 from newsweir.sinks.result_tables import EntitiesTable, Quarantine, TopicsTable
 from newsweir.sources import feeds
@@ -30,7 +31,7 @@ _FROM_FEED = (
     *_PACE,
     OUTPUT,
 )
-_ENTITY_OPTIONS = (NAMES, options.ENTITIES, options.WHOLE_TEXT)
+_ENTITY_OPTIONS = (TAGGER, WHOLE_TEXT, options.ENTITIES)
 
 
 @command(*_FROM_FOLDER, required("--output", "kafka://HOST:PORT/TOPIC, or a folder"))
@@ -111,10 +112,11 @@ def store_entities(spark: SparkSession, args: Namespace) -> None:
     _run_on_feed(_entity_stream(spark, args), spark, args)
 
 
-@command(*_FROM_FOLDER, OUTPUT, NAMES)
+@command(*_FROM_FOLDER, OUTPUT, TAGGER, WHOLE_TEXT)
 def entity_windows(spark: SparkSession, args: Namespace) -> None:
     """Count the mentions in decoded posts per sliding 24 hours."""
-    job = features.EntityWindows(spark, args.output, options.dictionary(spark, args))
+    tagger = open_tagger(spark, args.tagger)
+    job = features.EntityWindows(spark, args.output, tagger, args.lead_chars)
     _run_on_folder(job, schemas.POSTS, spark, args)
 
 
@@ -148,7 +150,7 @@ def learn_topics(spark: SparkSession, args: Namespace) -> None:
 
 def _entity_stream(spark: SparkSession, args: Namespace) -> posts.EntityStream:
     return posts.EntityStream(
-        options.dictionary(spark, args),
+        open_tagger(spark, args.tagger),
         EntitiesTable(spark, args.entities),
         Quarantine(spark, f"{args.output}/quarantine"),
         args.lead_chars,

@@ -12,6 +12,11 @@ LEAD_CHARS = 1000
 SEPARATOR = "::"
 
 
+def lead_of(text: Column, chars: int | None) -> Column:
+    """Return the first ``chars`` characters of a text, or all of it for None."""
+    return text if chars is None else F.substring(text, 1, chars)
+
+
 def is_kept_label(label: Column) -> Column:
     """Say whether a label is exactly one of the kept ones."""
     return label.isin(*ENTITY_LABELS)

@@ -29,7 +29,7 @@ _TYPE_BY_FIRST_CHARACTER = {
 
 
 def parse_fields(payload: Column, fields: Mapping[str, str]) -> Column:
-    """Parse a payload for ``is_object`` and ``field_value``.
+    """Parse a payload for ``object_of`` and ``field_value``.
 
     ``fields`` maps each wanted key to ``string``, ``int`` or ``bigint``.
     """
@@ -39,26 +39,26 @@ def parse_fields(payload: Column, fields: Mapping[str, str]) -> Column:
     return _parse(_as_text(payload), f"struct<{members}>")
 
 
-def is_object(parsed: Column) -> Column:
-    """Say whether a parsed payload was one UTF-8 JSON object. Never null."""
+def object_of(parsed: Column) -> Column:
+    """Return the object in a parsed payload; null unless it was exactly one UTF-8 JSON object."""
     whole = parsed["unread"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-    return F.coalesce(whole & _object(parsed).isNotNull(), F.lit(False))
+    return F.when(whole, F.get(parsed["values"], 0))
 
 
-def field_value(parsed: Column, name: str, kind: str) -> Column:
-    """Return one key of a parsed payload; null if it is missing or the payload is no object.
+def field_value(body: Column, name: str, kind: str) -> Column:
+    """Return one key of an object; null if it is missing.
 
     As a ``string``, a value of any other type gives its JSON text. As an integer, only a JSON
     integer that fits counts: ``3.7`` and ``"12"`` give null.
     """
-    value = _object(parsed)[name]
-    if kind != "string":
-        value = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
-    return F.when(is_object(parsed), value)
+    value = body[name]
+    if kind == "string":
+        return value
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
 
 
 def parse_members(payload: Column) -> Column:
-    """Parse a payload with unknown keys for ``is_object`` and ``member_types``.
+    """Parse a payload with unknown keys for ``object_of`` and ``member_types``.
 
     Every JSON string is marked first, since ``"12"`` and ``12`` would be read as the same text.
     """
@@ -66,9 +66,9 @@ def parse_members(payload: Column) -> Column:
     return _parse(marked, "map<string, string>")
 
 
-def member_types(parsed: Column) -> Column:
+def member_types(body: Column) -> Column:
     """List the ``field`` and ``json_type`` of each key. Of a repeated key the last counts."""
-    members, keys = F.map_entries(_object(parsed)), F.map_keys(_object(parsed))
+    members, keys = F.map_entries(body), F.map_keys(body)
     last_of_each = F.filter(
         members,
         lambda member, place: F.array_position(F.reverse(keys), member.key) == F.size(keys) - place,
@@ -98,10 +98,6 @@ def _parse(text: Column, object_type: str) -> Column:
     return F.from_json(envelope, schema, _STRICT)
 
 
-def _object(parsed: Column) -> Column:
-    return F.get(parsed["values"], 0)
-
-
 def _json_type(marked_value: Column) -> Column:
     named = F.when(marked_value.isNull(), "null")
     for first_character, json_type in _TYPE_BY_FIRST_CHARACTER.items():

@@ -9,13 +9,14 @@ Both parts are tables, trained by a grouping and applied by a join, so they may
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir import schemas
-from newsweir.functions.entities import ENTITY_LABELS, LEAD_CHARS, is_kept_label
+from newsweir.functions.entities import ENTITY_LABELS, LEAD_CHARS, is_kept_label, lead_of
 from newsweir.functions.vectors import largest_position
 from newsweir.operators.lookups import join_lookup
 from newsweir.operators.mentions import (
@@ -72,19 +73,22 @@ class EntityTagger:
         self.names.write.parquet(f"{path}/names")
         self.rules.write.parquet(f"{path}/rules")
 
-    def tag(self, texts: DataFrame, key: str, lead_chars: int = LEAD_CHARS) -> DataFrame:
-        """Return the spans found in each text. Of overlapping ones the first and longest stays."""
-        texts = texts.select(key, "text")
-        known = EntityDictionary(self.names).mentions(texts, key, lead_chars)
+    def mentions(self, texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
+        """Return known and new names. Of overlapping ones the first and longest stays."""
+        known = self._dictionary.mentions(texts, key, lead_chars)
         guessed = join_lookup(_each_cue(_runs(texts, lead_chars)), self.rules, ["cue"]).drop("cue")
         return (
             known.withColumn("reliability", F.lit(1.0))
             .unionByName(guessed)
             .withColumn("covered_to", covered_to(key, F.desc("reliability"), F.asc("entity_label")))
             .where(F.col("start_char") >= F.col("covered_to"))
-            .select(key, "start_char", mention_end().alias("end_char"), *ENTITY)
+            .select(*known.columns)
         )
 
+    @cached_property
+    def _dictionary(self) -> EntityDictionary:
+        return EntityDictionary(self.names)
+
 
 def _learn_names(marked: DataFrame) -> DataFrame:
     start, end = F.col("start_char"), F.col("end_char")
@@ -118,10 +122,10 @@ def _commonest_label(examples: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _runs(texts: DataFrame, lead_chars: int) -> DataFrame:
+def _runs(texts: DataFrame, lead_chars: int | None) -> DataFrame:
     """Return each run of capitalised words as a mention, with the text before and after it."""
     kept, place = texts.drop("text").columns, F.col("place")
-    lead = F.substring("text", 1, lead_chars)
+    lead = lead_of(F.col("text"), lead_chars)
     earlier = F.concat_ws("", F.slice("gaps", 1, place + 1), F.slice("runs", 1, place))
     return (
         texts.select(

@@ -132,7 +132,9 @@ def _sum_per_bucket(rows: DataFrame) -> np.ndarray:
     return dense
 
 
-def _attribute_to_topics(batch: pa.RecordBatch, idf: np.ndarray, affinity: np.ndarray) -> np.ndarray:
+def _attribute_to_topics(
+    batch: pa.RecordBatch, idf: np.ndarray, affinity: np.ndarray
+) -> np.ndarray:
     """Infer the mixes of a batch of documents and split each weight among the topics."""
     lengths = batch["indices"].value_lengths().to_numpy()
     lengths = lengths[lengths > 0]

@@ -11,14 +11,18 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir.functions.entities import LEAD_CHARS, is_kept_label
+from newsweir import schemas
+from newsweir.functions.entities import is_kept_label, lead_of
 from newsweir.models.entity_tagger import EntityTagger
+from newsweir.operators.mentions import EntityDictionary, Tagger
+from newsweir.sources.tables import read_parquet
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A model takes texts and gives, for each, its entities as start, excluded end and label.
-Model = Callable[[list[str]], Iterable[Iterable[tuple[int, int, str]]]]
+Span = tuple[int, int, str]
+Model = Callable[[list[str]], Iterable[Iterable[Span]]]
 
 
 @dataclass(frozen=True)
@@ -27,45 +31,46 @@ class PretrainedTagger:
 
     load: Callable[[], Model]
 
-    def tag(self, texts: DataFrame, key: str, lead_chars: int = LEAD_CHARS) -> DataFrame:
-        """Return the spans with a kept label that the model finds in each text."""
-        leads = texts.where(F.col("text") != "").select(
-            key, F.substring("text", 1, lead_chars).alias("text")
+    def mentions(self, texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
+        """Return the entities with a kept label that the model finds. Nothing is shuffled."""
+        load = self.load
+
+        @F.pandas_udf("array<struct<start_char: int, entity_text: string, entity_label: string>>")
+        def find_entities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            model = load()
+            for batch in batches:
+                yield pd.Series(map(_as_mentions, batch, model(batch.tolist())))
+
+        found = find_entities(lead_of(F.col("text"), lead_chars))
+        return (
+            texts.where(F.col("text") != "")
+            .select(*texts.drop("text").columns, F.inline(found))
+            .where(is_kept_label(F.col("entity_label")))
         )
-        schema = (
-            f"{key} {leads.schema[key].dataType.simpleString()}, "
-            "start_char int, end_char int, entity_text string, entity_label string"
-        )
-        spans = leads.mapInPandas(partial(_find_spans, self.load), schema)
-        return spans.where(is_kept_label(F.col("entity_label")))
 
 
-def open_tagger(spark: SparkSession, model: str) -> PretrainedTagger | EntityTagger:
-    """Return the tagger that ``model`` names.
+def open_tagger(spark: SparkSession, name: str) -> Tagger:
+    """Return the tagger that ``name`` stands for.
 
-    That is ``spacy:NAME`` for a spaCy pipeline, ``python:MODULE:FUNCTION`` for a function that
-    returns a ``Model``, or the folder of a saved ``EntityTagger``. The first two must be installed
-    on the executors.
+    That is ``names:PATH`` for a Parquet dictionary, ``spacy:MODEL`` for a spaCy pipeline,
+    ``python:MODULE:FUNCTION`` for a function that returns a ``Model``, or the folder of a saved
+    ``EntityTagger``. spaCy and the function must be installed on the executors.
     """
-    kind, _, name = model.partition(":")
+    kind, _, rest = name.partition(":")
+    if kind == "names":
+        return EntityDictionary(read_parquet(spark, rest, schemas.ENTITY_NAMES))
     if kind == "spacy":
-        return PretrainedTagger(partial(_load_spacy, name))
+        return PretrainedTagger(partial(_load_spacy, rest))
     if kind == "python":
-        return PretrainedTagger(lambda: pkgutil.resolve_name(name)())
-    return EntityTagger.load(spark, model)
-
-
-def _find_spans(load: Callable[[], Model], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    model = load()
-    for frame in frames:
-        keys, texts = frame.iloc[:, 0], frame["text"].tolist()
-        spans = [
-            (key, start, end, text[start:end], label)
-            for key, text, found in zip(keys, texts, model(texts), strict=True)
-            for start, end, label in found
-        ]
-        if spans:
-            yield pd.DataFrame(spans)
+        return PretrainedTagger(lambda: pkgutil.resolve_name(rest)())
+    return EntityTagger.load(spark, name)
+
+
+def _as_mentions(text: str, spans: Iterable[Span]) -> list[dict]:
+    return [
+        {"start_char": start, "entity_text": text[start:end], "entity_label": label}
+        for start, end, label in spans
+    ]
 
 
 def _load_spacy(name: str) -> Model:

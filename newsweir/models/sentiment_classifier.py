@@ -53,7 +53,7 @@ class SentimentClassifier:
         self.model.save(path)
 
     def label(self, texts: DataFrame) -> DataFrame:
-        """Add the most probable sentiment as ``predicted`` and its probability as ``confidence``."""
+        """Add the likeliest sentiment as ``predicted`` and its probability as ``confidence``."""
         scored = self.model.transform(_with_features(texts))
         probabilities = vector_to_array("probability")
         return scored.select(

@@ -148,7 +148,8 @@ def top_words(documents: DataFrame, key: str, own_columns: int = OWN_COLUMNS) ->
 
     # A shared column's probability is divided among its terms, so any of them may drop out.
     contenders = _heaviest_columns(lda, WORDS_PER_TOPIC + max(0, last_index + 1 - own_columns))
-    share = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("topic_id", "index"))
+    in_column = Window.partitionBy("topic_id", "index")
+    share = F.col("occurrences") / F.sum("occurrences").over(in_column)
     named = contenders.join(columns, "index").select(
         "topic_id", "term", (F.col("weight") * share).alias("weight")
     )
@@ -203,7 +204,8 @@ def compare_settings(
 
 
 def _fit_weights(counts: DataFrame) -> IDFModel:
-    return IDF(minDocFreq=MIN_DOCUMENT_FREQUENCY, inputCol="counts", outputCol="features").fit(counts)
+    idf = IDF(minDocFreq=MIN_DOCUMENT_FREQUENCY, inputCol="counts", outputCol="features")
+    return idf.fit(counts)
 
 
 def _fit_topics(
@@ -221,7 +223,9 @@ def _fit_topics(
 
 
 def _heaviest_columns(lda: LocalLDAModel, count: int) -> DataFrame:
-    entries = F.arrays_zip(F.col("termIndices").alias("index"), F.col("termWeights").alias("weight"))
+    entries = F.arrays_zip(
+        F.col("termIndices").alias("index"), F.col("termWeights").alias("weight")
+    )
     return (
         lda.describeTopics(count)
         .select(F.col("topic").alias("topic_id"), F.posexplode(entries).alias("position", "entry"))

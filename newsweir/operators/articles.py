@@ -122,6 +122,20 @@ def trigger_words(articles: DataFrame) -> DataFrame:
     )
 
 
+def method_accuracy(classified: DataFrame) -> DataFrame:
+    """Score the keyword rule and a classifier's ``predicted`` labels against readers' verdicts."""
+    verdict = F.col("sentiment")
+    methods = {"rule": title_sentiment(F.col("text")), "classifier": F.col("predicted")}
+    return (
+        classified.where(verdict.isin(*SENTIMENTS))
+        .withColumns(methods)
+        .unpivot("sentiment", list(methods), "method", "label")
+        .groupBy("method", verdict.alias("verdict"))
+        .agg(F.count("*").alias("texts"), F.count_if(F.col("label") == verdict).alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("texts"))
+    )
+
+
 def rule_confusion(labeled_texts: DataFrame) -> DataFrame:
     """Tabulate readers' verdicts against the keyword rule, empty combinations included."""
     judged = labeled_texts.select(

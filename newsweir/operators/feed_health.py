@@ -51,11 +51,11 @@ def offset_gaps(feeds: DataFrame) -> DataFrame:
 
 def field_drift(feeds: DataFrame) -> DataFrame:
     """Count each feed's JSON objects by top-level key and value type."""
-    json = F.col("json")
-    objects = with_computed_once(feeds, "json", payloads.parse_members(F.col("payload")))
+    parsed = with_computed_once(feeds, "json", payloads.parse_members(F.col("payload")))
+    objects = parsed.select("feed", payloads.object_of(F.col("json")).alias("body")).dropna()
     # One extra null member per object counts the objects in the same pass.
-    members = objects.where(payloads.is_object(json)).select(
-        "feed", F.inline(F.array_append(payloads.member_types(json), None))
+    members = objects.select(
+        "feed", F.inline(F.array_append(payloads.member_types(F.col("body")), None))
     )
     counts = materialize(
         members.groupBy("feed", "field", "json_type").agg(F.count("*").alias("messages"))

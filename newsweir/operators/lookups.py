@@ -89,4 +89,6 @@ def join_lookup(
 
 def restrict_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Keep the rows of a large table whose key is wanted; without a shuffle if few are."""
-    return table.join(broadcast_if_small(wanted.select(key)), key, "left_semi")
+    keys = wanted.select(key)
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return table.join(keys, key, "left_semi")

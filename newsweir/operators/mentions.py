@@ -6,6 +6,8 @@ word. That word is the join key. It yields the lengths worth trying, and a secon
 pieces of those lengths, so names that share a first word cost no more than their distinct lengths.
 """
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from newsweir.functions.entities import (
     decode_entities,
     encode_entity,
     is_kept_label,
+    lead_of,
 )
 from newsweir.functions.sentiment import SENTIMENTS
 from newsweir.operators.lookups import broadcast_limit, join_lookup
@@ -30,6 +33,22 @@ SEGMENT_CHARS = 1000
 _BYTES_PER_NAME = 64
 
 
+class Tagger(Protocol):
+    """Anything that finds entities in texts: a dictionary, a learned or a pretrained model."""
+
+    def mentions(self, texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
+        """Return one row per mention.
+
+        Args:
+            texts: Rows with ``text``. Their other columns are repeated on each mention.
+            key: The column that identifies a text.
+            lead_chars: If given, each text ends after this many characters.
+
+        Returns:
+            Those columns, ``start_char`` (from 0), ``entity_text`` and ``entity_label``.
+        """
+
+
 class EntityDictionary:
     """The names of persons, organisations, places, products and events to look for."""
 
@@ -47,19 +66,9 @@ class EntityDictionary:
         self._is_small = (size or 0) <= broadcast_limit(entity_names.sparkSession)
 
     def mentions(self, texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
-        """Return one row per match and label of its name, without matches inside longer ones.
-
-        Args:
-            texts: Rows with ``text``. Their other columns are repeated on each mention.
-            key: The column that identifies a text.
-            lead_chars: If given, each text ends after this many characters.
-
-        Returns:
-            Those columns, ``start_char`` (from 0), ``entity_text`` and ``entity_label``.
-        """
-        kept = [name for name in texts.columns if name != "text"]
-        if lead_chars is not None:
-            texts = texts.withColumn("text", F.substring("text", 1, lead_chars))
+        """Return one row per match and label of its name, without matches inside longer ones."""
+        kept = texts.drop("text").columns
+        texts = texts.withColumn("text", lead_of(F.col("text"), lead_chars))
         return (
             self._matches(self._segments(texts, kept), kept)
             .withColumn("_covered_to", covered_to(key))
@@ -115,6 +124,11 @@ def mention_end() -> Column:
     return F.col("start_char") + F.length("entity_text")
 
 
+def as_spans(mentions: DataFrame, *kept: str) -> DataFrame:
+    """Give mentions in the form of readers' marks, with ``end_char`` after ``start_char``."""
+    return mentions.select(*kept, "start_char", mention_end().alias("end_char"), *ENTITY)
+
+
 def covered_to(key: str, *preference: Column) -> Column:
     """Return how far a text's mentions reach that start earlier, or here but are longer.
 
@@ -181,10 +195,9 @@ def marked_spans(labeled_texts: DataFrame) -> DataFrame:
 def tagging_accuracy(mentions: DataFrame, labeled_texts: DataFrame) -> DataFrame:
     """Score mentions against the marked spans, as precision and recall for each kept label."""
     span = ["text_id", "start_char", "end_char", "entity_label"]
-    found = mentions.withColumn("end_char", mention_end())
-    compared = found.select(*span, F.lit(True).alias("found")).join(
-        marked_spans(labeled_texts).withColumn("marked", F.lit(True)), span, "full"
-    )
+    found = as_spans(mentions, "text_id").select(*span, F.lit(True).alias("found"))
+    marked = marked_spans(labeled_texts).withColumn("marked", F.lit(True))
+    compared = found.join(marked, span, "full")
     unused_labels = mentions.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(list(ENTITY_LABELS))).alias("entity_label")
     )

@@ -18,11 +18,11 @@ def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     A payload is readable if it is one UTF-8 JSON object. The fields of any other are null.
     """
     parsed = with_computed_once(messages, "_json", payloads.parse_fields(F.col("payload"), fields))
-    json = F.col("_json")
-    return parsed.select(
+    body = F.col("_body")
+    return parsed.withColumn("_body", payloads.object_of(F.col("_json"))).select(
         *messages.columns,
-        payloads.is_object(json).alias("readable"),
-        *(payloads.field_value(json, name, kind).alias(name) for name, kind in fields.items()),
+        body.isNotNull().alias("readable"),
+        *(payloads.field_value(body, name, kind).alias(name) for name, kind in fields.items()),
     )
 
 

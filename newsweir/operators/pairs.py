@@ -48,7 +48,8 @@ def recurring_pairs(holdings: DataFrame, block_items: int = BLOCK_ITEMS) -> Data
             "item": F.when(a_ends_first, F.col("b.item")).otherwise(F.col("a.item")),
         }
     )
-    checked = join_lookup(to_check, distinct.withColumn("held", F.lit(1)), ["basket", "item"], "left")
+    held = distinct.withColumn("held", F.lit(1))
+    checked = join_lookup(to_check, held, ["basket", "item"], "left")
     return checked.select(
         F.col("a.item").alias("item_a"),
         F.col("b.item").alias("item_b"),
@@ -60,11 +61,11 @@ def recurring_pairs(holdings: DataFrame, block_items: int = BLOCK_ITEMS) -> Data
 
 def _pair_in_blocks(prefixes: DataFrame, block_items: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / block_items)
-    own_block = F.pmod(F.xxhash64("item"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    own = F.pmod(F.xxhash64("item"), blocks)
+    each = F.explode(F.sequence(F.lit(0), blocks - 1))
     member = F.struct("item", "baskets", "last")
-    left = prefixes.select("basket", own_block.alias("x"), every_block.alias("y"), member.alias("a"))
-    right = prefixes.select("basket", every_block.alias("x"), own_block.alias("y"), member.alias("b"))
+    left = prefixes.select("basket", own.alias("x"), each.alias("y"), member.alias("a"))
+    right = prefixes.select("basket", each.alias("x"), own.alias("y"), member.alias("b"))
     return left.join(right.hint("merge"), ["basket", "x", "y"]).where(
         F.col("a.item") < F.col("b.item")
     )

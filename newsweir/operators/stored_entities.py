@@ -22,17 +22,26 @@ _SKETCH_BITS = 13
 
 def top_per_label(entities: DataFrame, count: int = 10) -> DataFrame:
     """Return the most mentioned entities of each label."""
-    counts = (
-        _complete(entities)
-        .groupBy(*ENTITY)
-        .agg(F.count("*").alias("mentions"), F.count_distinct("post_id").alias("posts"))
-    )
     order = [F.desc("mentions"), "entity_text"]
-    return top_per_group(counts, ["entity_label"], order, count).select(
+    return top_per_group(_count_mentions(entities), ["entity_label"], order, count).select(
         "entity_label", "place", "entity_text", "mentions", "posts"
     )
 
 
+def missing_from_dictionary(entities: DataFrame, entity_names: DataFrame) -> DataFrame:
+    """Return the stored entities that a dictionary lacks, and so would stop finding.
+
+    ``name_is_listed`` tells those that it has under another label from those that it does not know.
+    """
+    listed = entity_names.groupBy("entity_text").agg(F.lit(True).alias("name_is_listed"))
+    return (
+        _count_mentions(entities)
+        .join(entity_names.distinct(), list(ENTITY), "left_anti")
+        .join(listed, "entity_text", "left")
+        .fillna({"name_is_listed": False})
+    )
+
+
 def latest_per_label(entities: DataFrame, topics: DataFrame, count: int = 10) -> DataFrame:
     """Return the newest mentions of each label, with their post's forum and topic if it has one."""
     dated = entities.dropna(subset=["entity_label", "processed_at"])
@@ -141,7 +150,7 @@ def post_profiles(entities: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def reconcile(entities: DataFrame, topics: DataFrame) -> DataFrame:
-    """Count, per day, the posts that are in both tables or in only one, and how long topics took."""
+    """Count, per day, the posts that are in both tables or only one, and how long topics took."""
     named = entities.groupBy("post_id").agg(
         F.lit(True).alias("has_entities"),
         F.min("processed_at").alias("entity_time"),
@@ -194,7 +203,17 @@ def _complete(entities: DataFrame) -> DataFrame:
     return entities.where(F.col("entity_text").isNotNull() & F.col("entity_label").isNotNull())
 
 
-def _top_by_posts(entities: DataFrame, topics: DataFrame, group: list[str], count: int) -> DataFrame:
+def _count_mentions(entities: DataFrame) -> DataFrame:
+    return (
+        _complete(entities)
+        .groupBy(*ENTITY)
+        .agg(F.count("*").alias("mentions"), F.count_distinct("post_id").alias("posts"))
+    )
+
+
+def _top_by_posts(
+    entities: DataFrame, topics: DataFrame, group: list[str], count: int
+) -> DataFrame:
     named = _complete(entities).select("post_id", *ENTITY)
     counts = (
         join_lookup(named, topics.select("post_id", *group), ["post_id"])

@@ -18,7 +18,8 @@ ENTITY_MODEL_SETTING = "spark.newsweir.entityModel"
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the known names in the lead of every post."""
-    return inputs.dictionary(spark, data_dir).mentions(_texts(spark, data_dir), "post_no", LEAD_CHARS)
+    dictionary = inputs.dictionary(spark, data_dir)
+    return dictionary.mentions(_texts(spark, data_dir), "post_no", LEAD_CHARS)
 
 
 def entity_mentions_whole_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def entity_tagger_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save an entity tagger, then tag the held-out texts with it."""
     marked, held_out = _marked_texts(spark, data_dir), is_held_out("text_id")
     tagger = EntityTagger.load(spark, _train_tagger(marked.where(~held_out)))
-    return tagger.tag(marked.where(held_out), "text_id")
+    texts = marked.where(held_out).select("text_id", "text")
+    return mentions.as_spans(tagger.mentions(texts, "text_id", LEAD_CHARS), "text_id")
 
 
 def entity_tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def entity_model_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = spark.conf.get(ENTITY_MODEL_SETTING, None)
     tagger = open_tagger(spark, model or _train_tagger(_marked_texts(spark, data_dir)))
-    return tagger.tag(_texts(spark, data_dir), "post_no")
+    found = tagger.mentions(_texts(spark, data_dir), "post_no", LEAD_CHARS)
+    return mentions.as_spans(found, "post_no", "post_id")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

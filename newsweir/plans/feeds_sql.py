@@ -5,10 +5,11 @@ from newsweir.plans import shared_sql as shared
 _FEEDS = """(
     SELECT 'post' AS feed, * FROM post_messages UNION ALL SELECT 'story', * FROM story_messages)"""
 _SCORE = shared.json_integer("score", "INTEGER")
+_TEXT_KEYS = ("id", "subreddit", "title", "selftext", "text", "ingested_at")
 
 POST_MESSAGES_DECODE = f"""
 SELECT message_id, id, subreddit, title, selftext, {_SCORE} AS score, text, ingested_at
-FROM {shared.objects("post_messages", "id", "subreddit", "title", "selftext", "text", "ingested_at")}
+FROM {shared.objects("post_messages", *_TEXT_KEYS)}
 WHERE text IS NOT NULL
 """
 

@@ -8,7 +8,7 @@ from newsweir.jobs import headlines as jobs
 from newsweir.models.holdout import is_held_out
 from newsweir.models.sentiment_classifier import SentimentClassifier
 from newsweir.operators import articles, keywords, search
-from newsweir.schemas import ARTICLE_FIELDS
+from newsweir.schemas import ARTICLE_FIELDS, LABELED_TEXTS
 from newsweir.sinks.files import write_json_records, write_processed_csv
 from newsweir.sources import files
 from newsweir.sources.tables import empty_table, read_table
@@ -115,16 +115,24 @@ def sentiment_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a sentiment classifier, then label the texts that it has not seen."""
+    return _classify_unseen(spark, data_dir).select("text_id", "predicted", "confidence")
+
+
+def sentiment_method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the keyword rule and the trained classifier on held-out texts, per verdict."""
+    return articles.method_accuracy(_classify_unseen(spark, data_dir))
+
+
+def _classify_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "labeled_texts", spread=True).dropna(subset=["text"])
     has_verdict = F.coalesce(F.col("sentiment").isin(*SENTIMENTS), F.lit(False))
     trains = has_verdict & ~is_held_out("text_id")
     classifier = SentimentClassifier.fit(texts.where(trains))
     if classifier is None:
-        return empty_table(spark, "text_id bigint, predicted string, confidence double")
+        return empty_table(spark, f"{LABELED_TEXTS}, predicted string, confidence double")
     saved = scratch_folder(spark, "classifier")
     classifier.save(saved)
-    labelled = SentimentClassifier.load(saved).label(texts.where(~trains))
-    return labelled.select("text_id", "predicted", "confidence")
+    return SentimentClassifier.load(saved).label(texts.where(~trains))
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ FROM {_SEARCH_HITS} QUALIFY place <= 10
 
 SENTIMENT_BY_DAY = f"""
 SELECT *, {shared.percent("positive")} AS positive_pct, {shared.percent("negative")} AS negative_pct
-FROM (SELECT {_DAY} AS day, count(*) AS total, {shared.SENTIMENT_COUNTS} FROM {_ARTICLES} GROUP BY 1)
+FROM (
+    SELECT {_DAY} AS day, count(*) AS total, {shared.SENTIMENT_COUNTS} FROM {_ARTICLES} GROUP BY 1)
 """
 
 SENTIMENT_BY_SITE = rf"""
@@ -120,7 +121,8 @@ WITH cues AS (
     UNION ALL
     SELECT unnest(['bad', 'fail', 'error', 'crash', 'issue', 'down', 'bug']), 'negative'),
 words AS (
-    SELECT DISTINCT headline_no, sentiment, unnest(regexp_extract_all(clean_title, '[a-z]+')) AS word
+    SELECT DISTINCT headline_no, sentiment,
+        unnest(regexp_extract_all(clean_title, '[a-z]+')) AS word
     FROM {_ARTICLES})
 SELECT cue, word, polarity, word = cue AS whole_word, count(*) AS articles,
     count(*) FILTER (polarity = 'negative' AND sentiment = 'positive') AS overruled
@@ -130,7 +132,8 @@ FROM cues JOIN words ON contains(word, cue) GROUP BY ALL
 SENTIMENT_RULE_CONFUSION = f"""
 WITH judged AS (SELECT sentiment AS said, text FROM labeled_texts),
 verdicts AS (SELECT unnest(['positive', 'negative', 'neutral']) AS verdict),
-cells AS (SELECT verdict, unnest(['positive', 'negative', 'neutral']) AS rule_sentiment FROM verdicts)
+cells AS (
+    SELECT verdict, unnest(['positive', 'negative', 'neutral']) AS rule_sentiment FROM verdicts)
 SELECT verdict, rule_sentiment, count(said) AS texts,
     count(said) / nullif(sum(count(said)) OVER (PARTITION BY verdict), 0) AS share
 FROM cells LEFT JOIN {shared.labelled("judged", "text")}

@@ -67,6 +67,12 @@ def approx_entity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_entities.reach(_entities(spark, data_dir), _topics(spark, data_dir))
 
 
+def entity_dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored entities that the dictionary of names lacks, as candidates for adding."""
+    names = read_table(spark, data_dir, "entity_names")
+    return stored_entities.missing_from_dictionary(_entities(spark, data_dir), names)
+
+
 def stored_entities_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the entities table without replayed rows and return it."""
     cleaned, _ = remove_replays(_entities(spark, data_dir), scratch_folder(spark, "cleanup"))

@@ -115,6 +115,13 @@ FROM days AS today LEFT JOIN days AS earlier
 GROUP BY 1, 2, 3, 4
 """
 
+ENTITY_DICTIONARY_GAPS = f"""
+SELECT entity_text, entity_label, count(*) AS mentions, count(DISTINCT post_id) AS posts,
+    coalesce(entity_text IN (SELECT entity_text FROM entity_names), false) AS name_is_listed
+FROM {_ENTITIES} ANTI JOIN entity_names USING (entity_text, entity_label)
+GROUP BY entity_text, entity_label
+"""
+
 STORED_ENTITIES_REPLAY_CLEANUP = """
 FROM stored_entities
 QUALIFY processed_at IS NULL

@@ -140,7 +140,8 @@ def stream_entity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count entity mentions in sliding 24-hour windows."""
     dictionary = inputs.dictionary(spark, data_dir)
     job = features.EntityWindows(spark, scratch_folder(spark, "windows"), dictionary)
-    replay(job, _archive(spark, data_dir, "posts").select("post_no", "arrived_at", "text"), "post_no")
+    texts = _archive(spark, data_dir, "posts").select("post_no", "arrived_at", "text")
+    replay(job, texts, "post_no")
     return job.table.read()
 
 

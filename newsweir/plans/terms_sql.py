@@ -18,7 +18,9 @@ WHERE text IS NOT NULL
 
 TERM_IDF = f"""
 SELECT *, {shared.idf("df")} AS idf
-FROM (SELECT term, count(*) AS occurrences, count(DISTINCT post_no) AS df FROM {_TERMS} GROUP BY term)
+FROM (
+    SELECT term, count(*) AS occurrences, count(DISTINCT post_no) AS df
+    FROM {_TERMS} GROUP BY term)
 """
 
 POST_HASHED_TFIDF = f"""
@@ -35,7 +37,8 @@ FROM {_TERMS} JOIN ({TERM_IDF}) USING (term) GROUP BY post_no, term, idf
 
 SUBREDDIT_TOP_TERMS = f"""
 SELECT subreddit,
-    row_number() OVER (PARTITION BY subreddit ORDER BY round(weight, 6) DESC, term)::INTEGER AS place,
+    row_number() OVER (
+        PARTITION BY subreddit ORDER BY round(weight, 6) DESC, term)::INTEGER AS place,
     term, occurrences, weight
 FROM (
     SELECT subreddit, term, count(*) AS occurrences, count(*) * idf AS weight
@@ -55,7 +58,8 @@ WITH pieces AS (
     SELECT id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS position
     FROM (SELECT id, string_split(topic_words, ',') AS parts FROM stored_topics)),
 readable AS (
-    SELECT id, string_agg(coalesce(top_terms[1], 'unknown'), ',' ORDER BY position) AS readable_words
+    SELECT id,
+        string_agg(coalesce(top_terms[1], 'unknown'), ',' ORDER BY position) AS readable_words
     FROM pieces LEFT JOIN ({HASH_BUCKET_WORDS}) ON piece = bucket::VARCHAR GROUP BY id)
 SELECT post_id, topic_id, readable_words FROM stored_topics LEFT JOIN readable USING (id)
 """

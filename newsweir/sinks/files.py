@@ -64,9 +64,10 @@ def _write_csv(records: DataFrame, folder: str, header: bool) -> None:
 
 def _as_arrays(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive JSON objects into arrays. A grouping could too, but it would shuffle."""
-    for batch in batches:
-        objects, size = batch["value"].to_pylist(), batch.nbytes
-        while size < file_bytes and (following := next(batches, None)) is not None:
-            objects += following["value"].to_pylist()
-            size += following.nbytes
-        yield pa.record_batch({"value": [f"[{','.join(objects)}]"]})
+    objects = (value for batch in batches for value in batch["value"].cast("binary").to_pylist())
+    for first in objects:
+        array, size = [first], len(first)
+        while size < file_bytes and (following := next(objects, None)) is not None:
+            array.append(following)
+            size += len(following)
+        yield pa.record_batch({"value": pa.array([b"[" + b",".join(array) + b"]"], pa.string())})

@@ -10,7 +10,7 @@ from newsweir.models import evolving_topics
 from newsweir.models.evolving_topics import EvolvingTopics
 from newsweir.models.topics import TOPICS, TopicModel, count_vectors
 from newsweir.operators import mentions, terms
-from newsweir.operators.mentions import ENTITY, EntityDictionary
+from newsweir.operators.mentions import ENTITY, Tagger
 from newsweir.operators.messages import decode_posts
 from newsweir.operators.terms import StopList
 from newsweir.sinks.batch_tables import Batch, BatchTable, MergedTable, adding_up
@@ -115,11 +115,13 @@ class EntityWindows(StreamJob):
         self,
         spark: SparkSession,
         output: str,
-        dictionary: EntityDictionary,
+        tagger: Tagger,
+        lead_chars: int | None = LEAD_CHARS,
         length: str = "24 hours",
         slide: str = "6 hours",
     ):
-        self._dictionary = dictionary
+        self._tagger = tagger
+        self._lead_chars = lead_chars
         self._window = (length, slide)
         schema = (
             "window_start timestamp, entity_text string, entity_label string, "
@@ -129,7 +131,7 @@ class EntityWindows(StreamJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         texts = rows.select("post_no", "arrived_at", "text")
-        found = self._dictionary.mentions(texts, "post_no", LEAD_CHARS)
+        found = self._tagger.mentions(texts, "post_no", self._lead_chars)
         self.table.apply(mentions.counts_in_windows(found, *self._window), batch)
 
 

@@ -12,7 +12,7 @@ from newsweir.functions.entities import LEAD_CHARS
 from newsweir.functions.text import clean_text
 from newsweir.models.topics import MIN_DOCUMENTS, TopicModel, count_vectors
 from newsweir.operators import messages
-from newsweir.operators.mentions import EntityDictionary
+from newsweir.operators.mentions import Tagger
 from newsweir.operators.ranking import first_per_key
 from newsweir.operators.terms import StopList
 from newsweir.sinks.batch_tables import Batch
@@ -51,12 +51,12 @@ class EntityStream(StreamJob):
 
     def __init__(
         self,
-        dictionary: EntityDictionary,
+        tagger: Tagger,
         entities: EntitiesTable,
         quarantine: Quarantine,
         lead_chars: int | None = LEAD_CHARS,
     ):
-        self._dictionary = dictionary
+        self._tagger = tagger
         self._lead_chars = lead_chars
         self.entities = entities
         self.quarantine = quarantine
@@ -80,7 +80,7 @@ class EntityStream(StreamJob):
         accepted, rejected = messages.split_by_reason(materialize(checked))
         self.quarantine.write(rejected, batch.name)
         texts = accepted.select("message_id", F.col("id").alias("post_id"), "text")
-        mentions = self._dictionary.mentions(texts, "message_id", self._lead_chars)
+        mentions = self._tagger.mentions(texts, "message_id", self._lead_chars)
         self.entities.append(mentions, batch.name)
         return accepted
 
@@ -150,3 +150,4 @@ class PostStream(StreamJob):
             version = F.lit(batch.number).cast("bigint")
             assigned = model.assign(counts).drop("topic_mix").withColumn("model_version", version)
             self.topics.insert_once(assigned, messages.ARRIVAL_ORDER, batch.name)
+            logger.info("Batch %d trained a model and stored its topics.", batch.number)

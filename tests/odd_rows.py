@@ -34,7 +34,7 @@ URLS = [
     "example.test/path",
     "https://example.test#top",
 ]
-TIMES = ["1741000000", "1741090000", None, "", "0", "1741000000000", "-5", "1741000000\n", "٣", "07"]
+TIMES = ["1741000000", "1741090000", None, "", "0", "1741000000000", "-5", "86400\n", "٣", "07"]
 
 TEXTS = [
     None,
@@ -119,7 +119,10 @@ TABLES = {
         ]
     ),
     "post_messages": _messages(
-        [dict(zip(("id", "subreddit", "title", "text"), row, strict=True)) for row in _post_fields()]
+        [
+            {"id": post_id, "subreddit": forum, "title": title, "text": text}
+            for post_id, forum, title, text in _post_fields()
+        ]
     ),
     "headline_lines": list(enumerate(_lines(), -3)),
     "headlines": [

@@ -33,9 +33,8 @@ def test_a_lookup_joins_hot_cold_and_null_keys(either_join, monkeypatch, how):
     monkeypatch.setattr(lookups, "HOT_KEYS", 2)
     rows = list(enumerate(["hot"] * 30 + ["absent"] * 10 + ["cold", "lone", None, None]))
     values = {"hot": 1, "cold": 2, None: 3, "unused": 4}
-    joined = lookups.join_lookup(
-        table("n int, key string", rows), table("key string, value int", values.items()), ["key"], how
-    )
+    lookup = table("key string, value int", values.items())
+    joined = lookups.join_lookup(table("n int, key string", rows), lookup, ["key"], how)
     expected = [(n, key, values.get(key)) for n, key in rows if how == "left" or key in values]
     assert tuples(joined, "n", "key", "value") == expected
 

@@ -2,7 +2,14 @@
 
 import pytest
 
-from newsweir.plans import entities_sql, feeds_sql, headlines_sql, stored_sql, streams_sql, terms_sql
+from newsweir.plans import (
+    entities_sql,
+    feeds_sql,
+    headlines_sql,
+    stored_sql,
+    streams_sql,
+    terms_sql,
+)
 from newsweir.plans.catalog import named_queries
 from tests.support import assert_matches_sql, data_folder, open_duckdb
 
