@@ -31,17 +31,20 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    """Cut the text of a CSV file into records, without their line ends.
+    """Cut the text of a CSV file into records, without their line ends or a byte order mark.
 
     Where no well-quoted record starts, one physical line is taken instead, so that an unclosed
     quote does not swallow the records after it.
     """
-    pattern = rf"(?!\z)({RECORD_PATTERN}|[^\n]*?)(?:\r?\n|\z)"
+    pattern = rf"(?:\A﻿)?+(?!\z)({RECORD_PATTERN}|[^\n]*?)(?:\r?\n|\z)"
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
 def parse_record(line: Column, fields: tuple[str, ...]) -> Column:
     """Parse a well-quoted record for ``record_field``. Surplus fields are ignored."""
+    # They are cut off first, because ``from_csv`` fails the whole job on a record with thousands.
+    wanted = rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{0,{len(fields) - 1}}}"
+    line = F.regexp_extract(line, wanted, 0)
     for character, stand_in in _HIDDEN:
         line = F.replace(line, F.lit(character), F.lit(stand_in))
     return F.from_csv(line, all_text(fields), DIALECT)

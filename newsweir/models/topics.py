@@ -29,7 +29,7 @@ SEED = 7
 
 # The online optimizer learns from a mini-batch per iteration: at least this many documents, and
 # at least this share of them, so that the default iterations add up to one pass.
-MINI_BATCH_DOCUMENTS = 2000
+MINI_BATCH_DOCUMENTS = 500
 MINI_BATCH_SHARE = 1 / ITERATIONS
 
 # Inferring this many documents' mixes outweighs sending one more task's copy of the topics.
@@ -214,7 +214,7 @@ def _fit_topics(
     # Vectors are small but slow to work on, so a scan sized by bytes can leave most cores idle.
     cores = weighted.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, documents // _DOCUMENTS_WORTH_A_TASK)
-    if len(weighted.inputFiles()) < tasks:
+    if weighted.rdd.getNumPartitions() < tasks:
         weighted = weighted.repartition(tasks)
     share = min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_DOCUMENTS / documents))
     # MLlib's default offset damps the first thousand iterations, and there are only a few.

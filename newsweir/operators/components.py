@@ -1,9 +1,8 @@
 """Connected components of a graph, by repeated contraction."""
 
+import math
 import sys
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -17,62 +16,64 @@ from newsweir.storage import materialize
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds this many Arrow batches of edges at a time: half a million edges by default.
-BATCHES_IN_MEMORY = 50
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, batches_in_memory: int = BATCHES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of the edges ``a``-``b`` a ``root``: one node that its component shares.
 
     In each pass every task merges the nodes that its own slice of the edges connects, and the
-    edges are rewritten between the merged nodes. Slices are arbitrary, so a node with very many
-    edges is no burden on any one task. Roots are picked in a freshly hashed order, so even a long
-    chain shrinks by a constant factor per pass.
+    edges are rewritten between the merged nodes. A node's edges may lie in several slices, so one
+    with very many is no burden on any one task. Roots are picked in a freshly hashed order, so
+    even a long chain shrinks by a constant factor per pass.
     """
-    node_type = edges.schema["a"].dataType.simpleString()
     merges = []
-    for seed in count():
-        ranked = edges.select(
-            "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab")
-        )
-        local_roots = ranked.mapInPandas(
-            partial(_local_roots, batches_in_memory=batches_in_memory),
-            f"node {node_type}, root {node_type}, rank bigint",
-        )
-        roots = materialize(local_roots.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
-        merges.append(roots)
-        for end in "ab":
-            edges = _replace_by_root(edges, end, roots)
-        between_roots = edges.where(F.col("a") != F.col("b")).select(
+    while True:
+        between_nodes = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
-        edges = materialize(between_roots.distinct())
-        if edges.isEmpty():
+        edges = materialize(between_nodes.distinct())
+        slices = max(1, math.ceil(edges.count() / edges_per_task))
+        roots = materialize(_merge_within_slices(edges, slices, seed=len(merges)))
+        if slices == 1:
             break
+        merges.append(roots)
+        edges = _replace_by_root(_replace_by_root(edges, "a", roots), "b", roots)
 
-    roots = merges.pop()
     for earlier in reversed(merges):
         roots = materialize(_replace_by_root(earlier, "root", roots))
     return roots
 
 
+def _merge_within_slices(edges: DataFrame, slices: int, seed: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.repartitionByRange(slices, "a", "b")
+        .withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInPandas(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
+        .groupBy("node")
+        .agg(F.min_by("root", "rank").alias("root"))
+    )
+
+
 def _replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     mapping = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     joined = join_lookup(rows, mapping, [column], "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
-def _local_roots(frames: Iterator[pd.DataFrame], batches_in_memory: int) -> Iterator[pd.DataFrame]:
+def _local_roots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Point each node of a slice of edges at the lowest-ranked node it reaches in that slice."""
-    for held in batched(frames, batches_in_memory):
-        edges = pd.concat(held)
-        ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        ranks = np.empty(len(nodes), np.int64)
-        ranks[ends] = np.concatenate([edges["rank_a"], edges["rank_b"]])
-        by_rank = np.argsort(ranks)
-        nodes, ranks = nodes[by_rank], ranks[by_rank]
-        roots = _least_reachable(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
-        yield pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
+    if not (held := list(frames)):
+        return
+    edges = pd.concat(held)
+    ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
+    ranks = np.empty(len(nodes), np.int64)
+    ranks[ends] = np.concatenate([edges["rank_a"], edges["rank_b"]])
+    by_rank = np.argsort(ranks)
+    nodes, ranks = nodes[by_rank], ranks[by_rank]
+    roots = _least_reachable(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
+    yield pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
 
 def _least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:

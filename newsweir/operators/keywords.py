@@ -18,6 +18,9 @@ TOP_KEYWORDS = 10
 # A frequent-items sketch of this size is off by at most 0.03% of all occurrences.
 SKETCH_ITEMS = 10_000
 
+# The tasks' sketches are first merged in this many groups, so no one task has to merge them all.
+_SKETCH_GROUPS = 1000
+
 
 def commonest_first() -> list[Column]:
     """Return the order of keyword counts: most ``occurrences``, then earliest ``first_seen``."""
@@ -107,14 +110,17 @@ def frequent_keywords(articles: DataFrame, min_share: float = 0.0015) -> DataFra
 
     Each task keeps one mergeable sketch, so neither memory nor shuffle grows with the vocabulary.
     """
-    most_reported = min(SKETCH_ITEMS, math.ceil(2 / min_share))
-    sketch = F.call_function(
-        "approx_top_k", F.col("keyword"), F.lit(most_reported), F.lit(SKETCH_ITEMS)
-    )
+    size, most_reported = F.lit(SKETCH_ITEMS), F.lit(min(SKETCH_ITEMS, math.ceil(2 / min_share)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("keyword"), size)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
         articles.select(F.explode(_keywords()).alias("keyword"))
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_occurrences"))
-        .select(F.inline("frequent").alias("keyword", "estimate"), "total_occurrences")
+        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("occurrences"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("occurrences").alias("total_occurrences"))
+        .select(F.inline(frequent).alias("keyword", "estimate"), "total_occurrences")
         .where(F.col("estimate") >= min_share * F.col("total_occurrences"))
     )
 

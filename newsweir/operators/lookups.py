@@ -10,9 +10,13 @@ from newsweir.storage import materialize
 BROADCAST_BYTES_SETTING = "spark.newsweir.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-# No key outside the most frequent ones holds more than one in this many rows.
+# No key outside the most frequent ones holds much more than one in this many rows.
 HOT_KEYS = 50_000
 
+# Where frequencies are not known, this share of the rows is counted to tell the frequent keys.
+# That only decides which way a row takes through the join; every row is joined.
+COUNTED_SHARE = 0.01
+
 _BYTES_PER_FIELD = 16
 
 
@@ -75,7 +79,8 @@ def join_lookup(
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
     if frequency is None:
-        by_frequency = rows.groupBy(*keys).count().orderBy(F.desc("count"))
+        counted = rows.select(*keys).sample(COUNTED_SHARE, seed=0)
+        by_frequency = counted.groupBy(*keys).count().orderBy(F.desc("count"))
     else:
         by_frequency = table.orderBy(F.desc(frequency))
     hot_keys = broadcast_if_small(materialize(by_frequency.limit(HOT_KEYS).select(*keys)))

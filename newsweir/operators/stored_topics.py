@@ -82,7 +82,7 @@ def lineages(topics: DataFrame, words: int, shared: int) -> DataFrame:
     leaders = filed.groupBy("subset").agg(F.min("a").alias("b"), F.count("*").alias("lists"))
     leaders = materialize(leaders.where(F.col("lists") > 1))
     links = join_lookup(filed, leaders, ["subset"], frequency="lists").select("a", "b")
-    roots = connected_components(materialize(links.where(F.col("a") != F.col("b")).distinct()))
+    roots = connected_components(links)
 
     members = word_lists.join(roots, F.col("topic_words") == F.col("node"), "left").select(
         "topic_words", "posts", F.coalesce("root", "topic_words").alias("root")

@@ -182,21 +182,23 @@ def bucket_words(documents: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def readable_buckets(bucket_list: Column, documents: DataFrame) -> Column:
-    """Replace each number in a comma-joined list of buckets by the bucket's commonest term.
+def with_readable_words(topics: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``readable_words``: the ``topic_words`` with each bucket replaced by its commonest term.
 
-    There is one word per bucket, so the words go into the expression and no row is shuffled.
+    Many rows share a list of buckets, so each distinct list is translated once.
     """
-    words = dict(bucket_words(documents, 1).select("bucket", F.col("top_terms")[0]).collect())
-    listed = ",".join(words.get(bucket, UNKNOWN_WORDS) for bucket in range(BUCKETS))
-    by_bucket = F.split(F.lit(listed), ",")
-
-    def word_of(piece: Column) -> Column:
-        bucket = piece.try_cast("int")
-        word = F.when(bucket.cast("string") == piece, F.get(by_bucket, bucket))
-        return F.coalesce(word, F.lit(UNKNOWN_WORDS))
-
-    return F.array_join(F.transform(F.split(bucket_list, ","), word_of), ",")
+    words = bucket_words(documents, 1).select(
+        F.col("bucket").cast("string").alias("piece"), F.col("top_terms")[0].alias("word")
+    )
+    lists = topics.groupBy("topic_words").agg(F.count("*").alias("uses"))
+    pieces = lists.select("*", F.posexplode(F.split("topic_words", ",")).alias("place", "piece"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    readable = (
+        join_lookup(pieces, materialize(words), ["piece"], "left")
+        .groupBy("topic_words", "uses")
+        .agg(F.array_join(in_order, ",", UNKNOWN_WORDS).alias("readable_words"))
+    )
+    return join_lookup(topics, materialize(readable), ["topic_words"], "left", "uses").drop("uses")
 
 
 def vocabulary_growth(documents: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def hash_bucket_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_topic_words_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the bucket numbers of the stored topics by words."""
-    words = terms.readable_buckets(F.col("topic_words"), inputs.documents(spark, data_dir))
     topics = read_table(spark, data_dir, "stored_topics")
-    return topics.select("post_id", "topic_id", words.alias("readable_words"))
+    readable = terms.with_readable_words(topics, inputs.documents(spark, data_dir))
+    return readable.select("post_id", "topic_id", "readable_words")
 
 
 def approx_daily_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

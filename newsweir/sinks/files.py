@@ -25,7 +25,8 @@ BYTES_PER_JSON_FILE = 16 << 20
 
 def write_raw_csv(headlines: DataFrame, folder: str) -> None:
     """Write headerless ``title,url,time`` records to a new folder."""
-    _write_csv(headlines.select(*HEADLINE_FIELDS), folder, header=False)
+    # Unquoted, a first title that starts with U+FEFF would be taken for a byte order mark.
+    _write_csv(headlines.select(*HEADLINE_FIELDS), folder, quoteAll=True)
 
 
 def write_processed_csv(articles: DataFrame, output: str) -> None:
@@ -57,9 +58,9 @@ def write_table(rows: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(storage.current_run(spark, output))
 
 
-def _write_csv(records: DataFrame, folder: str, header: bool) -> None:
+def _write_csv(records: DataFrame, folder: str, **options: bool) -> None:
     writer = records.write.option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
-    writer.options(header=header, **DIALECT).csv(folder)
+    writer.options(**DIALECT, **options).csv(folder)
 
 
 def _as_arrays(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -87,7 +87,8 @@ UNUSUAL_PAYLOADS = [
 def _lines() -> list[str]:
     quoted = ('"' + (title or "").replace('"', '""') + '",u,1' for title in TITLES)
     plain = ["", " ", "one", "a,b", "a,b,c,d", ",,", '"","",""', " a , b ,c ", "#a,b,c", "a\\,b"]
-    return [*quoted, *plain, '"cut,off', 'a"b,c', '"a"b,c', "a\nb", 'a,b,c,"d']
+    wide = "a,b,c" + ",x" * 30_000
+    return [*quoted, *plain, wide, '"cut,off', 'a"b,c', '"a"b,c', "a\nb", 'a,b,c,"d']
 
 
 def _post_fields() -> list[tuple]:

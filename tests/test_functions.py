@@ -141,6 +141,10 @@ def test_an_unclosed_quote_does_not_swallow_the_next_records():
     assert evaluate(csv_records.split_records, ['a,"cut\r\nb,c\n']) == [['a,"cut', "b,c"]]
 
 
+def test_only_a_files_own_byte_order_mark_is_dropped():
+    assert evaluate(csv_records.split_records, ['\ufeff"a"\n\ufeffb']) == [['"a"', "\ufeffb"]]
+
+
 def test_a_payload_is_readable_exactly_if_python_reads_an_object():
     def is_object(payload):
         try:

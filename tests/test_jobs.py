@@ -7,10 +7,10 @@ import pytest
 
 from newsweir import schemas, storage
 from newsweir.jobs import headlines, posts
-from newsweir.operators.articles import label
+from newsweir.operators.articles import label, parse_lines
 from newsweir.plans import entities_sql, inputs
 from newsweir.plans.topics import post_backfill_job
-from newsweir.sinks.files import write_json_records
+from newsweir.sinks.files import write_json_records, write_raw_csv
 from newsweir.sinks.result_tables import EntitiesTable, TopicsTable
 from newsweir.sources import files
 from newsweir.sources.tables import read_parquet, read_table
@@ -38,6 +38,14 @@ def test_a_huge_raw_file_is_split_at_a_named_line_end(spark, tmp_path, setting):
     assert [row.line for row in lines.orderBy(*files.FILE_ORDER).collect()] == records
 
 
+def test_both_readers_of_the_raw_csv_keep_a_titles_first_character(spark, tmp_path):
+    records, folder = [("\ufefftitle", None, "1")], f"{tmp_path}/raw"
+    write_raw_csv(table(schemas.all_text(schemas.HEADLINE_FIELDS), records), folder)
+    parsed, _ = parse_lines(files.read_raw_lines(spark, folder))
+    for read in (parsed, files.read_raw_csv(spark, folder)):
+        assert tuples(read, *schemas.HEADLINE_FIELDS) == records
+
+
 def test_a_missing_processed_file_gives_empty_results(spark, tmp_path):
     assert headlines.summarize_sentiment(spark, f"{tmp_path}/missing").isEmpty()
     records = headlines.export_records(spark, f"{tmp_path}/missing", str(tmp_path))

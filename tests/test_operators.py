@@ -31,7 +31,7 @@ def articles():
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_joins_hot_cold_and_null_keys(either_join, monkeypatch, how):
     monkeypatch.setattr(lookups, "HOT_KEYS", 2)
-    rows = list(enumerate(["hot"] * 30 + ["absent"] * 10 + ["cold", "lone", None, None]))
+    rows = list(enumerate(["hot"] * 3000 + ["absent"] * 1000 + ["cold", "lone", None, None]))
     values = {"hot": 1, "cold": 2, None: 3, "unused": 4}
     lookup = table("key string, value int", values.items())
     joined = lookups.join_lookup(table("n int, key string", rows), lookup, ["key"], how)
@@ -64,13 +64,12 @@ def test_recurring_pairs_with_baskets_beyond_a_block(either_join, chance):
     assert_same_rows(tuples(found), expected)
 
 
-def test_components_that_no_task_sees_whole(setting, chance):
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
-    chain, star = list(pairwise(range(80))), [(100, spoke) for spoke in range(101, 140)]
-    edges = [*chain, *star, (200, 201)]
-    chance.shuffle(edges)
+def test_components_that_no_task_sees_whole(chance):
+    chain = pairwise(chance.sample(range(80), 80))
+    star = ((100, spoke) for spoke in range(101, 140))
+    edges = table("a int, b int", [*chain, *star, (200, 201), (201, 200)])
     components = defaultdict(list)
-    for node, root in tuples(connected_components(table("a int, b int", edges), 1), "node", "root"):
+    for node, root in tuples(connected_components(edges, edges_per_task=16), "node", "root"):
         components[root].append(node)
     assert sorted(components.values()) == [list(range(80)), list(range(100, 140)), [200, 201]]
 
