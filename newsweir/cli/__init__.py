@@ -23,5 +23,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand, then remove the scratch tables that it made."""
     args = build_parser().parse_args(argv)
     spark = build_session(args.command)
-    with storage.scratch_scope(spark):
-        args.run(spark, args)
+    try:
+        with storage.scratch_scope(spark):
+            args.run(spark, args)
+    except ValueError as error:
+        raise SystemExit(f"newsweir {args.command}: {error}") from error

@@ -131,7 +131,7 @@ def train_topics(spark: SparkSession, args: Namespace) -> None:
     """Train and save the topic model for score-topics."""
     model = TopicModel.fit(materialize(count_vectors(_documents(spark, args))))
     if model is None:
-        raise SystemExit(f"Training needs at least {MIN_DOCUMENTS} posts with text.")
+        raise ValueError(f"Training needs at least {MIN_DOCUMENTS} posts with text.")
     model.save(args.model)
 
 
@@ -153,7 +153,7 @@ def train_classifier(spark: SparkSession, args: Namespace) -> None:
     """Train and save a sentiment classifier for classify-headlines."""
     classifier = SentimentClassifier.fit(read_parquet(spark, args.input, schemas.LABELED_TEXTS))
     if classifier is None:
-        raise SystemExit("Training needs texts with a verdict.")
+        raise ValueError("Training needs texts with a verdict.")
     classifier.save(args.model)
 
 

@@ -32,10 +32,12 @@ from newsweir.operators.mentions import (
 ASSUMED_MISSES = 2
 MIN_RELIABILITY = 0.65
 
-# Capitalised words and numbers, joined by single spaces or by the full stop of an initial.
+# A capitalised word with the words and numbers joined to it, as in "Ann B. O'Neil & Co 3".
+_REST_OF_WORD = f"[{LETTER_OR_DIGIT}]*+"
+_JOINT = r"(?: & |'|(?<= \p{Lu})\. | )"
 _RUN_PATTERN = (
-    rf"\p{{Lu}}(?<![{LETTER_OR_DIGIT}].)[{LETTER_OR_DIGIT}]*+"
-    rf"(?:(?:(?<= \p{{Lu}})\.)? [\p{{Lu}}\p{{Nd}}][{LETTER_OR_DIGIT}]*+)*+"
+    rf"\p{{Lu}}(?<![{LETTER_OR_DIGIT}].){_REST_OF_WORD}"
+    rf"(?:{_JOINT}[\p{{Lu}}\p{{Nd}}]{_REST_OF_WORD})*+"
 )
 
 _RULES = "cue string, entity_label string, reliability double"
@@ -146,7 +148,11 @@ def _runs(texts: DataFrame, lead_chars: int | None) -> DataFrame:
 
 
 def _each_cue(runs: DataFrame) -> DataFrame:
-    """Repeat each run for each of its cues. Every cue also names the run's number of words."""
+    """Repeat each run for each of its cues.
+
+    Every cue also names the run's form: its number of words, and whether a lower-case word follows.
+    Without one the text may be in title case, where a run is seldom just a name.
+    """
     sights = {
         "after": F.substring_index(F.rtrim("before"), " ", -1),
         "after both": F.substring_index(F.rtrim("before"), " ", -2),
@@ -154,6 +160,6 @@ def _each_cue(runs: DataFrame) -> DataFrame:
         "starting": F.substring_index("entity_text", " ", 1),
         "ending": F.substring_index("entity_text", " ", -1),
     }
-    words = F.size(F.split("entity_text", " "))
-    cues = [F.concat_ws("|", words, F.lit(kind), F.lower(seen)) for kind, seen in sights.items()]
+    form = F.size(F.split("entity_text", " ")), F.col("after").rlike(r"\A \p{Ll}")
+    cues = [F.concat_ws("|", *form, F.lit(kind), F.lower(seen)) for kind, seen in sights.items()]
     return runs.withColumn("cue", F.explode(F.array(*cues))).drop("before", "after")

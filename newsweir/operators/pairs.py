@@ -49,7 +49,7 @@ def recurring_pairs(holdings: DataFrame, block_items: int = BLOCK_ITEMS) -> Data
         }
     )
     held = distinct.withColumn("held", F.lit(1))
-    checked = join_lookup(to_check, held, ["basket", "item"], "left")
+    checked = join_lookup(materialize(to_check), held, ["basket", "item"], "left")
     return checked.select(
         F.col("a.item").alias("item_a"),
         F.col("b.item").alias("item_b"),

@@ -27,9 +27,15 @@ def filter_feed(
     """Show the articles that pass one search, with blanks for nulls and their number in ``shown``.
 
     An empty keyword, or the sentiment ``All``, turns that filter off.
+
+    Raises:
+        ValueError: If the keyword is no valid regular expression.
     """
     if keyword:
-        articles = articles.where(F.col("title").rlike(PATTERN_FLAGS + keyword))
+        pattern = F.lit(PATTERN_FLAGS + keyword)
+        if articles.sparkSession.range(0, 1, 1, 1).where(_is_valid(pattern)).isEmpty():
+            raise ValueError(f"The keyword {keyword!r} is no valid regular expression.")
+        articles = articles.where(F.regexp_like("title", pattern))
     if sentiment != ANY_SENTIMENT:
         labelled = with_computed_once(articles, "sentiment", F.col("sentiment"))
         articles = labelled.where(F.col("sentiment") == sentiment)
@@ -44,13 +50,11 @@ class SearchSet:
 
     def __init__(self, searches: DataFrame, inline_up_to: int = INLINE_SEARCHES):
         pattern = F.concat(F.lit(PATTERN_FLAGS), F.nullif(F.col("keyword"), F.lit("")))
-        # Validity is asked of the engine that will run the pattern.
-        compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
         self._searches = searches.select(
             "search_id",
             F.col("sentiment").alias("wanted"),
             pattern.alias("pattern"),
-            (pattern.isNull() | compiled.isNotNull()).alias("valid"),
+            (pattern.isNull() | _is_valid(pattern)).alias("valid"),
         )
         self._inlined = rows_if_few(self._searches.where("valid"), inline_up_to)
 
@@ -100,3 +104,8 @@ class SearchSet:
             .where(pattern.isNull() | F.regexp_like("title", pattern))
             .select(*articles.columns, "search_id")
         )
+
+
+def _is_valid(pattern: Column) -> Column:
+    """Ask the engine that will run a pattern whether it compiles."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()

@@ -134,8 +134,10 @@ def term_counts(documents: DataFrame, key: str) -> DataFrame:
 
 def weigh_terms(documents: DataFrame, key: str) -> DataFrame:
     """Return each document's TF-IDF weights over real terms."""
-    weights = materialize(vocabulary(documents).select("term", "df", "idf"))
-    weighted = join_lookup(term_counts(documents, key), weights, ["term"], frequency="df")
+    counts = materialize(term_counts(documents, key))
+    idf = inverse_document_frequency(F.col("df"), row_count(documents))
+    weights = counts.groupBy("term").agg(F.count("*").alias("df")).withColumn("idf", idf)
+    weighted = join_lookup(counts, materialize(weights), ["term"], frequency="df")
     return weighted.select(key, "term", "term_count", _times_idf("term_count"))
 
 

@@ -23,7 +23,7 @@ def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each post's hash buckets, which are the topic model's features."""
-    documents = inputs.documents(spark, data_dir)
+    documents = materialize(inputs.documents(spark, data_dir).select("post_no", "terms"))
     weights = materialize(terms.fit_bucket_weights(documents))
     return terms.weigh_buckets(documents, "post_no", weights)
 

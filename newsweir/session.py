@@ -15,7 +15,12 @@ DEFAULTS = {
 
 def build_session(job: str) -> SparkSession:
     """Return a session named after ``job``, with the defaults filled in."""
-    spark = SparkSession.builder.appName(f"newsweir {job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"newsweir {job}")
+        # Noting the call site of every expression would cost a stream seconds in each batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
     chosen = spark.conf.getAll
     for key, value in DEFAULTS.items():
         if key not in chosen:

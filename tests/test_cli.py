@@ -55,6 +55,11 @@ def test_the_post_stream_fills_its_tables_once(spark, run, tmp_path):
     assert {"stored", "escaped"} <= {row[1] for row in contents[0][0]}
 
 
+def test_an_invalid_keyword_ends_with_a_plain_message(run):
+    with pytest.raises(SystemExit, match="no valid regular expression"):
+        run("search --input {work}/processed --keyword (open")
+
+
 def test_streams_run_every_thirty_seconds_unless_told_otherwise():
     args = build_parser().parse_args("live-totals --source a --progress b --output c".split())
     assert (args.interval, args.once) == (30, False)

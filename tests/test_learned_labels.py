@@ -38,7 +38,7 @@ def test_the_tagger_finds_known_and_new_names_in_held_out_texts(spark):
     found = tuples(entities.entity_tagger_training(spark, folder))
     assert_well_formed(found, texts)
     correct = held_out.intersection(found)
-    assert 2 * len(correct) / (len(found) + len(held_out)) > 0.85
+    assert 2 * len(correct) / (len(found) + len(held_out)) > 0.88
     assert len({span[3] for span in correct} - {span[3] for span in marked - held_out}) > 20
 
 
