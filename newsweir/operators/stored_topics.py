@@ -1,4 +1,4 @@
-"""Reports over the topics table, and the rule for adding to it."""
+"""Reports over the topics table."""
 
 from itertools import combinations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweir.operators.components import connected_components
-from newsweir.operators.lookups import join_lookup, join_null_safe, restrict_to
+from newsweir.operators.lookups import join_lookup, join_null_safe
 from newsweir.operators.ranking import first_per_key
 from newsweir.operators.rows import row_count
 from newsweir.storage import materialize
@@ -17,14 +17,6 @@ def one_row_per_post(topics: DataFrame) -> DataFrame:
     return first_per_key(topics, ["post_id"], ["id"]).drop("id")
 
 
-def not_yet_stored(rows: DataFrame, topics: DataFrame) -> DataFrame:
-    """Keep the rows whose ``post_id`` has no topic yet.
-
-    The table is narrowed to the ids in question first, so a small batch never shuffles it.
-    """
-    return rows.join(restrict_to(topics.select("post_id"), rows, "post_id"), "post_id", "left_anti")
-
-
 def posts_per_topic(topics: DataFrame) -> DataFrame:
     """Describe each topic number by its posts, forums and commonest word list."""
     words = F.col("topic_words")

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from newsweir import schemas
 from newsweir.functions.entities import is_storable_name
+from newsweir.operators.lookups import restrict_to
 from newsweir.operators.ranking import first_per_key
-from newsweir.operators.stored_topics import not_yet_stored
 from newsweir.sinks.batch_tables import BatchTable
-from newsweir.storage import materialize
 
 # The batch that holds the rows a table was started with.
 IMPORTED = "imported"
@@ -40,14 +39,17 @@ class TopicsTable(ResultTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{schemas.TOPICS}, model_version bigint")
 
-    def unknown(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose ``post_id`` is not in the table."""
-        return not_yet_stored(rows, self.read())
+    def new_posts(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Keep the first row in ``order`` of each ``post_id`` that is not in the table.
+
+        The table is narrowed to the ids in question first, so a small batch never shuffles it.
+        """
+        stored = restrict_to(self.read().select("post_id"), rows, "post_id")
+        return first_per_key(rows, ["post_id"], order).join(stored, "post_id", "left_anti")
 
     def insert_once(self, assignments: DataFrame, order: Sequence[str], batch: str) -> None:
         """Store, for each post id that is new, its first assignment in ``order``."""
-        firsts = materialize(first_per_key(assignments, ["post_id"], order))
-        self.append(self.unknown(firsts), batch)
+        self.append(self.new_posts(assignments, order), batch)
 
     def append(self, assignments: DataFrame, batch: str) -> None:
         """Store assignments that are known to be new, stamped with the time of writing."""

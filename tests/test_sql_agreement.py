@@ -1,5 +1,8 @@
 """Every named query that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from newsweir.plans import (
@@ -11,6 +14,7 @@ from newsweir.plans import (
     terms_sql,
 )
 from newsweir.plans.catalog import named_queries
+from newsweir.storage import scratch_scope
 from tests.support import assert_matches_sql, data_folder, open_duckdb
 
 STATEMENTS = {
@@ -32,22 +36,25 @@ TOUCHY_WHEN_EMPTY = (
     "topic_training_sets",
 )
 
-
-def check(spark, name, folder):
-    result = named_queries()[name](spark, folder)
-    assert_matches_sql(result, open_duckdb(folder), STATEMENTS[name])
+CASES = [*product(["odd", "generated"], STATEMENTS), *product(["empty"], TOUCHY_WHEN_EMPTY)]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_folder, name):
-    check(spark, name, odd_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_folder, empty_folder):
+    """The selected cases, started side by side, because each one mostly waits for small jobs."""
+    folders = {"odd": odd_folder, "generated": data_folder("sf0.001"), "empty": empty_folder}
 
+    def compare(tables, name):
+        with scratch_scope(spark):
+            result = named_queries()[name](spark, folders[tables])
+            assert_matches_sql(result, open_duckdb(folders[tables]), STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_generated_tables(spark, name):
-    check(spark, name, data_folder("sf0.001"))
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", TOUCHY_WHEN_EMPTY)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_the_query_agrees_with_its_sql(request, comparisons, tables, name):
+    comparisons[request.node].result()
