@@ -46,6 +46,7 @@ def summarize(articles: DataFrame) -> DataFrame:
     """Count the articles of each sentiment that occurs and rank them, commonest first."""
     labelled = articles.where(F.col("sentiment").isNotNull())
     counts = labelled.groupBy("sentiment").agg(F.count("*").alias("articles"))
+    # The window spans one row per sentiment.
     place = F.row_number().over(Window.orderBy(F.desc("articles"), "sentiment"))
     return counts.withColumn("place", place)
 

@@ -11,9 +11,8 @@ from newsweir.operators import articles, keywords, search
 from newsweir.schemas import ARTICLE_FIELDS, LABELED_TEXTS
 from newsweir.sinks.files import write_json_records, write_processed_csv
 from newsweir.sources import files
-from newsweir.sources.tables import empty_table, read_table
+from newsweir.sources.tables import empty_table, read_table, stream_table
 from newsweir.storage import scratch_folder
-from newsweir.streaming.replay import Replay
 
 
 def headline_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the listing polls through the whole headline chain and return the dashboard."""
-    polls = Replay(spark).deliver(read_table(spark, data_dir, "story_listings"))
+    polls = stream_table(spark, data_dir, "story_listings")
     return jobs.run_chain(polls, scratch_folder(spark, "chain"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from newsweir.models.topics import TopicModel, count_vectors
 from newsweir.operators import messages, terms
-from newsweir.operators.lookups import join_lookup
 from newsweir.plans import inputs
 from newsweir.schemas import HEADLINE_FIELDS, STORY_FIELDS
 from newsweir.sinks.result_tables import Quarantine
@@ -15,69 +14,69 @@ from newsweir.sources import feeds, files
 from newsweir.sources.tables import empty_table, read_table
 from newsweir.storage import materialize, scratch_folder
 from newsweir.streaming import dashboard, features, posts, stories
-from newsweir.streaming.replay import Replay, replay, split_in_order
+from newsweir.streaming.replay import Archive, even_ranges, fresh_settings, run_with_crash
 
 
 def story_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each story from the top of the listing once, and decode what was sent."""
     job = stories.StoryPublisher(spark, scratch_folder(spark, "published"))
-    replay(job, _archive(spark, data_dir, "story_listings"), "polled_at")
+    Archive(spark, data_dir, "story_listings", "polled_at").replay(job)
     return messages.decode_objects(job.read(), STORY_FIELDS).select(*STORY_FIELDS)
 
 
 def story_csv_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the story feed into the raw headline CSV and read its records back."""
     job = stories.StoryArchiver(spark, scratch_folder(spark, "archive"))
-    replay(job, _archive(spark, data_dir, "story_messages"))
+    Archive(spark, data_dir, "story_messages").replay(job)
     return files.read_raw_csv(spark, job.raw_csv).select(*HEADLINE_FIELDS).fillna("")
 
 
 def story_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each story's latest title and score from the listing polls."""
     job = stories.StoryTracker(spark, scratch_folder(spark, "stories"))
-    replay(job, _archive(spark, data_dir, "story_listings"), "polled_at")
+    Archive(spark, data_dir, "story_listings", "polled_at").replay(job)
     return job.read()
 
 
 def stream_story_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each story of the feed on once."""
     job = stories.StoryDeduplicator(spark, scratch_folder(spark, "unique"))
-    replay(job, _archive(spark, data_dir, "story_messages"))
+    Archive(spark, data_dir, "story_messages").replay(job)
     return job.read()
 
 
 def stream_story_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each story of the feed on at most once in 24 hours."""
     job = stories.HorizonDeduplicator(spark, scratch_folder(spark, "horizon"))
-    replay(job, _archive(spark, data_dir, "story_messages"))
+    Archive(spark, data_dir, "story_messages").replay(job)
     return job.read()
 
 
 def stream_headline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label raw CSV records as they land."""
     job = dashboard.HeadlineLabeler(spark, scratch_folder(spark, "labels"))
-    replay(job, _archive(spark, data_dir, "headline_lines"), "line_no")
+    Archive(spark, data_dir, "headline_lines", "line_no").replay(job)
     return job.read()
 
 
 def stream_sentiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the article totals and sentiment percentages live."""
     job = dashboard.LiveTotals(spark, scratch_folder(spark, "totals"))
-    replay(job, _archive(spark, data_dir, "story_messages"))
+    Archive(spark, data_dir, "story_messages").replay(job)
     return job.read()
 
 
 def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten commonest keywords live."""
     job = dashboard.LiveKeywords(spark, scratch_folder(spark, "keywords"))
-    replay(job, _archive(spark, data_dir, "story_messages"))
+    Archive(spark, data_dir, "story_messages").replay(job)
     return job.read()
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sentiment per hour of publication, late stories included."""
     job = dashboard.HourlySentiment(spark, scratch_folder(spark, "hours"))
-    replay(job, _archive(spark, data_dir, "story_messages"))
+    Archive(spark, data_dir, "story_messages").replay(job)
     return job.table.read()
 
 
@@ -85,14 +84,14 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each arriving story against all saved searches."""
     searches = read_table(spark, data_dir, "feed_searches")
     job = dashboard.SearchAlerts(spark, scratch_folder(spark, "alerts"), searches)
-    replay(job, _archive(spark, data_dir, "story_messages"))
+    Archive(spark, data_dir, "story_messages").replay(job)
     return job.read()
 
 
 def post_entities_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the mentions of arriving posts to the entities table and return that table."""
     job = _entity_stream(spark, data_dir)
-    replay(job, _archive(spark, data_dir, "post_messages"))
+    Archive(spark, data_dir, "post_messages").replay(job)
     return job.entities.read_with_origin().select("post_id", "entity_text", "entity_label", "added")
 
 
@@ -104,17 +103,18 @@ def post_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.stop_list(spark, data_dir),
         inputs.working_topics(spark, data_dir),
     )
-    replay(job, _archive(spark, data_dir, "post_messages"), parts=3)
+    Archive(spark, data_dir, "post_messages").replay(job, parts=3)
     return job.new_posts()
 
 
 def post_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a crash between storing a batch and recording it, and return the stored posts."""
     job = posts.PostStaging(spark, scratch_folder(spark, "waiting"))
-    *earlier, last = split_in_order(_archive(spark, data_dir, "post_messages"), "arrived_at", 3)
-    drill = Replay(spark)
-    drill.run(job, earlier)
-    drill.run_with_crash(job, last)
+    archive, settings = Archive(spark, data_dir, "post_messages"), fresh_settings(spark)
+    *earlier, last = archive.stages(even_ranges(archive.read(), archive.order, 3))
+    for stream in earlier:
+        job.run(stream, settings)
+    run_with_crash(job, last, settings)
     return job.read().drop("arrived_at")
 
 
@@ -122,17 +122,14 @@ def stream_start_at_latest(
     spark: SparkSession, data_dir: str, first_start: datetime = datetime(2025, 3, 17, tzinfo=UTC)
 ) -> DataFrame:
     """Rehearse joining the post feed at ``first_start``, and return the posts read from then on."""
-    log = _archive(spark, data_dir, "post_messages")
-    ends = feeds.log_ends(log.where(F.col("arrived_at") < first_start))
-    placed = join_lookup(log, materialize(ends), ["log_partition"], "left")
-    is_new = feeds.is_after_log_end()
-    backlog, later = (placed.where(part).select(*log.columns) for part in (~is_new, is_new))
-
-    job, drill = posts.PostReceipts(spark, scratch_folder(spark, "receipts")), Replay(spark)
-    for delivery in (backlog, *split_in_order(later, "arrived_at", 2)):
-        drill.deliver(delivery)
-        stream = feeds.stream_feed_from_latest(spark, drill.inbox, drill.settings.progress)
-        job.run(stream, drill.settings)
+    job = posts.PostReceipts(spark, scratch_folder(spark, "receipts"))
+    archive, settings = Archive(spark, data_dir, "post_messages"), fresh_settings(spark)
+    log, is_early = archive.read(), F.col("arrived_at") < first_start
+    later = [~is_early & part for part in even_ranges(log.where(~is_early), archive.order, 2)]
+    first, *restarts = archive.stages([is_early, *later])
+    job.run(feeds.skip_backlog(first, log.where(is_early), settings.progress), settings)
+    for stream in restarts:
+        job.run(feeds.skip_backlog(stream, log, settings.progress), settings)
     return job.read()
 
 
@@ -140,8 +137,7 @@ def stream_entity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count entity mentions in sliding 24-hour windows."""
     dictionary = inputs.dictionary(spark, data_dir)
     job = features.EntityWindows(spark, scratch_folder(spark, "windows"), dictionary)
-    texts = _archive(spark, data_dir, "posts").select("post_no", "arrived_at", "text")
-    replay(job, texts, "post_no")
+    Archive(spark, data_dir, "posts", "post_no").replay(job)
     return job.table.read()
 
 
@@ -149,7 +145,7 @@ def stream_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the vocabulary's document frequencies current."""
     stop_list = inputs.stop_list(spark, data_dir)
     job = features.LiveVocabulary(spark, scratch_folder(spark, "vocabulary"), stop_list)
-    replay(job, _archive(spark, data_dir, "post_messages"))
+    Archive(spark, data_dir, "post_messages").replay(job)
     return job.read()
 
 
@@ -159,7 +155,7 @@ def stream_tfidf_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     terms.fit_bucket_weights(inputs.documents(spark, data_dir)).write.parquet(weights)
     stop_list = inputs.stop_list(spark, data_dir)
     job = features.FeatureScorer(spark, scratch_folder(spark, "features"), stop_list, weights)
-    replay(job, _archive(spark, data_dir, "post_messages"))
+    Archive(spark, data_dir, "post_messages").replay(job)
     return job.read()
 
 
@@ -172,7 +168,7 @@ def stream_topic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model.save(saved)
     stop_list = inputs.stop_list(spark, data_dir)
     job = features.TopicScorer(spark, scratch_folder(spark, "labels"), stop_list, saved)
-    replay(job, _archive(spark, data_dir, "post_messages"))
+    Archive(spark, data_dir, "post_messages").replay(job)
     return job.read()
 
 
@@ -180,14 +176,10 @@ def stream_topic_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update one topic model batch by batch, and describe each topic in each version."""
     stop_list = inputs.stop_list(spark, data_dir)
     job = features.TopicLearner(spark, scratch_folder(spark, "learner"), stop_list)
-    replay(job, _archive(spark, data_dir, "post_messages"), parts=3)
+    Archive(spark, data_dir, "post_messages").replay(job, parts=3)
     return job.read()
 
 
-def _archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name, spread=True)
-
-
 def _entity_stream(spark: SparkSession, data_dir: str) -> posts.EntityStream:
     return posts.EntityStream(
         inputs.dictionary(spark, data_dir),

@@ -3,7 +3,7 @@
 Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir import schemas, storage
@@ -42,32 +42,28 @@ def stream_feed(spark: SparkSession, feed: str, batch_limit: int | None = None)
 def stream_feed_from_latest(
     spark: SparkSession, feed: str, progress: str, batch_limit: int | None = None
 ) -> DataFrame:
-    """Stream a feed without the backlog that it held when ``progress`` was first used.
-
-    The end of each log partition is recorded on that first start only, so messages that arrive
-    while the job is stopped are not skipped.
-    """
+    """Stream a feed without the backlog that it held when ``progress`` was first used."""
     if is_topic(feed):
         return _stream_topic(spark, topic_options(feed, "latest", batch_limit))
-    recorded = f"{progress}/backlog_ends"
-    if not storage.exists(spark, recorded):
-        backlog = spark.read.schema(schemas.MESSAGES).parquet(feed, recursiveFileLookup="true")
-        with storage.publishing(spark, recorded) as draft:
-            log_ends(backlog).write.parquet(draft)
-    ends = spark.read.schema("log_partition int, log_end bigint").parquet(recorded)
-    messages = stream_feed(spark, feed, batch_limit)
-    placed = messages.join(broadcast_if_small(ends), "log_partition", "left")
-    return placed.where(is_after_log_end()).select(*messages.columns)
+    present = spark.read.schema(schemas.MESSAGES).parquet(feed, recursiveFileLookup="true")
+    return skip_backlog(stream_feed(spark, feed, batch_limit), present, progress)
 
 
-def log_ends(messages: DataFrame) -> DataFrame:
-    """Return the greatest offset of each log partition as ``log_end``."""
-    return messages.groupBy("log_partition").agg(F.max("log_offset").alias("log_end"))
+def skip_backlog(stream: DataFrame, present: DataFrame, progress: str) -> DataFrame:
+    """Keep the messages beyond the end that each log partition has among the ``present`` ones.
 
-
-def is_after_log_end() -> Column:
-    """Say whether a message lies beyond the ``log_end`` joined to it, if there is one."""
-    return F.col("log_end").isNull() | (F.col("log_offset") > F.col("log_end"))
+    The ends are recorded in ``progress`` on the first start only, so messages that arrive while
+    the job is stopped are not skipped.
+    """
+    spark, recorded = stream.sparkSession, f"{progress}/backlog_ends"
+    if not storage.exists(spark, recorded):
+        ends = present.groupBy("log_partition").agg(F.max("log_offset").alias("log_end"))
+        with storage.publishing(spark, recorded) as draft:
+            ends.write.parquet(draft)
+    ends = spark.read.schema("log_partition int, log_end bigint").parquet(recorded)
+    is_new = F.col("log_end").isNull() | (F.col("log_offset") > F.col("log_end"))
+    placed = stream.join(broadcast_if_small(ends), "log_partition", "left")
+    return placed.where(is_new).select(*stream.columns)
 
 
 def send_to_topic(messages: DataFrame, feed: str) -> None:

@@ -18,11 +18,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = Fal
     so one task; its rows are then dealt out to the idle cores. Larger tables are never shuffled.
     """
     table = spark.read.schema(schema).parquet(storage.current_run(spark, path))
-    size = storage.file_bytes(spark, path) if spread else None
-    cores = spark.sparkContext.defaultParallelism
-    if size is not None and 2 * _LEAST_TASK_BYTES <= size < cores * _MOST_TASK_BYTES:
-        return table.repartition(min(cores, size // _LEAST_TASK_BYTES))
-    return table
+    return _spread(table, path) if spread else table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -30,8 +26,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return read_parquet(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name], spread)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, shown: bool = True) -> DataFrame:
+    """Stream the table ``name`` of a data folder. Until it is ``shown``, it has no files."""
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
+    # A stream cannot name a single file, but it can name a pattern that matches just that file.
+    stream = reader.parquet(f"{data_dir}/{{{name}}}.parquet", pathGlobFilter="*" if shown else "-")
+    return _spread(stream, f"{data_dir}/{name}.parquet")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Return a table without rows, in a form that the optimizer can prune away."""
     fields = StructType.fromDDL(schema).fields
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(nulls).limit(0)
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    size = storage.file_bytes(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size is not None and 2 * _LEAST_TASK_BYTES <= size < cores * _MOST_TASK_BYTES:
+        return rows.repartition(min(cores, size // _LEAST_TASK_BYTES))
+    return rows

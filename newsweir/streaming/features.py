@@ -129,9 +129,11 @@ class EntityWindows(StreamJob):
         )
         self.table = MergedTable(spark, output, schema, adding_up("window_start", *ENTITY))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("post_no", "arrived_at", "text")
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        texts = rows.select("post_no", "arrived_at", "text")
-        found = self._tagger.mentions(texts, "post_no", self._lead_chars)
+        found = self._tagger.mentions(rows, "post_no", self._lead_chars)
         self.table.apply(mentions.counts_in_windows(found, *self._window), batch)
 
 

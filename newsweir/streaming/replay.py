@@ -1,67 +1,84 @@
 """Replaying an archived table through a streaming job, to reprocess history or rehearse recovery.
 
-The rows land in an inbox, unchanged, in several deliveries. The job is started for each delivery
-and stops when it has caught up, so every replay also resumes from saved progress.
+The table is read where it lies, one range of its rows after another. The job is started for each
+range and stops when it has caught up, so every replay also resumes from saved progress.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir import storage
+from newsweir.operators.rows import union_all
 from newsweir.sinks.batch_tables import Batch
-from newsweir.sources.feeds import stream_folder
+from newsweir.sources.tables import read_table, stream_table
+from newsweir.storage import scratch_folder
 from newsweir.streaming.job import StreamJob, StreamSettings
 
 
-class Replay:
-    """An inbox and the saved progress of one job, both in scratch space."""
+@dataclass(frozen=True)
+class Archive:
+    """A table of a data folder, and the never-null time or number column that gives its order."""
 
-    def __init__(self, spark: SparkSession):
-        folder = storage.scratch_folder(spark, "replay")
-        self.inbox = f"{folder}/inbox"
-        self.settings = StreamSettings(f"{folder}/progress", until_caught_up=True)
+    spark: SparkSession
+    data_dir: str
+    name: str
+    order: str = "arrived_at"
 
-    def deliver(self, rows: DataFrame) -> DataFrame:
-        """Land ``rows`` in the inbox and return the inbox as a stream."""
-        rows.write.mode("append").parquet(self.inbox)
-        return stream_folder(rows.sparkSession, self.inbox, rows.schema.toDDL())
+    def replay(self, job: StreamJob, parts: int = 2) -> None:
+        """Run a job over the whole table, in up to ``parts`` batches of about equal size."""
+        settings = fresh_settings(self.spark)
+        for stream in self.stages(even_ranges(self.read(), self.order, parts)):
+            job.run(stream, settings)
 
-    def run(self, job: StreamJob, deliveries: Sequence[DataFrame]) -> None:
-        """Land each delivery in turn and let the job catch up with it."""
-        for rows in deliveries:
-            job.run(self.deliver(rows), self.settings)
+    def read(self) -> DataFrame:
+        """Read the table at rest."""
+        return read_table(self.spark, self.data_dir, self.name)
 
-    def run_with_crash(self, job: StreamJob, rows: DataFrame) -> None:
-        """Land ``rows``, fail once they are stored but not yet recorded as done, and restart."""
-        stream, interrupted = self.deliver(rows), _Interrupted(job)
-        try:
-            interrupted.run(stream, self.settings)
-        except StreamingQueryException:
-            if not interrupted.has_stored:
-                raise
-        job.run(stream, self.settings)
+    def stages(self, ranges: Sequence[Column]) -> list[DataFrame]:
+        """Return the stream as it is once the first range has arrived, the first two, and so on.
 
+        Spark tracks a source's progress by whole files, while a range cuts across them. So each
+        range is a source of its own, which shows no file until the range is due.
+        """
+        due, not_due = (
+            [stream_table(self.spark, self.data_dir, self.name, shown).where(one) for one in ranges]
+            for shown in (True, False)
+        )
+        return [union_all(due[:count] + not_due[count:]) for count in range(1, len(ranges) + 1)]
 
-def split_in_order(table: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """Cut a table into up to ``parts`` ranges of a time or number column, of about equal size."""
+
+def even_ranges(table: DataFrame, order: str, parts: int) -> list[Column]:
+    """Return up to ``parts`` conditions that cut a table into ranges of about equal size."""
     is_time = dict(table.dtypes)[order] == "timestamp"
-    value = F.unix_micros(order) if is_time else F.col(order)
     shares = [part / parts for part in range(1, parts)]
-    cuts = table.agg(F.percentile_approx(value, shares)).first()[0] if shares else None
+    numbers = F.percentile_approx(F.unix_micros(order) if is_time else order, shares)
+    cuts = table.agg(numbers).first()[0] if shares else None
     if not cuts:
-        return [table]
-    cuts = sorted(set(cuts))
+        return [F.lit(True)]
+    cuts = [F.timestamp_micros(F.lit(cut)) if is_time else cut for cut in sorted(set(cuts))]
+    value = F.col(order)
     between = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
-    return [table.where(part) for part in (value <= cuts[0], *between, value > cuts[-1])]
+    return [value <= cuts[0], *between, value > cuts[-1]]
+
+
+def fresh_settings(spark: SparkSession) -> StreamSettings:
+    """Return the settings of a job that starts anew, with its progress in scratch space."""
+    return StreamSettings(scratch_folder(spark, "progress"), until_caught_up=True)
 
 
-def replay(job: StreamJob, table: DataFrame, order: str = "arrived_at", parts: int = 2) -> None:
-    """Run a job over a whole table, delivered in ``parts`` by its never-null column ``order``."""
-    Replay(table.sparkSession).run(job, split_in_order(table, order, parts))
+def run_with_crash(job: StreamJob, stream: DataFrame, settings: StreamSettings) -> None:
+    """Run a job, fail once a batch is stored but not yet recorded as done, and start it again."""
+    interrupted = _Interrupted(job)
+    try:
+        interrupted.run(stream, settings)
+    except StreamingQueryException:
+        if not interrupted.has_stored:
+            raise
+    job.run(stream, settings)
 
 
 class _Interrupted(StreamJob):

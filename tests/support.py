@@ -16,10 +16,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsweir import schemas
+from newsweir.sources.feeds import stream_folder
+from newsweir.storage import scratch_folder
+from newsweir.streaming.job import StreamJob
+from newsweir.streaming.replay import fresh_settings, run_with_crash
 
 EPOCH = datetime(2025, 3, 3, tzinfo=UTC)
 
 
+class Inbox:
+    """A folder where a test lands rows, and the saved progress of the job that reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self.folder = scratch_folder(spark, "inbox")
+        self.settings = fresh_settings(spark)
+
+    def deliver(self, rows: DataFrame) -> DataFrame:
+        """Land rows and return the folder as a stream."""
+        rows.coalesce(1).write.mode("append").parquet(self.folder)
+        return stream_folder(rows.sparkSession, self.folder, rows.schema.toDDL())
+
+    def run(self, job: StreamJob, *deliveries: DataFrame) -> None:
+        """Land each delivery in turn and let the job catch up with it."""
+        for rows in deliveries:
+            job.run(self.deliver(rows), self.settings)
+
+    def run_with_crash(self, job: StreamJob, rows: DataFrame) -> None:
+        """Land rows and let the job crash once before it has caught up."""
+        run_with_crash(job, self.deliver(rows), self.settings)
+
+
 def data_folder(name: str) -> str:
     """Return one of the generated data folders."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -14,8 +14,7 @@ from newsweir.sinks.files import write_json_records, write_raw_csv
 from newsweir.sinks.result_tables import EntitiesTable, TopicsTable
 from newsweir.sources import files
 from newsweir.sources.tables import read_parquet, read_table
-from newsweir.streaming.replay import Replay
-from tests.support import at, open_duckdb, table, tuples
+from tests.support import Inbox, at, open_duckdb, table, tuples
 
 
 def test_labelling_previews_sets_aside_and_replaces(spark, tmp_path, capsys):
@@ -77,7 +76,7 @@ def test_a_rerun_of_the_chain_adds_only_the_new_stories(spark, tmp_path):
         ]
         return inbox.deliver(table(schemas.STORY_LISTINGS, entries))
 
-    inbox = Replay(spark)
+    inbox = Inbox(spark)
     headlines.run_chain(poll(1, "zebra win"), str(tmp_path))
     dashboard = headlines.run_chain(poll(2, "apple", "zebra win"), str(tmp_path))
     assert tuples(dashboard) == [(2, 1, 0, 1, "50%", "0%", ["zebra", "apple"], [1, 1])]

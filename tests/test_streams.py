@@ -1,6 +1,9 @@
 """Streaming jobs under stops, crashes and late input."""
 
+import os
 import time
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import IllegalArgumentException
@@ -10,10 +13,9 @@ from newsweir.models.topics import TOPICS, TopicModel
 from newsweir.plans import inputs, streams, streams_sql
 from newsweir.sinks.result_tables import Quarantine
 from newsweir.sources import feeds
-from newsweir.streaming import dashboard, posts, stories
+from newsweir.streaming import dashboard, posts, replay, stories
 from newsweir.streaming.job import StreamSettings
-from newsweir.streaming.replay import Replay
-from tests.support import assert_matches_sql, at, messages, open_duckdb, table, tuples
+from tests.support import Inbox, assert_matches_sql, at, messages, open_duckdb, table, tuples
 
 
 def check(spark, folder, query):
@@ -30,11 +32,12 @@ def some_posts(first, count):
 
 @pytest.fixture
 def every_batch_crashes_once(monkeypatch):
-    def run(replay, job, deliveries):
-        for rows in deliveries:
-            replay.run_with_crash(job, rows)
+    def replay_with_crashes(archive, job, parts=2):
+        crashing = SimpleNamespace(run=partial(replay.run_with_crash, job))
+        undisturbed(archive, crashing, parts)
 
-    monkeypatch.setattr(Replay, "run", run)
+    undisturbed = replay.Archive.replay
+    monkeypatch.setattr(replay.Archive, "replay", replay_with_crashes)
 
 
 @pytest.fixture
@@ -72,21 +75,21 @@ def test_crashes_change_nothing(spark, odd_folder, every_batch_crashes_once, que
     [streams.story_latest_upsert, streams.stream_top_keywords, streams.stream_hourly_sentiment],
 )
 def test_old_rows_that_come_last_change_nothing(spark, odd_folder, monkeypatch, query):
-    in_order = Replay.run
-    monkeypatch.setattr(Replay, "run", lambda self, job, parts: in_order(self, job, parts[::-1]))
+    in_order = replay.even_ranges
+    monkeypatch.setattr(replay, "even_ranges", lambda *cut: in_order(*cut)[::-1])
     check(spark, odd_folder, query)
 
 
 def test_posts_wait_across_crashes_until_there_are_fifty(spark, post_stream):
-    replay = Replay(spark)
-    replay.run_with_crash(post_stream, some_posts(0, 47))
+    inbox = Inbox(spark)
+    inbox.run_with_crash(post_stream, some_posts(0, 47))
     repeats = [{"id": "stored", "text": "x"}, {"id": "n2", "text": "Ada"}, {"text": "no id"}]
-    replay.run(post_stream, [messages(repeats, 47), messages([])])
+    inbox.run(post_stream, messages(repeats, 47), messages([]))
     assert post_stream.waiting().count() == 49
     assert tuples(post_stream.new_posts().select("topic_id").distinct()) == [(None,)]
 
-    replay.run_with_crash(post_stream, some_posts(50, 1))
-    replay.run(post_stream, [some_posts(51, 1)])
+    inbox.run_with_crash(post_stream, some_posts(50, 1))
+    inbox.run(post_stream, some_posts(51, 1))
     found = {row.post_id: row for row in post_stream.new_posts().collect()}
     assert len(found) == 49 and "stored" not in found
     assert [post_id for post_id, row in found.items() if row.topic_id is None] == ["n51"]
@@ -99,12 +102,12 @@ def test_posts_keep_waiting_if_training_fails(spark, post_stream, monkeypatch):
     def fail(*_):
         raise IllegalArgumentException("Training fails on purpose.")
 
-    replay = Replay(spark)
+    inbox = Inbox(spark)
     with monkeypatch.context() as patched:
         patched.setattr(TopicModel, "fit", fail)
-        replay.run(post_stream, [some_posts(0, 50)])
+        inbox.run(post_stream, some_posts(0, 50))
     assert post_stream.waiting().count() == 50
-    replay.run(post_stream, [some_posts(50, 1), some_posts(51, 50)])
+    inbox.run(post_stream, some_posts(50, 1), some_posts(51, 50))
     assert tuples(post_stream.new_posts().groupBy("model_version").count()) == [(1, 51), (2, 50)]
 
 
@@ -118,7 +121,7 @@ def test_the_learning_model_sees_each_post_once(spark, odd_folder, every_batch_c
 
 def test_an_id_is_forgotten_after_its_horizon(spark, tmp_path):
     job = stories.HorizonDeduplicator(spark, str(tmp_path))
-    Replay(spark).run(job, [messages([{"id": "a"}, {"id": "b"}]), messages([{"id": "c"}], 24)])
+    Inbox(spark).run(job, messages([{"id": "a"}, {"id": "b"}]), messages([{"id": "c"}], 24))
     assert tuples(job.recent.read(), "id") == [("b",), ("c",)]
 
 
@@ -128,18 +131,36 @@ def test_a_running_job_publishes_at_its_interval(spark, tmp_path):
         while tuples(job.read(), "total") != [(total,)]:
             assert query.isActive and time.monotonic() < deadline
 
-    job, replay = dashboard.LiveTotals(spark, f"{tmp_path}/totals"), Replay(spark)
+    job, inbox = dashboard.LiveTotals(spark, f"{tmp_path}/totals"), Inbox(spark)
     settings = StreamSettings(f"{tmp_path}/progress", interval_seconds=1)
-    query = job.start(replay.deliver(messages([{"title": "a win"}])), settings)
+    query = job.start(inbox.deliver(messages([{"title": "a win"}])), settings)
     try:
         await_total(1)
-        replay.deliver(messages([{}] * 7, 1))
+        inbox.deliver(messages([{}] * 7, 1))
         await_total(8)
     finally:
         query.stop()
     assert tuples(job.read()) == [(8, 1, 0, 7, "12%", "0%")]
 
 
+def test_a_folders_backlog_is_skipped_on_the_first_start_only(spark, tmp_path):
+    job, inbox = posts.PostReceipts(spark, str(tmp_path)), Inbox(spark)
+    for delivery in (some_posts(0, 1), some_posts(1, 2)):
+        inbox.deliver(delivery)
+        stream = feeds.stream_feed_from_latest(spark, inbox.folder, inbox.settings.progress)
+        job.run(stream, inbox.settings)
+    assert tuples(job.read(), "id") == [("n1",), ("n2",)]
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_folder, tmp_path):
+    archived = spark.read.parquet(f"{odd_folder}/story_messages.parquet")
+    archived.repartition(3).write.parquet(f"{tmp_path}/story_messages.parquet")
+    oldest, *_ = tmp_path.glob("*/part-*")
+    os.utime(oldest, (1, 1))
+    passed = streams.stream_story_dedup(spark, str(tmp_path))
+    assert_matches_sql(passed, open_duckdb(odd_folder), streams_sql.STREAM_STORY_DEDUP)
+
+
 def test_a_topic_is_read_with_the_brokers_options():
     assert feeds.topic_options("kafka://one:9092,two:9092/posts", "latest", 500) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
