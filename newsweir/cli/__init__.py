@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from newsweir import storage
@@ -22,6 +23,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand, then remove the scratch tables that it made."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("newsweir").setLevel(logging.INFO)
     spark = build_session(args.command)
     try:
         with storage.scratch_scope(spark):

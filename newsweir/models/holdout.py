@@ -1,4 +1,4 @@
-"""The split between rows that train a model and rows that judge it."""
+"""The split between rows that train a model and rows that test it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

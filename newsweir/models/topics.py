@@ -211,12 +211,12 @@ def _fit_weights(counts: DataFrame) -> IDFModel:
 def _fit_topics(
     weighted: DataFrame, documents: int, topics: int = TOPICS, iterations: int = ITERATIONS
 ) -> LocalLDAModel:
+    share = min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_DOCUMENTS / documents))
     # Vectors are small but slow to work on, so a scan sized by bytes can leave most cores idle.
     cores = weighted.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, documents // _DOCUMENTS_WORTH_A_TASK)
+    tasks = min(cores, int(documents * share / _DOCUMENTS_WORTH_A_TASK))
     if weighted.rdd.getNumPartitions() < tasks:
         weighted = weighted.repartition(tasks)
-    share = min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_DOCUMENTS / documents))
     # MLlib's default offset damps the first thousand iterations, and there are only a few.
     lda = LDA(k=topics, maxIter=iterations, seed=SEED, subsamplingRate=share, learningOffset=1.0)
     return lda.fit(weighted)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.storage import materialize
@@ -27,12 +27,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns and say whether it is within the broadcast limit."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return measured <= broadcast_limit(table.sparkSession)
+    return table.agg(_total_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -93,7 +88,20 @@ def join_lookup(
 
 
 def restrict_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep the rows of a large table whose key is wanted; without a shuffle if few are."""
+    """Keep the rows of a large table whose key is wanted; without a shuffle if few are.
+
+    The range of the wanted keys goes into the scan. Ids mostly rise with time, so for a batch of
+    recent ones Parquet's statistics rule out the older files.
+    """
     keys = wanted.select(key)
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return table.join(keys, key, "left_semi")
+    size, least, greatest = keys.agg(_total_bytes(keys), F.min(key), F.max(key)).first()
+    keys = F.broadcast(keys) if size <= broadcast_limit(keys.sparkSession) else keys.distinct()
+    return table.where(F.col(key).between(least, greatest)).join(keys, key, "left_semi")
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))

@@ -1,24 +1,24 @@
 """Readers' searches: a regular expression over the raw title, and a sentiment."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsweir.functions.sentiment import SENTIMENTS
 from newsweir.operators.lookups import rows_if_few
 from newsweir.operators.ranking import top_per_group
-from newsweir.operators.rows import row_count, with_computed_once
+from newsweir.operators.rows import row_count, union_all, with_computed_once
 from newsweir.schemas import ARTICLE_FIELDS
+from newsweir.storage import materialize
 
 ANY_SENTIMENT = "All"
 
 # Ignore case, know Unicode, and take only a line feed for a line end, as Perl does.
 PATTERN_FLAGS = "(?iUd)"
 
-# Up to this many searches are compiled into the scan of the articles.
-INLINE_SEARCHES = 200
-
-# With more, the articles of each sentiment are split into this many slices for a join.
-_SLICES = 1024
+# This many searches are compiled into one scan of the articles.
+SEARCHES_PER_SCAN = 200
 
 
 def filter_feed(
@@ -43,12 +43,15 @@ def filter_feed(
 
 
 class SearchSet:
-    """A table of searches, ready to be applied to articles in a single pass.
+    """A table of searches, ready to be applied to articles.
+
+    Patterns have no key to join on. They become constants of the scan instead, so each is compiled
+    once per task and no article is shuffled. More than ``per_scan`` searches take further scans.
 
     A search whose keyword is no valid expression matches nothing and fails nothing.
     """
 
-    def __init__(self, searches: DataFrame, inline_up_to: int = INLINE_SEARCHES):
+    def __init__(self, searches: DataFrame, per_scan: int = SEARCHES_PER_SCAN):
         pattern = F.concat(F.lit(PATTERN_FLAGS), F.nullif(F.col("keyword"), F.lit("")))
         self._searches = searches.select(
             "search_id",
@@ -56,18 +59,15 @@ class SearchSet:
             pattern.alias("pattern"),
             (pattern.isNull() | _is_valid(pattern)).alias("valid"),
         )
-        self._inlined = rows_if_few(self._searches.where("valid"), inline_up_to)
+        self._per_scan = per_scan
+        self._few = rows_if_few(self._searches.where("valid"), per_scan)
 
     def matches(self, articles: DataFrame) -> DataFrame:
-        """Repeat each article once per search it passes, adding ``search_id``. Takes a stream."""
-        if not self._inlined:
-            return self._joined_matches(articles)
-        hits = [
-            F.when(self._passes(search.pattern, search.wanted), search.search_id)
-            for search in self._inlined
-        ]
-        tried = articles.withColumn("search_id", F.explode(F.array(*hits).cast("array<bigint>")))
-        return tried.where(F.col("search_id").isNotNull())
+        """Repeat each article once per search it passes, adding ``search_id``."""
+        if self._few is not None:
+            return _try_searches(articles, self._few)
+        pages = batched(self._searches.where("valid").toLocalIterator(), self._per_scan)
+        return union_all(materialize(_try_searches(articles, page)) for page in pages)
 
     def counts(self, articles: DataFrame) -> DataFrame:
         """Count the articles that each search shows; null for an invalid search."""
@@ -85,25 +85,16 @@ class SearchSet:
             "search_id", "place", *shown
         )
 
-    @staticmethod
-    def _passes(pattern: str | None, wanted: str) -> Column:
-        passes = F.lit(True) if wanted == ANY_SENTIMENT else F.col("sentiment") == wanted
-        return passes if pattern is None else passes & F.col("title").rlike(pattern)
-
-    def _joined_matches(self, articles: DataFrame) -> DataFrame:
-        wanted, pattern = F.col("wanted"), F.col("pattern")
-        labels = F.when(wanted == ANY_SENTIMENT, F.lit(list(SENTIMENTS))).otherwise(F.array(wanted))
-        searches = (
-            self._searches.where("valid")
-            .select("search_id", "pattern", F.explode(labels).alias("sentiment"))
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
-        )
-        return (
-            articles.withColumn("slice", F.pmod(F.hash(*articles.columns), F.lit(_SLICES)))
-            .join(searches, ["sentiment", "slice"])
-            .where(pattern.isNull() | F.regexp_like("title", pattern))
-            .select(*articles.columns, "search_id")
-        )
+
+def _try_searches(articles: DataFrame, searches: Iterable[Row]) -> DataFrame:
+    hits = [F.when(_passes(one.pattern, one.wanted), one.search_id) for one in searches]
+    tried = articles.withColumn("search_id", F.explode(F.array(*hits).cast("array<bigint>")))
+    return tried.where(F.col("search_id").isNotNull())
+
+
+def _passes(pattern: str | None, wanted: str) -> Column:
+    passes = F.lit(True) if wanted == ANY_SENTIMENT else F.col("sentiment") == wanted
+    return passes if pattern is None else passes & F.col("title").rlike(pattern)
 
 
 def _is_valid(pattern: Column) -> Column:

@@ -214,11 +214,13 @@ def _count_mentions(entities: DataFrame) -> DataFrame:
 def _top_by_posts(
     entities: DataFrame, topics: DataFrame, group: list[str], count: int
 ) -> DataFrame:
-    named = _complete(entities).select("post_id", *ENTITY)
+    # Repeats go first, since those of the two tables would multiply in the join.
+    named = materialize(_complete(entities).select("post_id", *ENTITY).distinct())
+    grouped = materialize(topics.select("post_id", *group).distinct())
     counts = (
-        join_lookup(named, topics.select("post_id", *group), ["post_id"])
+        join_lookup(named, grouped, ["post_id"])
         .groupBy(*group, *ENTITY)
-        .agg(F.count_distinct("post_id").alias("posts"))
+        .agg(F.count("*").alias("posts"))
     )
     return top_per_group(counts, group, [F.desc("posts"), *ENTITY], count).select(
         *group, "place", *ENTITY, "posts"

@@ -104,7 +104,7 @@ def post_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.working_topics(spark, data_dir),
     )
     Archive(spark, data_dir, "post_messages").replay(job, parts=3)
-    return job.new_posts()
+    return job.summary()
 
 
 def post_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ class TopicsTable(ResultTable):
 
         The table is narrowed to the ids in question first, so a small batch never shuffles it.
         """
-        stored = restrict_to(self.read().select("post_id"), rows, "post_id")
+        stored = restrict_to(self.read().select("post_id").distinct(), rows, "post_id")
         return first_per_key(rows, ["post_id"], order).join(stored, "post_id", "left_anti")
 
     def insert_once(self, assignments: DataFrame, order: Sequence[str], batch: str) -> None:

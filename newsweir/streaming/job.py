@@ -1,5 +1,6 @@
 """What all streaming jobs share: settings, saved progress and the handling of batches."""
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from newsweir import storage
 from newsweir.operators.intervals import INTERVAL_SECONDS
 from newsweir.sinks.batch_tables import Batch, BatchTable
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -57,6 +60,7 @@ class StreamJob(ABC):
         def handle(rows: DataFrame, number: int) -> None:
             with storage.scratch_scope(spark):
                 self.store(rows, Batch(first_start, number))
+            logger.info("%s stored batch %d.", type(self).__name__, number)
 
         return (
             self.transform(stream)

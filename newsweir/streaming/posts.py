@@ -122,14 +122,14 @@ class PostStream(StreamJob):
         untrained = takewhile(lambda name: not self.topics.has(name), newest_first)
         return self._staging.table.read(list(untrained))
 
-    def new_posts(self) -> DataFrame:
+    def summary(self) -> DataFrame:
         """Summarize each post that the tables did not start with; its topic is null if it waits."""
         staged = self._staging.read().drop("cleaned_text").withColumnRenamed("id", "post_id")
         topic = ("model_version", "topic_id", "topic_words")
         stored = self.topics.read_with_origin().select("post_id", "added", *topic)
         new = (
             first_per_key(staged, ["post_id"], messages.ARRIVAL_ORDER)
-            .join(stored, "post_id", "left")
+            .join(first_per_key(stored, ["post_id"], ["added"]), "post_id", "left")
             .where(F.coalesce("added", F.lit(True)))
         )
         counted = self._entity_stream.entities.with_added_mentions(new)

@@ -1,10 +1,13 @@
 """The command line, from files on disk to files on disk."""
 
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
 from newsweir.cli import build_parser, main
+from newsweir.plans.catalog import named_queries
 from newsweir.session import DEFAULTS
 from tests.support import tuples
 
@@ -63,3 +66,8 @@ def test_an_invalid_keyword_ends_with_a_plain_message(run):
 def test_streams_run_every_thirty_seconds_unless_told_otherwise():
     args = build_parser().parse_args("live-totals --source a --progress b --output c".split())
     assert (args.interval, args.once) == (30, False)
+
+
+def test_the_documented_queries_are_the_ones_on_offer():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(named_queries())

@@ -1,4 +1,4 @@
-"""The entity taggers and the sentiment classifier, judged on texts that they have not seen."""
+"""The entity taggers and the sentiment classifier, scored on texts that they have not seen."""
 
 import re
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsweir import schemas
-from newsweir.operators import feed_health, intervals, lookups, ranking, repeats
+from newsweir.operators import feed_health, intervals, lookups, ranking, repeats, stored_entities
 from newsweir.operators.articles import label
 from newsweir.operators.components import connected_components
 from newsweir.operators.pairs import recurring_pairs
@@ -132,12 +132,25 @@ def test_field_drift_tells_quoted_values_apart_and_takes_the_last_of_a_key():
     ]
 
 
+def test_a_post_that_both_tables_repeat_counts_once():
+    entities = table(schemas.ENTITIES, [(n, "hot", "Ada", "PERSON", at()) for n in range(30)])
+    topics = table(schemas.TOPICS, [(n, "hot", "news", 1, "unknown", at()) for n in range(30)])
+    assert tuples(stored_entities.top_per_topic(entities, topics), "posts") == [(1,)]
+    assert tuples(stored_entities.reach(entities, topics)) == [("Ada", "PERSON", 30, 1, 1)]
+    assert tuples(stored_entities.post_profiles(entities, topics), "mention_rows") == [(30,)]
+
+
 def test_many_searches_match_like_few(articles):
     searches = table(schemas.FEED_SEARCHES, odd_rows.TABLES["feed_searches"])
-    few, many = (SearchSet(searches, most).matches(articles) for most in (100, 1))
+    few, many = (SearchSet(searches, most).matches(articles) for most in (100, 3))
     assert tuples(many) == tuples(few) != []
 
 
+def test_an_invalid_search_on_its_own_has_no_count(articles):
+    searches = SearchSet(table(schemas.FEED_SEARCHES, [(1, "(open", "All")]))
+    assert tuples(searches.counts(articles)) == [(1, None)]
+
+
 def test_an_empty_keyword_and_any_sentiment_filter_nothing(articles):
     total = articles.count()
     assert tuples(filter_feed(articles, "", "All"), "shown") == [(total,)] * total

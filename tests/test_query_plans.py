@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from newsweir.plans import entities, feeds, headlines, stored, terms
-from tests.support import data_folder
+from newsweir.plans import entities, feeds, headlines, inputs, stored, terms
+from tests.support import data_folder, table
 
 
 @pytest.fixture
@@ -42,6 +42,13 @@ def test_only_words_that_start_a_name_are_located(plan_of):
     assert plan.rindex("concat_ws") < plan.index("BroadcastHashJoin [_word")
 
 
+def test_a_small_batch_narrows_the_topics_table_in_its_scan(plan_of):
+    batch = table("post_id string, turn int", [("k", 1), ("m", 2)])
+    plan = plan_of(lambda *folder: inputs.working_topics(*folder).new_posts(batch, ["turn"]))
+    assert "GreaterThanOrEqual(post_id,k), LessThanOrEqual(post_id,m)" in plan
+    assert "hashpartitioning" not in plan[plan.index("LeftSemi") :]
+
+
 @pytest.mark.parametrize(
     "query",
     [headlines.feed_search_previews, headlines.trending_keywords, stored.top_entities_by_label],

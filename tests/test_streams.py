@@ -10,7 +10,7 @@ from pyspark.errors import IllegalArgumentException
 
 from newsweir import schemas
 from newsweir.models.topics import TOPICS, TopicModel
-from newsweir.plans import inputs, streams, streams_sql
+from newsweir.plans import inputs, shared_sql, streams, streams_sql
 from newsweir.sinks.result_tables import Quarantine
 from newsweir.sources import feeds
 from newsweir.streaming import dashboard, posts, replay, stories
@@ -86,11 +86,11 @@ def test_posts_wait_across_crashes_until_there_are_fifty(spark, post_stream):
     repeats = [{"id": "stored", "text": "x"}, {"id": "n2", "text": "Ada"}, {"text": "no id"}]
     inbox.run(post_stream, messages(repeats, 47), messages([]))
     assert post_stream.waiting().count() == 49
-    assert tuples(post_stream.new_posts().select("topic_id").distinct()) == [(None,)]
+    assert tuples(post_stream.summary().select("topic_id").distinct()) == [(None,)]
 
     inbox.run_with_crash(post_stream, some_posts(50, 1))
     inbox.run(post_stream, some_posts(51, 1))
-    found = {row.post_id: row for row in post_stream.new_posts().collect()}
+    found = {row.post_id: row for row in post_stream.summary().collect()}
     assert len(found) == 49 and "stored" not in found
     assert [post_id for post_id, row in found.items() if row.topic_id is None] == ["n51"]
     assert [found[post_id].mention_count for post_id in ("n0", "n1", "n2", "n51")] == [1, 0, 1, 1]
@@ -98,6 +98,20 @@ def test_posts_wait_across_crashes_until_there_are_fifty(spark, post_stream):
     assert post_stream.topics.read_with_origin().where("added").count() == 48
 
 
+def test_the_post_stream_summarizes_each_new_id(spark, odd_folder):
+    expected = f"""
+    SELECT id, subreddit, (
+        SELECT count(*) FROM ({streams_sql.POST_ENTITIES_STREAM_JOB}) WHERE added AND post_id = id)
+    FROM {shared_sql.STREAMED_POSTS}
+    WHERE length(id) <= 20 AND coalesce(length(subreddit), 0) <= 100
+        AND id NOT IN (SELECT post_id FROM stored_topics)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at, message_id) = 1 ORDER BY id"""
+    found = tuples(streams.post_stream_job(spark, odd_folder))
+    assert [row[:3] for row in found] == open_duckdb(odd_folder).execute(expected).fetchall()
+    assert all(0 <= row[4] < TOPICS for row in found)
+    assert len({row[3:] for row in found}) == len({row[3:5] for row in found})
+
+
 def test_posts_keep_waiting_if_training_fails(spark, post_stream, monkeypatch):
     def fail(*_):
         raise IllegalArgumentException("Training fails on purpose.")
@@ -108,7 +122,7 @@ def test_posts_keep_waiting_if_training_fails(spark, post_stream, monkeypatch):
         inbox.run(post_stream, some_posts(0, 50))
     assert post_stream.waiting().count() == 50
     inbox.run(post_stream, some_posts(50, 1), some_posts(51, 50))
-    assert tuples(post_stream.new_posts().groupBy("model_version").count()) == [(1, 51), (2, 50)]
+    assert tuples(post_stream.summary().groupBy("model_version").count()) == [(1, 51), (2, 50)]
 
 
 def test_the_learning_model_sees_each_post_once(spark, odd_folder, every_batch_crashes_once):

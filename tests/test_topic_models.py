@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -167,6 +167,17 @@ def test_held_out_documents_favour_enough_topics():
     assert 0 < enough[4] < few[4] < math.inf
 
 
+def test_exactly_the_setting_of_least_perplexity_is_best(spark, odd_folder):
+    rows = tuples(queries.topic_count_selection(spark, odd_folder))
+    sizes = open_duckdb(odd_folder).execute(
+        "SELECT count_if(post_no % 5 != 0), count_if(post_no % 5 = 0) FROM posts WHERE text NOTNULL"
+    )
+    assert [row[:2] for row in rows] == list(product((4, 8, 16), (10, 30)))
+    assert {row[2:4] for row in rows} == {sizes.fetchone()}
+    assert all(0 < row[4] < math.inf for row in rows)
+    assert [row for row in rows if row[5]] == [min(rows, key=lambda row: row[4])]
+
+
 def test_an_evolving_model_finds_the_themes_and_keeps_their_numbers(spark):
     blank = EvolvingTopics.from_table(spark.range(0))
     first = blank.updated(count_vectors(themed_documents(200)))
