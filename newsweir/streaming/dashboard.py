@@ -133,9 +133,11 @@ class SearchAlerts(AppendingJob):
         super().__init__(spark, output)
         self._searches = SearchSet(searches.where(F.col("keyword") != ""))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _articles(stream).select("message_id", "title", "sentiment")
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        stories = _articles(rows).select("message_id", "title", "sentiment")
-        super().store(self._searches.matches(stories), batch)
+        super().store(self._searches.matches(rows), batch)
 
 
 def _articles(story_messages: DataFrame, **other_fields: str) -> DataFrame:

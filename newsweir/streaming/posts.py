@@ -61,6 +61,12 @@ class EntityStream(StreamJob):
         self.entities = entities
         self.quarantine = quarantine
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+        return messages.validate_posts(stream).select(
+            *messages.ARRIVAL_ORDER, "id", "subreddit", "text", "reason", rejected_payload
+        )
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.admit(rows, batch)
 
@@ -68,16 +74,7 @@ class EntityStream(StreamJob):
         """Store a batch and return its accepted posts; None if it has no messages at all."""
         if rows.isEmpty():
             return None
-        reason = F.col("reason")
-        checked = messages.validate_posts(rows).select(
-            *messages.ARRIVAL_ORDER,
-            "id",
-            "subreddit",
-            "text",
-            reason,
-            F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
-        )
-        accepted, rejected = messages.split_by_reason(materialize(checked))
+        accepted, rejected = messages.split_by_reason(materialize(rows))
         self.quarantine.write(rejected, batch.name)
         texts = accepted.select("message_id", F.col("id").alias("post_id"), "text")
         mentions = self._tagger.mentions(texts, "message_id", self._lead_chars)
@@ -108,6 +105,9 @@ class PostStream(StreamJob):
         self._minimum = minimum
         self.topics = topics
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self._entity_stream.transform(stream)
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
         if self.topics.has(batch.name):
             return

@@ -67,16 +67,18 @@ class StoryArchiver(StreamJob):
         self.quarantine = Quarantine(spark, f"{output}/unreadable")
         self._keep_order = keep_order
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return messages.decode(stream, dict.fromkeys(schemas.HEADLINE_FIELDS, "string"))
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        decoded = messages.decode(rows, dict.fromkeys(schemas.HEADLINE_FIELDS, "string"))
-        headlines = decoded.where("readable")
+        headlines = rows.where("readable")
         if self._keep_order:
             headlines = headlines.orderBy(*LOG_ORDER)
         spark, folder = rows.sparkSession, f"{self.raw_csv}/{batch.name}"
         if not storage.exists(spark, folder):
             with storage.publishing(spark, folder) as draft:
                 write_raw_csv(headlines, draft)
-        unreadable = decoded.where(~F.col("readable")).withColumn("reason", F.lit("malformed"))
+        unreadable = rows.where(~F.col("readable")).withColumn("reason", F.lit("malformed"))
         self.quarantine.write(unreadable, batch.name)
 
 
@@ -105,8 +107,11 @@ class HorizonDeduplicator(AppendingJob):
             spark, f"{output}/recent", "id string, arrived_at timestamp", self._forget_expired
         )
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return messages.decode_stories(stream)
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        stories = storage.materialize(messages.decode_stories(rows))
+        stories = storage.materialize(rows)
         known = restrict_to(self.recent.unmerged(before=batch.name), stories, "id")
         passed = repeats.pass_once_per_period(stories, repeats.last_passes(known), self._horizon)
         super().store(passed, batch)
@@ -125,9 +130,11 @@ class StoryTracker(StreamJob):
         schema = f"{schemas.STORY_LISTINGS}, first_seen_at timestamp"
         self.table = MergedTable(spark, output, schema, listings.latest_sightings)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return listings.fetched(stream).withColumn("first_seen_at", F.col("polled_at"))
+
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        sightings = listings.fetched(rows).withColumn("first_seen_at", F.col("polled_at"))
-        self.table.apply(listings.latest_sightings(sightings), batch)
+        self.table.apply(listings.latest_sightings(rows), batch)
 
     def read(self) -> DataFrame:
         """Read the current state of every story."""
