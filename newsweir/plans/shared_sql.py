@@ -126,16 +126,20 @@ def with_bucket(terms: str) -> str:
 def mentions(texts: str, key: str, searched: str = "left(text, 1000)") -> str:
     """Give each ``key`` with the ``start_char``, ``entity_text`` and label of its mentions."""
     return rf"""(
-    WITH names AS (
+    WITH RECURSIVE names AS (
         SELECT DISTINCT entity_text, entity_label, length(entity_text) AS chars FROM entity_names
         WHERE entity_text <> '' AND entity_label IN {KEPT_LABELS}),
     places AS (
-        SELECT *, unnest(range(length(searched)))::INTEGER AS start_char
+        SELECT *, instr(searched, entity_text)::INTEGER - 1 AS start_char
         FROM (SELECT {key}, {searched} AS searched FROM {texts})
-        JOIN names ON contains(searched, entity_text)),
+        JOIN names ON contains(searched, entity_text)
+        UNION ALL
+        SELECT * EXCLUDE (onward) REPLACE (start_char + onward AS start_char)
+        FROM (SELECT *, instr(substr(searched, start_char + 2), entity_text) AS onward FROM places)
+        WHERE onward > 0),
     matches AS MATERIALIZED (
         SELECT {key}, start_char, entity_text, entity_label, chars FROM places
-        WHERE substr(searched, start_char + 1, chars) = entity_text AND NOT regexp_matches(
+        WHERE NOT regexp_matches(
             substr(' ' || searched, start_char + 1, 1)
                 || substr(searched, start_char + chars + 1, 1),
             '[\p{{L}}\p{{Nd}}]'))

@@ -133,3 +133,4 @@ def test_a_stopped_backfill_completes_though_the_archive_grew(
     for stored in ([("a",)], [("a",), ("b",)], [("a",), ("b",)]):
         backfill("a", "b")
         assert tuples(topics.read(), "post_id") == tuples(entities.read(), "post_id") == stored
+    assert spark.read.parquet(topics.path).count() == 2

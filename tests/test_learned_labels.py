@@ -82,6 +82,17 @@ def test_a_pretrained_model_sees_the_lead_and_only_kept_labels_stay():
     assert tuples(tagger.mentions(rows, "n"), "n", "start_char") == [(1, 2), (2, LEAD_CHARS)]
 
 
+def test_a_setting_names_the_users_own_model(spark, odd_folder, tmp_path, setting):
+    # The model is made up for the test: it takes every first character for an organisation.
+    module = tmp_path / "first_character.py"
+    module.write_text("def load():\n    return lambda texts: [[(0, 1, 'ORG')] for _ in texts]\n")
+    spark.sparkContext.addPyFile(str(module))
+    setting(entities.ENTITY_MODEL_SETTING, "python:first_character:load")
+    texts = tuples(read_table(spark, odd_folder, "posts"), "post_no", "text")
+    found = tuples(entities.entity_model_tagging(spark, odd_folder), "post_no", "entity_text")
+    assert found == [(post_no, text[0]) for post_no, text in texts if text]
+
+
 def test_the_classifier_beats_the_commonest_label_on_held_out_texts(spark):
     folder = data_folder("sf0.01")
     verdicts = dict(tuples(read_table(spark, folder, "labeled_texts"), "text_id", "sentiment"))

@@ -1,6 +1,7 @@
 """Publishing, scratch space and the tables that grow batch by batch."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -50,6 +51,12 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outer.count() == 1
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
+        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_batch_that_is_written_again_counts_once(spark, tmp_path):
     batches = BatchTable(spark, f"{tmp_path}/with space, and comma", COUNTS)
     assert batches.read().isEmpty()
