@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsweir.operators.lookups import join_lookup
-from newsweir.storage import materialize
+from newsweir.storage import materialize, materialized
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_PER_TASK = 500_000
 
 
+@materialized
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of the edges ``a``-``b`` a ``root``: one node that its component shares.
 
@@ -34,22 +35,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         edges = materialize(between_nodes.distinct())
         slices = max(1, math.ceil(edges.count() / edges_per_task))
-        roots = materialize(_merge_within_slices(edges, slices, seed=len(merges)))
+        roots = _merge_within_slices(edges, slices, seed=len(merges))
         if slices == 1:
             break
+        roots = materialize(roots)
         merges.append(roots)
         edges = _replace_by_root(_replace_by_root(edges, "a", roots), "b", roots)
 
     for earlier in reversed(merges):
-        roots = materialize(_replace_by_root(earlier, "root", roots))
+        roots = _replace_by_root(earlier, "root", materialize(roots))
     return roots
 
 
 def _merge_within_slices(edges: DataFrame, slices: int, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
+    dealt = edges.repartitionByRange(slices, "a", "b") if slices > 1 else edges.coalesce(1)
     return (
-        edges.repartitionByRange(slices, "a", "b")
-        .withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        dealt.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
         .mapInPandas(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
         .groupBy("node")
         .agg(F.min_by("root", "rank").alias("root"))
@@ -72,11 +74,12 @@ def _local_roots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ranks[ends] = np.concatenate([edges["rank_a"], edges["rank_b"]])
     by_rank = np.argsort(ranks)
     nodes, ranks = nodes[by_rank], ranks[by_rank]
-    roots = _least_reachable(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
+    roots = least_reachable(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
     yield pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
 
-def _least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Return for each of the nodes 0 to ``nodes`` - 1 the least one that the edges lead it to."""
     root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

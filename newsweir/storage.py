@@ -5,10 +5,11 @@ readers see all of it or nothing. Like Spark's own stream checkpoints, that need
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,38 @@ def file_bytes(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(located).getLen() if file_system.isFile(located) else None
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with its scheme and root, so that it means the same on every machine."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, in one atomic step.
+
+    Raises:
+        OSError: If something is at ``new_path``, which means that two jobs write to one place.
+    """
+    file_system, located = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(located, target):
+        raise OSError(f"Could not publish {new_path}; is another job writing there?")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as file:
+        file.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as file:
+        return bytes(file.readAllBytes())
+
+
 def time_name() -> str:
     """Return the present moment as a file name that sorts in order of time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
@@ -63,13 +96,18 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     Raises:
         OSError: If ``folder`` exists by then, which means that two jobs write to one place.
     """
-    file_system, target = _locate(spark, folder)
-    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    _, located = _locate(spark, draft)
+    with draft_beside(spark, folder) as draft:
+        yield draft
+        rename(spark, draft, folder)
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new hidden path in the same folder as ``path``, and remove what is left there."""
+    draft = f"{qualified(spark, path).rpartition('/')[0]}/_draft-{uuid4().hex}"
+    file_system, located = _locate(spark, draft)
     try:
         yield draft
-        if file_system.exists(target) or not file_system.rename(located, target):
-            raise OSError(f"Could not publish {folder}; is another job writing there?")
     finally:
         file_system.delete(located, True)
 
@@ -126,16 +164,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(located, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     Unlike a cache, the table cuts the lineage, outlives lost executors and tells the optimizer
     its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), compression)
+
+
+def materialized[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result and free the scratch tables that led up to it."""
+
+    @wraps(build)
+    def build_and_store(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = SparkSession.active()
+        folder = scratch_folder(spark, "rows")
+        with scratch_scope(spark):
+            return _store(build(*args, **kwargs), folder)
+
+    return build_and_store
+
+
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _locate(spark: SparkSession, path: str):
