@@ -38,7 +38,7 @@ ODD_DOCUMENTS = [
     (2, ""),
     (3, " \t\n "),
     (4, "one"),
-    (5, "It's   a <|endoftext|> text,\n\n\nwith  gaps   and 😀 漢字 \x00 ends  "),
+    (5, "It's   a <|endoftext|> text,\n\n\nwith\u00a0 gaps \u2003 and 😀 漢字 \x00 ends  "),
     (6, prose(40_000, 1)),
     (7, prose(50, 2)),
     (7, prose(50, 2)),

@@ -67,7 +67,7 @@ def test_strings_score_alike_in_a_crowd_and_alone():
 
 def test_pattern_spans_equal_plain_regular_expressions(spark):
     fragments = [
-        *("password", "PassWD", "secret", "ſecret", "toKen", "Token", "api_key", "APIKEY"),
+        *("password", "PassWD", "secret", "ſecret", "to\u212aen", "Token", "api_key", "APIKEY"),
         *("AKIA", "ABCDEFG", "0123abcd", "f", "x.y/z+", "é", "😀", "\n", *"==::\"'  "),
     ]
     chance = random.Random(0)

@@ -16,7 +16,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents, generated, library_ids,
 from tests.support import assert_same_rows, data_folder, table, tuples
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x1c\x85\xa0 　'.,!<|>-_7aZsé×ß漢😀́\x00",
+    *" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000'.,!<|>-_7aZsé×ß漢😀\u0301\x00",
     *("'s", "'ll", "\n\n", "the", "<|endoftext|>", "endoftext"),
 ]
 
@@ -73,7 +73,7 @@ def test_texts_are_counted_in_their_normal_form(tokenizer, tmp_path):
     raw = table("doc_id bigint, text binary", [(1, b"LOUD WORDS"), (2, b"a\xffb")])
     texts = raw.withColumn("text", F.col("text").cast("string"))
     counts = count_tokens(texts, tokenizer, str(tmp_path), normalize=F.lower)
-    expected = [(1, len(library_ids("loud words"))), (2, len(library_ids("a�b")))]
+    expected = [(1, len(library_ids("loud words"))), (2, len(library_ids("a\ufffdb")))]
     assert tuples(counts, "doc_id", "n_tokens") == expected
 
 
