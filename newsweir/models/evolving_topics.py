@@ -1,7 +1,8 @@
 """A topic model that goes on learning, so that topics follow the news and keep their numbers.
 
 MLlib cannot resume training from a saved model. This is streaming variational Bayes (Broderick et
-al., 2013) with forgetting: the evidence of earlier batches, faded, is the prior of the next.
+al., 2013) with forgetting: the evidence of earlier batches, faded, is the prior of the next. A post
+fades with the time since it arrived, so forgetting does not depend on the size of batches.
 Tasks infer their documents' mixes and Spark sums the evidence per bucket, so what leaves the
 cluster is one row per bucket however large the batch is.
 """
@@ -9,6 +10,7 @@ cluster is one row per bucket however large the batch is.
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Self
 
 import numpy as np
@@ -30,12 +32,13 @@ PRIOR = 1 / TOPICS
 # Passes over a batch once the topics have taken shape. The first batch gets the full iterations.
 UPDATE_PASSES = 3
 
-# Evidence loses half its weight over this many later documents.
-HALF_LIFE_DOCUMENTS = 20_000
+# A post's evidence loses half its weight in this time.
+HALF_LIFE = timedelta(days=7)
 
+# Each pass refines every document's mix this many times, by when it has all but settled.
 _MIX_STEPS = 20
 
-SCHEMA = "documents bigint, frequencies array<bigint>, evidence array<double>"
+SCHEMA = "documents bigint, frequencies array<bigint>, evidence array<double>, as_of double"
 
 
 @dataclass(frozen=True)
@@ -46,22 +49,25 @@ class EvolvingTopics:
         documents: The number of documents seen.
         frequencies: Per bucket, the number of them that used it.
         evidence: Per bucket and topic, the faded weight that was attributed to the topic.
+        as_of: The latest arrival so far, in epoch seconds, up to which the evidence has faded.
     """
 
     documents: int
     frequencies: np.ndarray
     evidence: np.ndarray
+    as_of: float
 
     @classmethod
     def from_table(cls, saved: DataFrame) -> Self:
         """Restore a model from ``to_table``. A table without rows gives a blank model."""
         table = saved.toArrow()
         if not table.num_rows:
-            return cls(0, np.zeros(BUCKETS, np.int64), np.zeros((BUCKETS, TOPICS)))
+            return cls(0, np.zeros(BUCKETS, np.int64), np.zeros((BUCKETS, TOPICS)), -np.inf)
         return cls(
             table["documents"][0].as_py(),
             table["frequencies"][0].values.to_numpy(),
             table["evidence"][0].values.to_numpy().reshape(BUCKETS, TOPICS),
+            table["as_of"][0].as_py(),
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -70,15 +76,16 @@ class EvolvingTopics:
             "documents": [self.documents],
             "frequencies": [self.frequencies],
             "evidence": [self.evidence.ravel()],
+            "as_of": [self.as_of],
         }
         return spark.createDataFrame(pa.table(row))
 
-    def updated(self, counts: DataFrame) -> Self:
-        """Return the model after learning from a batch of ``count_vectors``."""
-        entries = materialize(
-            counts.select(F.unwrap_udt("counts").alias("v")).select("v.indices", "v.values")
-        )
-        added = entries.count()
+    def updated(self, counts: DataFrame, half_life: timedelta = HALF_LIFE) -> Self:
+        """Return the model after learning from a batch of ``count_vectors`` with ``arrived_at``."""
+        arrival = F.col("arrived_at").cast("double").alias("arrival")
+        vectors = counts.select(F.unwrap_udt("counts").alias("v"), arrival)
+        entries = materialize(vectors.select("v.indices", "v.values", "arrival"))
+        added, latest = entries.agg(F.count("*"), F.max("arrival")).first()
         if not added:
             return self
         used = entries.select(F.explode("indices").alias("bucket"), F.lit(1).alias("documents"))
@@ -86,12 +93,14 @@ class EvolvingTopics:
         documents = self.documents + added
         idf = np.log((documents + 1) / (frequencies + 1)) * (frequencies >= MIN_DOCUMENT_FREQUENCY)
 
-        faded = self.evidence * 0.5 ** (added / HALF_LIFE_DOCUMENTS)
+        as_of, seconds = max(self.as_of, latest), half_life.total_seconds()
+        faded = self.evidence * 0.5 ** ((as_of - self.as_of) / seconds)
+        entries = entries.withColumn("freshness", F.pow(0.5, (as_of - F.col("arrival")) / seconds))
         # A little noise tells apart topics that have no evidence yet.
         evidence = self.evidence + np.random.default_rng(SEED).gamma(100, 0.01, faded.shape)
         for _ in range(UPDATE_PASSES if self.evidence.any() else ITERATIONS):
             evidence = faded + _gather_evidence(entries, idf, evidence)
-        return type(self)(documents, frequencies, evidence)
+        return type(self)(documents, frequencies, evidence, as_of)
 
     def topic_words(self) -> list[str]:
         """Return each topic's heaviest buckets, comma-joined."""
@@ -137,7 +146,7 @@ def _attribute_to_topics(
 ) -> np.ndarray:
     """Infer the mixes of a batch of documents and split each weight among the topics."""
     lengths = batch["indices"].value_lengths().to_numpy()
-    lengths = lengths[lengths > 0]
+    freshness, lengths = batch["freshness"].to_numpy()[lengths > 0], lengths[lengths > 0]
     buckets = batch["indices"].flatten().to_numpy()
     weights = batch["values"].flatten().to_numpy() * idf[buckets]
     starts, fits = np.cumsum(lengths) - lengths, affinity[buckets]
@@ -146,6 +155,7 @@ def _attribute_to_topics(
         split = np.repeat(mixes, lengths, axis=0) * fits
         split *= (weights / split.sum(axis=1))[:, None]
         mixes = _expected_shares(np.add.reduceat(split, starts) + PRIOR, axis=1)
+    split *= np.repeat(freshness, lengths)[:, None]
     return np.column_stack([np.bincount(buckets, topic, len(affinity)) for topic in split.T])
 
 

@@ -10,16 +10,16 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import IDF, IDFModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.numbers import MIN_DOCUMENT_FREQUENCY, inverse_document_frequency
 from newsweir.functions.vectors import largest_position, sparse_entries, sparse_vector
 from newsweir.operators.lookups import join_lookup
-from newsweir.operators.ranking import rank_all, top_per_group
+from newsweir.operators.ranking import rank_all
 from newsweir.operators.terms import UNKNOWN_WORDS, bucket_hasher, term_counts
 from newsweir.sources.tables import empty_table
-from newsweir.storage import materialize
+from newsweir.storage import materialize, materialized
 
 TOPICS = 8
 ITERATIONS = 10
@@ -27,17 +27,11 @@ WORDS_PER_TOPIC = 6
 MIN_DOCUMENTS = 50
 SEED = 7
 
-# The online optimizer learns from a mini-batch per iteration: at least this many documents, and
-# at least this share of them, so that the default iterations add up to one pass.
-MINI_BATCH_DOCUMENTS = 500
-MINI_BATCH_SHARE = 1 / ITERATIONS
-
 # Inferring this many documents' mixes outweighs sending one more task's copy of the topics.
 _DOCUMENTS_WORTH_A_TASK = 100
 
-# A model over real terms has a column for each of this many terms. Any rarer ones share a quarter
-# as many further columns, which bounds the model that every task holds without dropping a term.
-OWN_COLUMNS = 1 << 18
+# Each fit caches the corpus, so only this many run at once.
+_CONCURRENT_FITS = 2
 
 
 def count_vectors(documents: DataFrame, *kept: str) -> DataFrame:
@@ -114,48 +108,42 @@ class TopicModel:
         return [",".join(map(str, topic.termIndices)) for topic in topics]
 
 
-def top_words(documents: DataFrame, key: str, own_columns: int = OWN_COLUMNS) -> DataFrame:
+@materialized
+def top_words(documents: DataFrame, key: str) -> DataFrame:
     """Train topics over real terms instead of buckets and return each topic's heaviest terms."""
-    total = documents.count()
+    spark, total = documents.sparkSession, documents.count()
+    columns, features = term_features(documents, key, total)
+    if total < MIN_DOCUMENTS or columns.isEmpty():
+        return empty_table(spark, "topic_id int, place int, term string, weight double")
+    heaviest = _heaviest_columns(_fit_topics(materialize(features), total), WORDS_PER_TOPIC)
+    # There are a few heaviest columns for each topic, however many terms there are.
+    named = columns.join(F.broadcast(heaviest), "index")
+    return named.select("topic_id", "place", "term", "weight")
+
+
+def term_features(documents: DataFrame, key: str, total: int) -> tuple[DataFrame, DataFrame]:
+    """Return the ``index`` of each ``term`` that has weight, and the documents' ``features``.
+
+    Raises:
+        ValueError: If a model with a column for each of those terms exceeds what tasks may return.
+    """
     counts = materialize(term_counts(documents, key))
-    terms = (
-        counts.groupBy("term")
-        .agg(F.count("*").alias("df"), F.sum("term_count").alias("occurrences"))
-        .where(F.col("df") >= MIN_DOCUMENT_FREQUENCY)
-    )
-    shared_columns, rank = own_columns // 4, F.col("place") - 1
-    index = F.when(rank < own_columns, rank).otherwise(own_columns + rank % shared_columns)
-    columns = rank_all(terms, [F.desc("df"), "term"]).select(
-        *terms.columns, index.cast("int").alias("index")
+    terms = counts.groupBy("term").agg(F.count("*").alias("df"))
+    columns = rank_all(terms.where(F.col("df") >= MIN_DOCUMENT_FREQUENCY), ["term"]).select(
+        "term", "df", (F.col("place") - 1).cast("int").alias("index")
     )
-    last_index = columns.agg(F.max("index")).first()[0]
-    if total < MIN_DOCUMENTS or last_index is None:
-        schema = "topic_id int, place int, term string, weight double"
-        return empty_table(documents.sparkSession, schema)
+    size = columns.count()
+    _require_room(documents.sparkSession, size)
 
     weight = F.col("term_count") * inverse_document_frequency(F.col("df"), F.lit(total))
+    entries = F.sort_array(F.collect_list(F.struct("index", weight.alias("value"))))
     features = (
         join_lookup(counts, columns, ["term"], frequency="df")
-        .select(key, "index", weight.alias("value"))
-        .repartition(key)
-        .groupBy(key, "index")
-        .agg(F.sum("value").alias("value"))
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
-        .select(sparse_vector(last_index + 1, F.col("entries")).alias("features"))
-    )
-    lda = _fit_topics(materialize(features), total)
-
-    # A shared column's probability is divided among its terms, so any of them may drop out.
-    contenders = _heaviest_columns(lda, WORDS_PER_TOPIC + max(0, last_index + 1 - own_columns))
-    in_column = Window.partitionBy("topic_id", "index")
-    share = F.col("occurrences") / F.sum("occurrences").over(in_column)
-    named = contenders.join(columns, "index").select(
-        "topic_id", "term", (F.col("weight") * share).alias("weight")
-    )
-    return top_per_group(named, ["topic_id"], [F.desc("weight"), "term"], WORDS_PER_TOPIC).select(
-        "topic_id", "place", "term", "weight"
+        .agg(entries.alias("entries"))
+        .select(sparse_vector(size, F.col("entries")).alias("features"))
     )
+    return columns, features
 
 
 def compare_settings(
@@ -166,7 +154,7 @@ def compare_settings(
 ) -> DataFrame:
     """Train one model per setting and score each on held-out documents; lower is better.
 
-    Both inputs are materialized ``count_vectors``. The settings train side by side, so the cluster
+    Both inputs are materialized ``count_vectors``. Two settings train side by side, so the cluster
     is not idle while one of them updates its topics between iterations.
     """
     spark = training.sparkSession
@@ -178,7 +166,9 @@ def compare_settings(
     if training_documents < MIN_DOCUMENTS:
         return empty_table(spark, schema)
     weights = _fit_weights(training)
-    training, held_out = weights.transform(training), weights.transform(held_out)
+    training, held_out = (
+        materialize(weights.transform(counts).select("features")) for counts in (training, held_out)
+    )
     entries = held_out.select(F.inline(sparse_entries(F.col("features"))))
     held_out_weight = entries.agg(F.sum("value")).first()[0]
     if not held_out_weight:
@@ -192,7 +182,7 @@ def compare_settings(
         return -documents_part / held_out_weight
 
     settings = list(product(topic_counts, iteration_counts))
-    with ThreadPoolExecutor(len(settings)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(score), one) for one in settings]
         scores = [run.result() for run in runs]
     _, best = min(zip(scores, settings, strict=True))
@@ -211,17 +201,28 @@ def _fit_weights(counts: DataFrame) -> IDFModel:
 def _fit_topics(
     weighted: DataFrame, documents: int, topics: int = TOPICS, iterations: int = ITERATIONS
 ) -> LocalLDAModel:
-    share = min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_DOCUMENTS / documents))
+    """Train on all documents in every iteration, however many there are."""
     # Vectors are small but slow to work on, so a scan sized by bytes can leave most cores idle.
     cores = weighted.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, int(documents * share / _DOCUMENTS_WORTH_A_TASK))
+    tasks = min(cores, documents // _DOCUMENTS_WORTH_A_TASK)
     if weighted.rdd.getNumPartitions() < tasks:
         weighted = weighted.repartition(tasks)
     # MLlib's default offset damps the first thousand iterations, and there are only a few.
-    lda = LDA(k=topics, maxIter=iterations, seed=SEED, subsamplingRate=share, learningOffset=1.0)
+    lda = LDA(k=topics, maxIter=iterations, seed=SEED, subsamplingRate=1.0, learningOffset=1.0)
     return lda.fit(weighted)
 
 
+def _require_room(spark: SparkSession, columns: int) -> None:
+    """Check that the matrix of doubles that each iteration sums up may leave the executors."""
+    setting, needed = "spark.driver.maxResultSize", 8 * TOPICS * columns
+    allowed = spark.sparkContext.getConf()._jconf.getSizeAsBytes(setting, "1g")
+    if 0 < allowed < needed:
+        raise ValueError(
+            f"A topic model of {columns} terms takes {needed >> 20} MiB. "
+            f"Raise {setting}, or train on hashed buckets."
+        )
+
+
 def _heaviest_columns(lda: LocalLDAModel, count: int) -> DataFrame:
     entries = F.arrays_zip(
         F.col("termIndices").alias("index"), F.col("termWeights").alias("weight")

@@ -1,5 +1,7 @@
 """Streams that apply saved models to arriving posts, or keep statistics and models current."""
 
+from datetime import timedelta
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +61,16 @@ class TopicLearner(AppendingJob):
         "similarity_to_previous double"
     )
 
-    def __init__(self, spark: SparkSession, output: str, stop_list: StopList):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        stop_list: StopList,
+        half_life: timedelta = evolving_topics.HALF_LIFE,
+    ):
         super().__init__(spark, f"{output}/history")
         self._stop_list = stop_list
+        self._half_life = half_life
         self._versions = BatchTable(spark, f"{output}/model", evolving_topics.SCHEMA)
 
     def model(self, before: str | None = None) -> EvolvingTopics:
@@ -70,12 +79,13 @@ class TopicLearner(AppendingJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         previous = self.model(before=batch.name)
-        model = previous.updated(count_vectors(_documents(rows, self._stop_list)))
+        counts = count_vectors(_documents(rows, self._stop_list), "arrived_at")
+        model = previous.updated(counts, self._half_life)
         if model is previous:
             return
         self._versions.write(model.to_table(rows.sparkSession), batch.name)
         history = {
-            "model_version": [batch.number] * TOPICS,
+            "model_version": [len(self.table.batches(before=batch.name))] * TOPICS,
             "topic_id": range(TOPICS),
             "posts_seen": [model.documents] * TOPICS,
             "share": model.topic_shares(),

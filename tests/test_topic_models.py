@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
+from pyspark.sql import functions as F
 
 from newsweir import schemas
 from newsweir.functions.text import clean_text
@@ -20,7 +21,7 @@ from newsweir.plans import streams, streams_sql, terms_sql
 from newsweir.plans import topics as queries
 from newsweir.sources.tables import read_table
 from tests import odd_rows
-from tests.support import assert_same_rows, data_folder, open_duckdb, table, tuples
+from tests.support import assert_same_rows, at, data_folder, open_duckdb, table, tuples
 
 THEMES = [[f"{theme}{letter}" for letter in "abcdefghij"] for theme in ("sun", "sea", "tax", "art")]
 
@@ -32,6 +33,10 @@ def themed_documents(count, seed=1):
     return table("n bigint, terms array<string>", rows)
 
 
+def arriving(documents, day):
+    return count_vectors(documents.withColumn("arrived_at", F.lit(at(days=day))), "arrived_at")
+
+
 def cohesion(weights, topic_of):
     """Return the mean cosine of documents with the same topic over that of the others."""
     vectors = defaultdict(lambda: np.zeros(terms.BUCKETS))
@@ -125,10 +130,18 @@ def test_the_heaviest_words_go_together(spark, folder):
     assert_coherent(queries.topic_top_words(spark, folder), weights)
 
 
-def test_terms_that_share_a_column_can_still_name_a_topic():
-    named = tuples(topics.top_words(themed_documents(80), "n", own_columns=4))
-    assert Counter(row[0] for row in named) == dict.fromkeys(range(TOPICS), 6)
-    assert len({(topic, term) for topic, _, term, _ in named}) == len(named)
+def test_every_term_has_a_column_of_its_own_however_many_there_are(spark):
+    shared_by_two = "transform(sequence(1, 3000), n -> concat(id div 2, 'x', n)) AS terms"
+    documents = spark.range(180).selectExpr("id", shared_by_two)
+    columns, features = topics.term_features(documents, "id", 180)
+    assert columns.selectExpr("count(DISTINCT index)", "max(index)").first() == (270_000, 269_999)
+    vector = features.first().features
+    assert (vector.size, vector.numNonzeros()) == (270_000, 3000)
+
+
+@pytest.mark.parametrize("documents", [100, 10_000])
+def test_every_iteration_learns_from_all_documents(documents):
+    assert TopicModel.fit(count_vectors(themed_documents(documents))).lda.getSubsamplingRate() == 1
 
 
 def test_training_needs_fifty_documents_and_a_saved_model_gives_the_same_mixes(tmp_path):
@@ -180,9 +193,9 @@ def test_exactly_the_setting_of_least_perplexity_is_best(spark, odd_folder):
 
 def test_an_evolving_model_finds_the_themes_and_keeps_their_numbers(spark):
     blank = EvolvingTopics.from_table(spark.range(0))
-    first = blank.updated(count_vectors(themed_documents(200)))
+    first = blank.updated(arriving(themed_documents(200), 0))
     restored = EvolvingTopics.from_table(first.to_table(spark))
-    second = restored.updated(count_vectors(themed_documents(200, seed=2)))
+    second = restored.updated(arriving(themed_documents(200, seed=2), 1))
     assert second.documents == 400
     leaders = [set(map(int, words.split(","))) for words in second.topic_words()]
     for theme in THEMES:
@@ -192,6 +205,15 @@ def test_an_evolving_model_finds_the_themes_and_keeps_their_numbers(spark):
         assert share < 0.05 or similarity > 0.9
 
 
+@pytest.mark.parametrize("later_documents", [2, 30_000])
+def test_evidence_fades_with_time_whatever_the_size_of_the_batch(spark, later_documents):
+    first = EvolvingTopics.from_table(spark.range(0)).updated(arriving(themed_documents(40), 0))
+    later = spark.range(later_documents).selectExpr("array('unrelated') AS terms")
+    second = first.updated(arriving(later, 7))
+    used = first.evidence.any(axis=1)
+    assert second.evidence[used] == pytest.approx(first.evidence[used] / 2)
+
+
 @pytest.mark.parametrize(
     "query",
     [
