@@ -6,6 +6,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from newsweir.functions import patterns
 from newsweir.operators.lookups import rows_if_few
 from newsweir.operators.ranking import top_per_group
 from newsweir.operators.rows import row_count, union_all, with_computed_once
@@ -14,9 +15,6 @@ from newsweir.storage import materialize
 
 ANY_SENTIMENT = "All"
 
-# Ignore case, know Unicode, and take only a line feed for a line end, as Perl does.
-PATTERN_FLAGS = "(?iUd)"
-
 # This many searches are compiled into one scan of the articles.
 SEARCHES_PER_SCAN = 200
 
@@ -32,10 +30,10 @@ def filter_feed(
         ValueError: If the keyword is no valid regular expression.
     """
     if keyword:
-        pattern = F.lit(PATTERN_FLAGS + keyword)
-        if articles.sparkSession.range(0, 1, 1, 1).where(_is_valid(pattern)).isEmpty():
+        compiled = articles.sparkSession.range(0, 1, 1, 1).where(patterns.compiles(F.lit(keyword)))
+        if compiled.isEmpty() or patterns.is_unsupported(keyword):
             raise ValueError(f"The keyword {keyword!r} is no valid regular expression.")
-        articles = articles.where(F.regexp_like("title", pattern))
+        articles = articles.where(patterns.is_found(F.col("title"), keyword))
     if sentiment != ANY_SENTIMENT:
         labelled = with_computed_once(articles, "sentiment", F.col("sentiment"))
         articles = labelled.where(F.col("sentiment") == sentiment)
@@ -52,15 +50,20 @@ class SearchSet:
     """
 
     def __init__(self, searches: DataFrame, per_scan: int = SEARCHES_PER_SCAN):
-        pattern = F.concat(F.lit(PATTERN_FLAGS), F.nullif(F.col("keyword"), F.lit("")))
-        self._searches = searches.select(
+        pattern = F.nullif(F.col("keyword"), F.lit(""))
+        searches = searches.select(
             "search_id",
             F.col("sentiment").alias("wanted"),
             pattern.alias("pattern"),
-            (pattern.isNull() | _is_valid(pattern)).alias("valid"),
+            (pattern.isNull() | patterns.compiles(pattern)).alias("valid"),
         )
+        few = rows_if_few(searches.where("valid"), per_scan)
+        compiled = searches.where("valid").toLocalIterator() if few is None else few
+        refused = [one.search_id for one in compiled if patterns.is_unsupported(one.pattern or "")]
+        valid = F.col("valid") & ~F.col("search_id").isin(refused)
+        self._searches = searches.withColumn("valid", valid)
         self._per_scan = per_scan
-        self._few = rows_if_few(self._searches.where("valid"), per_scan)
+        self._few = few and [one for one in few if one.search_id not in refused]
 
     def matches(self, articles: DataFrame) -> DataFrame:
         """Repeat each article once per search it passes, adding ``search_id``."""
@@ -94,9 +97,4 @@ def _try_searches(articles: DataFrame, searches: Iterable[Row]) -> DataFrame:
 
 def _passes(pattern: str | None, wanted: str) -> Column:
     passes = F.lit(True) if wanted == ANY_SENTIMENT else F.col("sentiment") == wanted
-    return passes if pattern is None else passes & F.col("title").rlike(pattern)
-
-
-def _is_valid(pattern: Column) -> Column:
-    """Ask the engine that will run a pattern whether it compiles."""
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+    return passes if pattern is None else passes & patterns.is_found(F.col("title"), pattern)

@@ -14,8 +14,10 @@ from newsweir.operators.articles import label
 from newsweir.operators.components import connected_components
 from newsweir.operators.pairs import recurring_pairs
 from newsweir.operators.search import SearchSet, filter_feed
+from newsweir.plans.headlines import feed_search, feed_search_counts, feed_search_previews
+from newsweir.plans.streams import stream_search_alerts
 from tests import odd_rows
-from tests.support import assert_same_rows, at, messages, table, tuples
+from tests.support import assert_same_rows, at, message_rows, messages, table, tuples, write_tables
 
 
 @pytest.fixture
@@ -146,6 +148,24 @@ def test_many_searches_match_like_few(articles):
     assert tuples(many) == tuples(few) != []
 
 
+def test_a_repeated_group_is_matched_against_a_very_long_title(spark, tmp_path):
+    titles = ["wörd " * 20_000, "wörd " * 20_000 + "!", None]
+    keywords = [r"^(\w|\s)+$", "!$", r"(?:\QWÖRD\E )+!\z", r"(\p{javaLowerCase})+"]
+    folder = write_tables(
+        tmp_path,
+        {
+            "headlines": [(number, title, None, None) for number, title in enumerate(titles)],
+            "story_messages": message_rows({"title": title} for title in titles),
+            "feed_searches": [(number, one, "All") for number, one in enumerate(keywords)],
+        },
+    )
+    found = [(0, 0), (1, 1), (2, 1)]
+    assert tuples(feed_search_counts(spark, folder)) == [(0, 1), (1, 1), (2, 1), (3, None)]
+    assert tuples(feed_search_previews(spark, folder), "search_id", "headline_no") == found
+    assert tuples(stream_search_alerts(spark, folder), "search_id", "message_id") == found
+    assert tuples(feed_search(spark, folder, keywords[0], "All"), "title") == [(titles[0],)]
+
+
 def test_an_invalid_search_on_its_own_has_no_count(articles):
     searches = SearchSet(table(schemas.FEED_SEARCHES, [(1, "(open", "All")]))
     assert tuples(searches.counts(articles)) == [(1, None)]
