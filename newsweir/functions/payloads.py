@@ -3,6 +3,9 @@
 On its own ``from_json`` ignores whatever follows the first value, and cannot tell ``{}`` from a
 broken payload. Payloads are therefore parsed inside an envelope, which comes out whole only if
 the payload is exactly one JSON object.
+
+One parse serves nearly all payloads. But it spells fractions anew, and fails on some odd values in
+an integer's place. Those payloads, and the broken ones, get a second and literal reading.
 """
 
 from collections.abc import Mapping
@@ -18,6 +21,13 @@ _STRICT = {
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
+_NUMBER_MARK = "n"
+# How the parser spells a number whose own spelling it has lost, and the most bytes that takes.
+_RESPELLED = r'\A"?-?(?:\d+\.\d|Infinity|0\z)'
+_RESPELLED_BYTES = 32
+
 # How the text of a value begins, by type. Anything else is a number.
 _TYPE_BY_FIRST_CHARACTER = {
     _STRING_MARK: "string",
@@ -29,14 +39,11 @@ _TYPE_BY_FIRST_CHARACTER = {
 
 
 def parse_fields(payload: Column, fields: Mapping[str, str]) -> Column:
-    """Parse a payload for ``object_of`` and ``field_value``.
+    """Parse a payload for ``object_of``.
 
     ``fields`` maps each wanted key to ``string``, ``int`` or ``bigint``.
     """
-    members = ", ".join(
-        f"`{name}`: {'string' if kind == 'string' else 'variant'}" for name, kind in fields.items()
-    )
-    return _parse(_as_text(payload), f"struct<{members}>")
+    return _parse(_as_text(payload), _struct_type(fields))
 
 
 def object_of(parsed: Column) -> Column:
@@ -45,16 +52,32 @@ def object_of(parsed: Column) -> Column:
     return F.when(whole, F.get(parsed["values"], 0))
 
 
-def field_value(body: Column, name: str, kind: str) -> Column:
-    """Return one key of an object; null if it is missing.
+def reread_if_needed(payload: Column, body: Column, fields: Mapping[str, str]) -> Column:
+    """Read a payload literally if its ``object_of`` is missing or inexact; otherwise give null.
+
+    It is parsed with all fields as text: once as it is, and once with its numbers put in quotes.
+    """
+    doubtful = body.isNull()
+    for value in (body[name] for name, kind in fields.items() if kind == "string"):
+        doubtful |= (F.octet_length(value) <= _RESPELLED_BYTES) & value.rlike(_RESPELLED)
+    text, as_text = _as_text(payload), _struct_type(dict.fromkeys(fields, "string"))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(doubtful, F.transform(F.array(text, quoted), lambda one: _parse(one, as_text)))
+
+
+def field_value(body: Column, plain: Column, quoted: Column, name: str, kind: str) -> Column:
+    """Return one key of an object, given its first reading and any two further ones.
 
-    As a ``string``, a value of any other type gives its JSON text. As an integer, only a JSON
-    integer that fits counts: ``3.7`` and ``"12"`` give null.
+    A missing key gives null. As a ``string``, a value of any other type gives its JSON text. As an
+    integer, only a JSON integer that fits counts: ``3.7`` and ``"12"`` give null.
     """
-    value = body[name]
+    value, text, marked = body[name], plain[name], quoted[name]
+    is_number = marked.startswith(_NUMBER_MARK) & (marked != text)
+    spelling = F.when(is_number, F.substr(marked, F.lit(len(_NUMBER_MARK) + 1)))
     if kind == "string":
-        return value
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
+        return F.coalesce(spelling, text, value)
+    parsed = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
+    return F.coalesce(parsed, spelling.try_cast(kind))
 
 
 def parse_members(payload: Column) -> Column:
@@ -92,10 +115,27 @@ def _as_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def _struct_type(fields: Mapping[str, str]) -> str:
+    members = ", ".join(
+        f"`{name}`: {'string' if kind == 'string' else 'variant'}" for name, kind in fields.items()
+    )
+    return f"struct<{members}>"
+
+
 def _parse(text: Column, object_type: str) -> Column:
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     schema = f"values array<{object_type}>, closed boolean, unread string"
-    return F.from_json(envelope, schema, _STRICT)
+    return F.when(_stays_inside(text), F.from_json(envelope, schema, _STRICT))
+
+
+def _stays_inside(text: Column) -> Column:
+    """Say that a payload neither adds keys to an envelope nor ends it early.
+
+    Either takes a closing bracket. To end it early, a payload would have to hold its own digest.
+    """
+    seal = F.sha1(text)
+    keys = F.json_object_keys(F.concat(F.lit('{"":['), text, F.lit('],"'), seal, F.lit('":0}')))
+    return ~text.contains("]") | (keys == F.array(F.lit(""), seal))
 
 
 def _json_type(marked_value: Column) -> Column:

@@ -13,16 +13,24 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 
 
 def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``readable`` and one typed column per key in ``fields``, parsing each payload once.
+    """Add ``readable`` and one typed column per key in ``fields``.
 
     A payload is readable if it is one UTF-8 JSON object. The fields of any other are null.
     """
-    parsed = with_computed_once(messages, "_json", payloads.parse_fields(F.col("payload"), fields))
-    body = F.col("_body")
-    return parsed.withColumn("_body", payloads.object_of(F.col("_json"))).select(
+    payload, body, plain, quoted = map(F.col, ("payload", "_body", "_plain", "_quoted"))
+    parsed = with_computed_once(messages, "_json", payloads.parse_fields(payload, fields))
+    parsed = parsed.withColumn("_body", payloads.object_of(F.col("_json")))
+    readings = F.transform(payloads.reread_if_needed(payload, body, fields), payloads.object_of)
+    reread = with_computed_once(parsed, "_readings", readings).withColumns(
+        {"_plain": F.get("_readings", 0), "_quoted": F.get("_readings", 1)}
+    )
+    return reread.select(
         *messages.columns,
-        body.isNotNull().alias("readable"),
-        *(payloads.field_value(body, name, kind).alias(name) for name, kind in fields.items()),
+        (body.isNotNull() | plain.isNotNull()).alias("readable"),
+        *(
+            payloads.field_value(body, plain, quoted, name, kind).alias(name)
+            for name, kind in fields.items()
+        ),
     )
 
 
@@ -60,10 +68,10 @@ def post_rejection() -> Column:
     return F.when(F.col("text").isNull(), "no_text").otherwise(over_limit)
 
 
-def validate_posts(messages: DataFrame) -> DataFrame:
+def validate_posts(messages: DataFrame, fields: Mapping[str, str] = POST_FIELDS) -> DataFrame:
     """Decode every post message and add the ``reason`` for rejecting it, null for none."""
     reason = F.when(~F.col("readable"), "malformed").otherwise(post_rejection())
-    return decode(messages, POST_FIELDS).withColumn("reason", reason).drop("readable")
+    return decode(messages, fields).withColumn("reason", reason).drop("readable")
 
 
 def split_by_reason(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

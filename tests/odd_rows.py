@@ -72,6 +72,9 @@ BROKEN_PAYLOADS = [
     '{"id": "x", "other": "bad \\q escape", "text": "fine"}',
     '{"id": "x", "text": "raw\ttab"}',
     b'{"id": "x", "text": "latin \xe9"}',
+    '{"id": "a", "text": "x"}], "z": [1',
+    '{"id": "a", "text": "x"}], "closed": true}',
+    '{"id": "a", "text": "x"}], "values": [{"id": "b", "text": "y"}',
 ]
 UNUSUAL_PAYLOADS = [
     {"id": 7, "text": 42, "title": True, "score": 3.7, "timestamp": 1741000000},
@@ -80,6 +83,7 @@ UNUSUAL_PAYLOADS = [
     {"id": 9, "text": "Ada", "score": -(2**31), "timestamp": -1, "url": [1, "a"]},
     {"id": 10, "text": "Ada", "score": 5.0, "timestamp": 0, "extra": {"text": None}},
     {"ID": "x", "Text": "keys in another case"},
+    '{"id": "twice", "text": "x", "score": {"k": 1, "k": 2}}',
     ' {"te\\u0078t" : "\\ud83d\\ude80 Ada" ,\n"id":"escaped"} ',
 ]
 
