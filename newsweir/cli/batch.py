@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsweir import schemas
 from newsweir.cli import options
@@ -29,16 +30,10 @@ _NEW_MODEL = required("--model", "new folder to save into")
 _SAVE_TO = optional("--output", "new folder for the whole result as Parquet; else it is previewed")
 
 
-@command(
-    required("--input", "raw CSV file or folder"),
-    OUTPUT,
-    KEEP_ORDER,
-    optional("--line-end", "split huge files at this line end", choices=files.LINE_ENDS),
-)
+@command(required("--input", "raw CSV file or folder"), OUTPUT, KEEP_ORDER)
 def label_headlines(spark: SparkSession, args: Namespace) -> None:
     """Clean and label the raw headline CSV."""
-    lines = files.read_raw_lines(spark, args.input, files.LINE_ENDS.get(args.line_end))
-    headlines.label_headlines(lines, args.output, args.keep_order)
+    headlines.label_headlines(files.read_raw_lines(spark, args.input), args.output, args.keep_order)
 
 
 @command(_PROCESSED, OUTPUT, KEEP_ORDER)
@@ -114,6 +109,30 @@ def backfill_posts(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(
+    options.TOPICS,
+    options.ENTITIES,
+    optional("ids", "the post ids", nargs="*", metavar="POST_ID"),
+    optional("--id-file", "text file with further post ids, one on each line"),
+    _SAVE_TO,
+)
+def look_up_posts(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the topic and entity rows of some posts."""
+    listed = F.explode(F.lit(args.ids).cast("array<string>")).alias("post_id")
+    post_ids = spark.range(0, 1, 1, 1).select(listed)
+    if args.id_file:
+        post_ids = post_ids.union(spark.read.text(args.id_file))
+    topics, entities = TopicsTable(spark, args.topics), EntitiesTable(spark, args.entities)
+    _deliver(posts.look_up(topics, entities, post_ids), args)
+
+
+@command(options.TOPICS, options.ENTITIES)
+def compact_tables(spark: SparkSession, args: Namespace) -> None:
+    """Merge the batches of the topics table, and of the entities table, into a few large files."""
+    TopicsTable(spark, args.topics).compact()
+    EntitiesTable(spark, args.entities).compact()
+
+
 @command(options.ENTITIES, OUTPUT)
 def remove_replays(spark: SparkSession, args: Namespace) -> None:
     """Copy an entities table without the rows that replays wrote again."""
@@ -141,9 +160,9 @@ def train_tagger(spark: SparkSession, args: Namespace) -> None:
     EntityTagger.fit(read_parquet(spark, args.input, schemas.LABELED_TEXTS)).save(args.model)
 
 
-@command(_POSTS, TAGGER, options.WHOLE_TEXT, _SAVE_TO)
+@command(_POSTS, TAGGER, optional("--lead-chars", "read only so much of each", type=int), _SAVE_TO)
 def tag_posts(spark: SparkSession, args: Namespace) -> None:
-    """Find the entities in archived posts."""
+    """Find the entities anywhere in archived posts, with any tagger."""
     texts = _posts(spark, args).select("post_no", "id", "text")
     _deliver(open_tagger(spark, args.tagger).mentions(texts, "post_no", args.lead_chars), args)
 

@@ -1,6 +1,7 @@
 """Subcommands that keep running, or with ``--once`` catch up and end."""
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from newsweir import schemas
 from newsweir.cli import options
 from newsweir.cli.options import OUTPUT, STOP_WORDS, TAGGER, WHOLE_TEXT, optional, required
 from newsweir.functions.dates import SECONDS_PER_HOUR
+from newsweir.models.evolving_topics import HALF_LIFE
 from newsweir.models.pretrained import open_tagger
 from newsweir.operators.intervals import INTERVAL_SECONDS
 from newsweir.sinks.result_tables import EntitiesTable, Quarantine, TopicsTable
@@ -26,7 +28,7 @@ _PACE = (
 )
 _FROM_FOLDER = (required("--source", "folder where Parquet files land"), *_PACE)
 _FROM_FEED = (
-    required("--source", "kafka://HOST:PORT/TOPIC, or a folder where messages land"),
+    required("--source", "kafka://HOST:PORT/TOPIC, jsonl:FOLDER, or a folder of Parquet messages"),
     optional("--skip-backlog", "on the first start, begin at the end", action="store_true"),
     *_PACE,
     OUTPUT,
@@ -37,7 +39,18 @@ _ENTITY_OPTIONS = (TAGGER, WHOLE_TEXT, options.ENTITIES)
 @command(*_FROM_FOLDER, required("--output", "kafka://HOST:PORT/TOPIC, or a folder"))
 def publish_stories(spark: SparkSession, args: Namespace) -> None:
     """Send each story from the top of the listing once."""
-    _run_on_folder(stories.StoryPublisher(spark, args.output), schemas.STORY_LISTINGS, spark, args)
+    if feeds.is_topic(args.output):
+        job = stories.TopicPublisher(args.output, f"{args.progress}/sent")
+    else:
+        job = stories.StoryPublisher(spark, args.output)
+    _run_on_folder(job, schemas.STORY_LISTINGS, spark, args)
+
+
+@command(required("--source", "folder where JSON-lines files land"), *_PACE, OUTPUT)
+def load_story_lines(spark: SparkSession, args: Namespace) -> None:
+    """Store each line of JSON-lines files as a story, with its file and line number."""
+    lines = feeds.stream_lines(spark, args.source, args.batch_limit)
+    _run(stories.StoryLineLoader(spark, args.output), lines, args)
 
 
 @command(*_FROM_FOLDER, OUTPUT)
@@ -62,9 +75,16 @@ def dedup_stories(spark: SparkSession, args: Namespace) -> None:
     _run_on_feed(job, spark, args)
 
 
-@command(*_FROM_FOLDER, OUTPUT)
+@command(required("--source", "folder where raw CSV files land"), *_PACE, OUTPUT)
 def label_new_headlines(spark: SparkSession, args: Namespace) -> None:
-    """Label raw CSV records as they land."""
+    """Label raw CSV files, such as those of archive-stories, as they land."""
+    lines = feeds.stream_lines(spark, args.source, args.batch_limit)
+    _run(dashboard.CsvLabeler(spark, args.output), lines, args)
+
+
+@command(*_FROM_FOLDER, OUTPUT)
+def label_new_lines(spark: SparkSession, args: Namespace) -> None:
+    """Label raw CSV records that land as Parquet tables of numbered lines."""
     job = dashboard.HeadlineLabeler(spark, args.output)
     _run_on_folder(job, schemas.HEADLINE_LINES, spark, args)
 
@@ -102,6 +122,7 @@ def analyze_posts(spark: SparkSession, args: Namespace) -> None:
         posts.PostStaging(spark, f"{args.output}/staged"),
         options.stop_list(spark, args),
         TopicsTable(spark, args.topics),
+        posts.BatchFigures(spark, f"{args.output}/figures"),
     )
     _run_on_feed(job, spark, args)
 
@@ -141,10 +162,15 @@ def score_topics(spark: SparkSession, args: Namespace) -> None:
     _run_on_feed(job, spark, args)
 
 
-@command(*_FROM_FEED, STOP_WORDS)
+@command(
+    *_FROM_FEED,
+    STOP_WORDS,
+    optional("--half-life", "days until a post counts half", type=float, default=HALF_LIFE.days),
+)
 def learn_topics(spark: SparkSession, args: Namespace) -> None:
     """Update one topic model with every batch of posts."""
-    job = features.TopicLearner(spark, args.output, options.stop_list(spark, args))
+    half_life = timedelta(days=args.half_life)
+    job = features.TopicLearner(spark, args.output, options.stop_list(spark, args), half_life)
     _run_on_feed(job, spark, args)
 
 

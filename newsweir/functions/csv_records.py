@@ -17,12 +17,13 @@ DIALECT = {
 }
 
 # Possessive quantifiers keep the match linear and off the stack, however long the record is.
-_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD_PATTERN = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 RECORD_PATTERN = rf"{_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+"
 
-# ``from_csv`` takes U+FFFF for the end of its input and spills the rest into the next row, so
-# that character is hidden from it.
-_HIDDEN = (("%", "%25"), ("\uffff", "%FF"))
+# ``from_csv`` takes U+FFFF for the end of its input and spills the rest into the next row, and
+# it drops a U+FEFF at the start of a task's first row. So those characters are hidden from it.
+_HIDDEN = (("%", "%25"), ("\uffff", "%FF"), ("\ufeff", "%FE"))
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -30,14 +31,19 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"\A{RECORD_PATTERN}\z")
 
 
-def split_records(text: Column) -> Column:
-    """Cut the text of a CSV file into records, without their line ends or a byte order mark.
+def line_roles(line: Column) -> dict[str, Column]:
+    """Say which parts a physical line could play in a record of several lines.
 
-    Where no well-quoted record starts, one physical line is taken instead, so that an unclosed
-    quote does not swallow the records after it.
+    It ``opens`` one if it ends inside a quoted field. Taken as beginning inside one, it ``stays``
+    if it ends inside one too, and ``closes`` the record if it is the well-quoted rest of it.
     """
-    pattern = rf"(?:\A﻿)?+(?!\z)({RECORD_PATTERN}|[^\n]*?)(?:\r?\n|\z)"
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+    into_quotes = rf'(?:{_FIELD_PATTERN},)*+"{_QUOTED_TEXT}'
+    quoted = line.contains('"')
+    return {
+        "opens": quoted & line.rlike(rf"\A{into_quotes}\z"),
+        "stays": ~quoted | line.rlike(rf'\A{_QUOTED_TEXT}(?:",{into_quotes})?\z'),
+        "closes": quoted & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD_PATTERN})*+\r?\z'),
+    }
 
 
 def parse_record(line: Column, fields: tuple[str, ...]) -> Column:

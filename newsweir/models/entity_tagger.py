@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsweir import schemas
-from newsweir.functions.entities import ENTITY_LABELS, LEAD_CHARS, is_kept_label, lead_of
+from newsweir.functions.entities import ENTITY_LABELS, is_kept_label, lead_of
 from newsweir.functions.vectors import largest_position
 from newsweir.operators.lookups import join_lookup
 from newsweir.operators.mentions import (
@@ -26,6 +26,7 @@ from newsweir.operators.mentions import (
     covered_to,
     mention_end,
 )
+from newsweir.storage import materialize
 
 # A cue's reliability is its share of hits, as if it had also missed this many times. It becomes a
 # rule from the minimum on, so a cue that was never wrong needs four hits.
@@ -51,16 +52,24 @@ class EntityTagger:
     rules: DataFrame
 
     @classmethod
-    def fit(cls, labeled_texts: DataFrame, lead_chars: int = LEAD_CHARS) -> Self:
-        """Learn from the rows that have ``text`` and ``spans``. Save the result before using it."""
+    def fit(cls, labeled_texts: DataFrame, lead_chars: int | None = None) -> Self:
+        """Learn from the rows that have ``text`` and ``spans``. Save the result before using it.
+
+        Texts are read whole, unless ``lead_chars`` says where each one ends.
+        """
+        texts = labeled_texts.dropna(subset=["text", "spans"]).select(
+            F.monotonically_increasing_id().alias("example"),
+            lead_of(F.col("text"), lead_chars).alias("text"),
+            "spans",
+        )
         spans = F.filter(
             F.array_distinct("spans"),
             lambda span: is_kept_label(span.entity_label)
             & span.start_char.between(0, span.end_char - 1)
-            & (span.end_char <= lead_chars),
+            & (span.end_char <= F.length("text")),
         )
-        marked = labeled_texts.dropna(subset=["text", "spans"]).select("text", spans.alias("spans"))
-        return cls(_learn_names(marked), _learn_rules(marked, lead_chars))
+        marked = materialize(texts.withColumn("spans", spans))
+        return cls(_learn_names(marked), _learn_rules(marked))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -78,7 +87,8 @@ class EntityTagger:
     def mentions(self, texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
         """Return known and new names. Of overlapping ones the first and longest stays."""
         known = self._dictionary.mentions(texts, key, lead_chars)
-        guessed = join_lookup(_each_cue(_runs(texts, lead_chars)), self.rules, ["cue"]).drop("cue")
+        cues = _each_cue(_runs(texts, key, lead_chars))
+        guessed = join_lookup(cues, self.rules, ["cue"]).drop("cue")
         return (
             known.withColumn("reliability", F.lit(1.0))
             .unionByName(guessed)
@@ -100,12 +110,13 @@ def _learn_names(marked: DataFrame) -> DataFrame:
     return _commonest_label(names, "entity_text").select(*ENTITY)
 
 
-def _learn_rules(marked: DataFrame, lead_chars: int) -> DataFrame:
-    on_the_run = F.filter(
-        "spans",
-        lambda span: (span.start_char == F.col("start_char")) & (span.end_char == mention_end()),
+def _learn_rules(marked: DataFrame) -> DataFrame:
+    marks = marked.select("example", F.inline("spans"))
+    runs = (
+        _runs(marked.drop("spans"), "example")
+        .withColumn("end_char", mention_end())
+        .join(marks, ["example", "start_char", "end_char"], "left")
     )
-    runs = _runs(marked, lead_chars).withColumn("entity_label", F.get(on_the_run, 0).entity_label)
     reliability = F.col("hits") / (F.col("seen") + ASSUMED_MISSES)
     return (
         _commonest_label(_each_cue(runs), "cue")
@@ -124,26 +135,33 @@ def _commonest_label(examples: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _runs(texts: DataFrame, lead_chars: int | None) -> DataFrame:
-    """Return each run of capitalised words as a mention, with the text before and after it."""
-    kept, place = texts.drop("text").columns, F.col("place")
+def _runs(texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
+    """Return each run of capitalised words as a mention, with the text before and after it.
+
+    A run's position is a running sum over its text, so the cost is linear in the text's length.
+    """
+    kept = texts.drop("text").columns
     lead = lead_of(F.col("text"), lead_chars)
-    earlier = F.concat_ws("", F.slice("gaps", 1, place + 1), F.slice("runs", 1, place))
+    in_context = F.transform(
+        "runs",
+        lambda run, place: F.struct(
+            place.alias("place"),
+            run.alias("entity_text"),
+            F.get("gaps", place).alias("before"),
+            F.get("gaps", place + 1).alias("after"),
+        ),
+    )
+    so_far = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length("before") + F.length("entity_text")).over(so_far)
     return (
         texts.select(
             *kept,
             F.regexp_extract_all(lead, F.lit(_RUN_PATTERN), 0).alias("runs"),
             F.split(lead, _RUN_PATTERN).alias("gaps"),
         )
-        .select("*", F.posexplode_outer("runs").alias("place", "entity_text"))
-        .where(place.isNotNull())
-        .select(
-            *kept,
-            F.length(earlier).alias("start_char"),
-            "entity_text",
-            F.get("gaps", place).alias("before"),
-            F.get("gaps", place + 1).alias("after"),
-        )
+        .select(*kept, F.inline(in_context))
+        .withColumn("start_char", (end - F.length("entity_text")).cast("int"))
+        .drop("place")
     )
 
 

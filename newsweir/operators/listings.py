@@ -1,6 +1,8 @@
 """Stories as the polled listing of new stories shows them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweir.functions.payloads import json_object
@@ -23,10 +25,7 @@ def publishable(listings: DataFrame) -> DataFrame:
 
 
 def as_messages(entries: DataFrame) -> DataFrame:
-    """Shape listing entries as messages of the story feed.
-
-    The rank serves as log partition and the poll as offset, so the log keeps the listing's order.
-    """
+    """Shape listing entries as messages of the story feed, which keep their ``ENTRY_ORDER``."""
     story = F.col("story")
     payload = json_object(
         F.col("story_id").alias("id"),
@@ -38,13 +37,23 @@ def as_messages(entries: DataFrame) -> DataFrame:
     )
     return entries.select(
         F.col("story_id").alias("message_id"),
-        F.col("list_rank").alias("log_partition"),
-        F.col("poll_id").alias("log_offset"),
         F.col("polled_at").alias("arrived_at"),
         payload.cast("binary").alias("payload"),
+        *ENTRY_ORDER,
     )
 
 
+def append_to_log(messages: DataFrame, next_offsets: Sequence[int]) -> DataFrame:
+    """Give messages a ``log_partition`` and the consecutive offsets from that partition's next.
+
+    The few messages of one moment share a partition, so time and offset give the listing's order.
+    """
+    partition = F.pmod(F.hash("polled_at"), F.lit(len(next_offsets)))
+    earlier = F.row_number().over(Window.partitionBy("log_partition").orderBy(*ENTRY_ORDER)) - 1
+    first = F.expr(f"array({', '.join(f'{offset}L' for offset in next_offsets)})[log_partition]")
+    return messages.withColumn("log_partition", partition).withColumn("log_offset", first + earlier)
+
+
 def newest(listings: DataFrame, count: int = 10) -> DataFrame:
     """Rank the stories, as first fetched, by their time of publication, newest first."""
     stories = first_per_key(fetched(listings), ["story_id"], ENTRY_ORDER)

@@ -59,11 +59,10 @@ class EntityDictionary:
             F.sum(F.octet_length(name) + _BYTES_PER_NAME), F.max(F.length(name))
         ).first()
         self._longest = longest or 0
-        self._labels = entries.groupBy(name).agg(F.collect_set("entity_label").alias("_labels"))
-        self._lengths = entries.groupBy(_words(name)[0].alias("_word")).agg(
-            F.collect_set(F.length(name)).alias("_lengths")
-        )
         self._is_small = (size or 0) <= broadcast_limit(entity_names.sparkSession)
+        by_name, by_word = entries.groupBy(name), entries.groupBy(_words(name)[0].alias("_word"))
+        self._labels = self._prepared(by_name.agg(F.collect_set("entity_label").alias("_labels")))
+        self._lengths = self._prepared(by_word.agg(F.collect_set(F.length(name)).alias("_lengths")))
 
     def mentions(self, texts: DataFrame, key: str, lead_chars: int | None = None) -> DataFrame:
         """Return one row per match and label of its name, without matches inside longer ones."""
@@ -76,6 +75,12 @@ class EntityDictionary:
             .select(*kept, "start_char", "entity_text", F.explode("_labels").alias("entity_label"))
         )
 
+    def _prepared(self, table: DataFrame) -> DataFrame:
+        """Compute a table once for all batches. One that is small enough to broadcast is held."""
+        if self._is_small:
+            return table.sparkSession.createDataFrame(table.toArrow())
+        return materialize(table)
+
     def _matches(self, segments: DataFrame, kept: list[str]) -> DataFrame:
         """Return every occurrence of a name, with the name's ``_labels``."""
         words = (
@@ -87,9 +92,9 @@ class EntityDictionary:
             starts = self._locate(words.join(F.broadcast(self._lengths), "_word"))
             return _pieces(starts, kept).join(F.broadcast(self._labels), "entity_text")
         # Locating every word costs more, but spares the shuffle a copy of the segment per word.
-        starts = join_lookup(self._locate(words), materialize(self._lengths), ["_word"])
+        starts = join_lookup(self._locate(words), self._lengths, ["_word"])
         pieces = materialize(_pieces(starts, kept))
-        return join_lookup(pieces, materialize(self._labels), ["entity_text"])
+        return join_lookup(pieces, self._labels, ["entity_text"])
 
     def _segments(self, texts: DataFrame, kept: list[str]) -> DataFrame:
         """Cut texts into segments, each with the character before it and the longest name after."""

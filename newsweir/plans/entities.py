@@ -1,4 +1,4 @@
-"""Finding entities in texts: by dictionary, by a learned tagger or by a pretrained model."""
+"""Finding entities in texts: by dictionary or by a learned tagger."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +7,10 @@ from newsweir.functions.entities import LEAD_CHARS
 from newsweir.functions.sentiment import title_sentiment
 from newsweir.models.entity_tagger import EntityTagger
 from newsweir.models.holdout import is_held_out
-from newsweir.models.pretrained import open_tagger
 from newsweir.operators import mentions
 from newsweir.plans import inputs
 from newsweir.sources.tables import read_table
-from newsweir.storage import scratch_folder
-
-ENTITY_MODEL_SETTING = "spark.newsweir.entityModel"
+from newsweir.storage import scratch_folder, scratch_scope
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,27 +48,20 @@ def entity_dictionary_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_tagger_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save an entity tagger, then tag the held-out texts with it."""
-    marked, held_out = _marked_texts(spark, data_dir), is_held_out("text_id")
-    tagger = EntityTagger.load(spark, _train_tagger(marked.where(~held_out)))
-    texts = marked.where(held_out).select("text_id", "text")
-    return mentions.as_spans(tagger.mentions(texts, "text_id", LEAD_CHARS), "text_id")
+    """Train and save an entity tagger on the leads of texts, then tag the held-out leads."""
+    return _tag_held_out(_marked_texts(spark, data_dir), LEAD_CHARS)
 
 
 def entity_tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the learned tagger against readers' marks on the held-out texts."""
-    held_out = _marked_texts(spark, data_dir).where(is_held_out("text_id"))
-    return mentions.tagging_accuracy(entity_tagger_training(spark, data_dir), held_out)
-
+    """Score the learned tagger against readers' marks anywhere in the held-out texts."""
+    marked = _marked_texts(spark, data_dir)
+    return mentions.tagging_accuracy(_tag_held_out(marked), marked.where(is_held_out("text_id")))
 
-def entity_model_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag the lead of every post with the model that ``spark.newsweir.entityModel`` names.
 
-    Without that setting, a tagger is first trained on the folder's hand-marked texts.
-    """
-    model = spark.conf.get(ENTITY_MODEL_SETTING, None)
-    tagger = open_tagger(spark, model or _train_tagger(_marked_texts(spark, data_dir)))
-    found = tagger.mentions(_texts(spark, data_dir), "post_no", LEAD_CHARS)
+def entity_learned_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag the whole text of every post with a tagger learned from all hand-marked texts."""
+    tagger = _trained_tagger(_marked_texts(spark, data_dir))
+    found = tagger.mentions(_texts(spark, data_dir), "post_no")
     return mentions.as_spans(found, "post_no", "post_id")
 
 
@@ -85,7 +75,16 @@ def _marked_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.dropna(subset=["text", "spans"])
 
 
-def _train_tagger(marked: DataFrame) -> str:
-    saved = scratch_folder(marked.sparkSession, "tagger")
-    EntityTagger.fit(marked).save(saved)
-    return saved
+def _tag_held_out(marked: DataFrame, lead_chars: int | None = None) -> DataFrame:
+    held_out = is_held_out("text_id")
+    tagger = _trained_tagger(marked.where(~held_out), lead_chars)
+    texts = marked.where(held_out).select("text_id", "text")
+    return mentions.as_spans(tagger.mentions(texts, "text_id", lead_chars), "text_id")
+
+
+def _trained_tagger(marked: DataFrame, lead_chars: int | None = None) -> EntityTagger:
+    spark = marked.sparkSession
+    saved = scratch_folder(spark, "tagger")
+    with scratch_scope(spark):
+        EntityTagger.fit(marked, lead_chars).save(saved)
+    return EntityTagger.load(spark, saved)

@@ -1,12 +1,16 @@
 """Reports and repairs over the stored topics and entities tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsweir.jobs.posts import remove_replays
+from newsweir.jobs.posts import look_up, remove_replays
 from newsweir.models.topics import WORDS_PER_TOPIC
 from newsweir.operators import stored_entities, stored_topics
+from newsweir.operators.rows import union_all
+from newsweir.sinks.result_tables import EntitiesTable, TopicsTable
 from newsweir.sources.tables import read_table
 from newsweir.storage import scratch_folder
+from newsweir.streaming.replay import even_ranges
 
 # Topics of different training runs are taken for the same if they share this many buckets.
 SHARED_WORDS = 4
@@ -84,6 +88,24 @@ def stored_tables_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_entities.reconcile(_entities(spark, data_dir), _topics(spark, data_dir))
 
 
+def post_lookup_job(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Store both tables for lookups, then fetch the rows of the oldest and the newest posts."""
+    topics = TopicsTable(spark, scratch_folder(spark, "topics"))
+    entities = EntitiesTable(spark, scratch_folder(spark, "entities"))
+    stored = {topics: _topics(spark, data_dir), entities: _entities(spark, data_dir)}
+    for table, rows in stored.items():
+        for number, part in enumerate(even_ranges(rows, "id", 2)):
+            table.import_rows(rows.where(part), f"load-{number}")
+
+    posts = read_table(spark, data_dir, "posts").selectExpr("post_no AS id", "id AS post_id")
+    request = union_all(
+        rows.orderBy(direction("id")).select("post_id").limit(count)
+        for rows in (*stored.values(), posts)
+        for direction in (F.asc, F.desc)
+    )
+    return look_up(topics, entities, request)
+
+
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_topics")
 

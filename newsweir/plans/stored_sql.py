@@ -139,3 +139,18 @@ SELECT coalesce(entity_time, processed_at)::DATE AS day, count(*) AS posts,
     avg(epoch_us(processed_at) - epoch_us(entity_time)) / 1000000 AS mean_wait_seconds
 FROM stored_topics FULL JOIN named USING (post_id) GROUP BY 1
 """
+
+POST_LOOKUP_JOB = """
+WITH stored AS (
+    SELECT post_id, 'topics' AS source, id, processed_at, subreddit, topic_id, topic_words
+    FROM stored_topics
+    UNION ALL BY NAME
+    SELECT *, 'entities' AS source FROM stored_entities),
+request AS (
+    SELECT post_id
+    FROM (SELECT source, id, post_id FROM stored UNION ALL SELECT 'posts', post_no, id FROM posts)
+    QUALIFY row_number() OVER (PARTITION BY source ORDER BY id) <= 10
+        OR row_number() OVER (PARTITION BY source ORDER BY id DESC) <= 10)
+SELECT * REPLACE (coalesce(source, 'none') AS source)
+FROM (SELECT DISTINCT post_id FROM request WHERE post_id NOTNULL) LEFT JOIN stored USING (post_id)
+"""

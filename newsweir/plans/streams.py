@@ -1,20 +1,30 @@
 """The streaming jobs, each replayed over an archived table with a stop and restart on the way."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweir import storage
 from newsweir.models.topics import TopicModel, count_vectors
 from newsweir.operators import messages, terms
 from newsweir.plans import inputs
-from newsweir.schemas import HEADLINE_FIELDS, STORY_FIELDS
+from newsweir.schemas import ARTICLE_FIELDS, HEADLINE_FIELDS, STORY_FIELDS
 from newsweir.sinks.result_tables import Quarantine
 from newsweir.sources import feeds, files
 from newsweir.sources.tables import empty_table, read_table
 from newsweir.storage import materialize, scratch_folder
 from newsweir.streaming import dashboard, features, posts, stories
-from newsweir.streaming.replay import Archive, even_ranges, fresh_settings, run_with_crash
+from newsweir.streaming.replay import Archive, even_ranges, fresh_settings, periods, run_with_crash
+
+# Moments at which a replay of the archive of March 2025 pauses.
+MID_MARCH = datetime(2025, 3, 17, tzinfo=UTC)
+BATCH_STARTS = (
+    datetime(2025, 3, 3, 3, tzinfo=UTC),
+    MID_MARCH,
+    datetime(2025, 3, 30, 22, tzinfo=UTC),
+)
 
 
 def story_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +41,24 @@ def story_csv_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_raw_csv(spark, job.raw_csv).select(*HEADLINE_FIELDS).fillna("")
 
 
+def story_archive_labelling_job(
+    spark: SparkSession, data_dir: str, second_run: datetime = MID_MARCH
+) -> DataFrame:
+    """Archive the story feed as CSV and label the new files, twice; say which run labelled what."""
+    output = scratch_folder(spark, "chain")
+    archiver, labeler = stories.StoryArchiver(spark, output), dashboard.CsvLabeler(spark, output)
+    archiving, labelling = fresh_settings(spark), fresh_settings(spark)
+    archive, first_run_of = Archive(spark, data_dir, "story_messages"), {}
+    for run_no, stream in enumerate(archive.stages(periods(archive.order, [second_run])), 1):
+        archiver.run(stream, archiving)
+        labeler.run(feeds.stream_lines(spark, archiver.raw_csv), labelling)
+        for name in storage.child_names(spark, labeler.processed):
+            first_run_of.setdefault(name, run_no)
+    runs = [F.when(F.col("source_file").contains(name), no) for name, no in first_run_of.items()]
+    labelled = files.read_processed_csv(spark, labeler.processed)
+    return labelled.select(*ARTICLE_FIELDS, F.coalesce(*runs, F.lit(1)).alias("run_no"))
+
+
 def story_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each story's latest title and score from the listing polls."""
     job = stories.StoryTracker(spark, scratch_folder(spark, "stories"))
@@ -97,16 +125,22 @@ def post_entities_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store entities and topics for arriving posts, and summarize each new post."""
-    job = posts.PostStream(
-        _entity_stream(spark, data_dir),
-        posts.PostStaging(spark, scratch_folder(spark, "waiting")),
-        inputs.stop_list(spark, data_dir),
-        inputs.working_topics(spark, data_dir),
-    )
+    job = _post_stream(spark, data_dir)
     Archive(spark, data_dir, "post_messages").replay(job, parts=3)
     return job.summary()
 
 
+def post_stream_batch_figures(
+    spark: SparkSession, data_dir: str, batch_starts: Sequence[datetime] = BATCH_STARTS
+) -> DataFrame:
+    """Run the post stream in batches that start at given moments, and return what each reported."""
+    job = _post_stream(spark, data_dir)
+    archive, settings = Archive(spark, data_dir, "post_messages"), fresh_settings(spark)
+    for stream in archive.stages(periods(archive.order, batch_starts)):
+        job.run(stream, settings)
+    return job.figures.read().drop("batch")
+
+
 def post_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a crash between storing a batch and recording it, and return the stored posts."""
     job = posts.PostStaging(spark, scratch_folder(spark, "waiting"))
@@ -119,7 +153,7 @@ def post_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_start_at_latest(
-    spark: SparkSession, data_dir: str, first_start: datetime = datetime(2025, 3, 17, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, first_start: datetime = MID_MARCH
 ) -> DataFrame:
     """Rehearse joining the post feed at ``first_start``, and return the posts read from then on."""
     job = posts.PostReceipts(spark, scratch_folder(spark, "receipts"))
@@ -180,6 +214,16 @@ def stream_topic_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def _post_stream(spark: SparkSession, data_dir: str) -> posts.PostStream:
+    return posts.PostStream(
+        _entity_stream(spark, data_dir),
+        posts.PostStaging(spark, scratch_folder(spark, "waiting")),
+        inputs.stop_list(spark, data_dir),
+        inputs.working_topics(spark, data_dir),
+        posts.BatchFigures(spark, scratch_folder(spark, "figures")),
+    )
+
+
 def _entity_stream(spark: SparkSession, data_dir: str) -> posts.EntityStream:
     return posts.EntityStream(
         inputs.dictionary(spark, data_dir),

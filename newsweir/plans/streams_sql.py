@@ -16,6 +16,13 @@ SELECT coalesce(title, '') AS title, coalesce(url, '') AS url, coalesce(time, ''
 FROM {shared.objects("story_messages", "title", "url", "time")}
 """
 
+STORY_ARCHIVE_LABELLING_JOB = f"""
+SELECT nullif(title, '') AS title, nullif(url, '') AS url, nullif(time, '') AS time,
+    nullif(clean_title, '') AS clean_title, sentiment,
+    if(arrived_at < TIMESTAMPTZ '2025-03-17 00:00:00+00', 1, 2) AS run_no
+FROM {shared.labelled(shared.objects("story_messages", "title", "url", "time"))}
+"""
+
 STORY_LATEST_UPSERT = """
 SELECT story_id, story.*, min(polled_at) OVER (PARTITION BY story_id) AS first_seen_at,
     polled_at AS last_seen_at
@@ -82,6 +89,40 @@ FROM {shared.mentions("accepted", "message_id")} JOIN accepted USING (message_id
 WHERE NOT contains(entity_text, '::')
 """
 
+POST_STREAM_BATCH_FIGURES = f"""
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT message_id, 1 + (arrived_at >= TIMESTAMPTZ '2025-03-03 03:00:00+00')::INTEGER
+        + (arrived_at >= TIMESTAMPTZ '2025-03-17 00:00:00+00')::INTEGER
+        + (arrived_at >= TIMESTAMPTZ '2025-03-30 22:00:00+00')::INTEGER AS batch_no
+    FROM post_messages),
+admitted AS MATERIALIZED (
+    SELECT message_id, batch_no, id, text
+    FROM {shared.STREAMED_POSTS} JOIN numbered USING (message_id)
+    WHERE length(id) <= 20 AND coalesce(length(subreddit), 0) <= 100),
+named AS MATERIALIZED (
+    SELECT batch_no FROM {shared.mentions("admitted", "message_id")}
+    JOIN admitted USING (message_id) WHERE NOT contains(entity_text, '::')),
+new_ids AS MATERIALIZED (
+    SELECT min(batch_no) AS batch_no FROM admitted
+    WHERE id NOT IN (SELECT post_id FROM stored_topics) GROUP BY id),
+sizes AS MATERIALIZED (
+    SELECT n::INTEGER AS batch_no,
+        (SELECT count(*) FROM numbered WHERE numbered.batch_no = n) AS messages,
+        (SELECT count(*) FROM admitted WHERE admitted.batch_no = n) AS accepted,
+        (SELECT count(*) FROM named WHERE named.batch_no = n) AS entity_rows,
+        (SELECT count(*) FROM new_ids WHERE new_ids.batch_no = n) AS unseen
+    FROM range(1, 5) AS numbers(n)),
+gathered(batch_no, held, held_unseen) AS (
+    SELECT 0, 0::BIGINT, 0::BIGINT
+    UNION ALL
+    SELECT s.batch_no, accepted + if(held < 50, held, 0), unseen + if(held < 50, held_unseen, 0)
+    FROM gathered AS g JOIN sizes AS s ON s.batch_no = g.batch_no + 1)
+SELECT batch_no, messages, accepted, messages - accepted AS rejected, entity_rows,
+    if(held < 50, 0, held) AS trained_on, if(held < 50, 0, held_unseen) AS topic_rows,
+    if(held < 50, held, 0) AS waiting
+FROM sizes JOIN gathered USING (batch_no) WHERE messages > 0
+"""
+
 POST_STREAM_RESTART = f"""
 SELECT message_id, id, subreddit,
     coalesce(array_to_string({shared.words()}, ' '), '') AS cleaned_text

@@ -77,6 +77,11 @@ class BatchTable:
         """Read the newest batch, for tables in which each batch supersedes the last."""
         return self.read(self.batches(before)[-1:]).drop("batch")
 
+    def retire(self, batches: Sequence[str]) -> None:
+        """Take batches that are no longer needed out of the table."""
+        for batch in batches:
+            storage.retire(self.spark, self._folder(batch))
+
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={batch}"
 

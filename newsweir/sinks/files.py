@@ -7,7 +7,9 @@ size that suits one task.
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -30,9 +32,14 @@ def write_raw_csv(headlines: DataFrame, folder: str) -> None:
 
 
 def write_processed_csv(articles: DataFrame, output: str) -> None:
-    """Write the articles' five fields, each file with a header, in place of an earlier run."""
+    """Write the articles as CSV in place of an earlier run."""
     with storage.replacing(articles.sparkSession, output) as folder:
-        _write_csv(articles.select(*ARTICLE_FIELDS), folder, header=True)
+        write_article_csv(articles, folder)
+
+
+def write_article_csv(articles: DataFrame, folder: str) -> None:
+    """Write the articles' five fields, each file with a header, to a new folder."""
+    _write_csv(articles.select(*ARTICLE_FIELDS), folder, header=True)
 
 
 def write_json_records(
@@ -55,7 +62,7 @@ def write_table(rows: DataFrame, output: str) -> DataFrame:
     spark = rows.sparkSession
     with storage.replacing(spark, output) as folder:
         rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(storage.current_run(spark, output))
+    return spark.read.schema(rows.schema).parquet(output)
 
 
 def _write_csv(records: DataFrame, folder: str, **options: bool) -> None:
@@ -65,10 +72,23 @@ def _write_csv(records: DataFrame, folder: str, **options: bool) -> None:
 
 def _as_arrays(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive JSON objects into arrays. A grouping could too, but it would shuffle."""
-    objects = (value for batch in batches for value in batch["value"].cast("binary").to_pylist())
-    for first in objects:
-        array, size = [first], len(first)
-        while size < file_bytes and (following := next(objects, None)) is not None:
-            array.append(following)
-            size += len(following)
-        yield pa.record_batch({"value": pa.array([b"[" + b",".join(array) + b"]"], pa.string())})
+    held, room = [], file_bytes
+    for batch in batches:
+        objects = batch["value"].cast("binary")
+        while len(objects):
+            ends = np.cumsum(pc.binary_length(objects))
+            count = min(np.searchsorted(ends, room) + 1, len(objects))
+            held.append(objects[:count])
+            objects, room = objects[count:], room - ends[count - 1]
+            if room <= 0:
+                yield _as_array(held)
+                held, room = [], file_bytes
+    if held:
+        yield _as_array(held)
+
+
+def _as_array(parts: list[pa.Array]) -> pa.RecordBatch:
+    objects = pa.concat_arrays(parts)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(objects)], objects), b",")
+    array = pc.binary_join_element_wise(b"[", joined, b"]", b"")
+    return pa.record_batch({"value": array.view(pa.string())})

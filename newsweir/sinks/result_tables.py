@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 
 from newsweir import schemas
 from newsweir.functions.entities import is_storable_name
-from newsweir.operators.lookups import restrict_to
 from newsweir.operators.ranking import first_per_key
 from newsweir.sinks.batch_tables import BatchTable
+from newsweir.sinks.keyed_tables import KeyedTable
 
 # The batch that holds the rows a table was started with.
 IMPORTED = "imported"
 
 
-class ResultTable(BatchTable):
-    """A table that may start with rows from elsewhere."""
+class ResultTable(KeyedTable):
+    """A table that is searched by post and may start with rows from elsewhere."""
 
-    def import_rows(self, stored: DataFrame) -> None:
-        """Start the table with earlier rows, unless that has been done."""
-        if not self.has(IMPORTED):
-            self.write(self.read([]).unionByName(stored, allowMissingColumns=True), IMPORTED)
+    def import_rows(self, stored: DataFrame, batch: str = IMPORTED) -> None:
+        """Add earlier rows as they are, unless that has been done, and lay them out for lookups."""
+        if not self.has(batch):
+            self.write(self.read([]).unionByName(stored, allowMissingColumns=True), batch)
+        self.tidy()
 
     def read_with_origin(self) -> DataFrame:
         """Read all rows, with ``added`` false for the imported ones."""
@@ -37,16 +38,17 @@ class TopicsTable(ResultTable):
     """One topic per post; the first write wins."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.TOPICS}, model_version bigint")
+        super().__init__(spark, path, f"{schemas.TOPICS}, model_version bigint", "post_id")
 
     def new_posts(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Keep the first row in ``order`` of each ``post_id`` that is not in the table.
-
-        The table is narrowed to the ids in question first, so a small batch never shuffles it.
-        """
-        stored = restrict_to(self.read().select("post_id").distinct(), rows, "post_id")
+        """Keep the first row in ``order`` of each ``post_id`` that is not in the table."""
+        stored = self.lookup(rows).select("post_id")
         return first_per_key(rows, ["post_id"], order).join(stored, "post_id", "left_anti")
 
+    def last_version(self) -> int:
+        """Return the highest ``model_version``, or 0 if there is none. This scans that column."""
+        return self.read().agg(F.max("model_version")).first()[0] or 0
+
     def insert_once(self, assignments: DataFrame, order: Sequence[str], batch: str) -> None:
         """Store, for each post id that is new, its first assignment in ``order``."""
         self.append(self.new_posts(assignments, order), batch)
@@ -63,7 +65,7 @@ class EntitiesTable(ResultTable):
     """One row per mention."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.ENTITIES)
+        super().__init__(spark, path, schemas.ENTITIES, "post_id")
 
     def append(self, mentions: DataFrame, batch: str) -> None:
         """Store the mentions whose names the table can take, stamped with the time of writing."""
@@ -83,3 +85,14 @@ class Quarantine(BatchTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "message_id bigint, payload binary, reason string")
+
+
+def stacked(topics: DataFrame, entities: DataFrame) -> DataFrame:
+    """Put rows of the two tables under one schema, naming each one's table in ``source``."""
+    both = topics.withColumn("source", F.lit("topics")).unionByName(
+        entities.withColumn("source", F.lit("entities")), allowMissingColumns=True
+    )
+    return both.select(
+        *("source", "id", "post_id", "processed_at"),
+        *("subreddit", "topic_id", "topic_words", "entity_text", "entity_label"),
+    )

@@ -1,15 +1,21 @@
-"""Message feeds. A feed is ``kafka://HOST:PORT/TOPIC`` or a folder where Parquet files land.
+"""Message feeds.
+
+A feed is ``kafka://HOST:PORT/TOPIC``, ``jsonl:FOLDER`` for a folder where files of one message per
+line land, or a folder where Parquet files of messages land.
 
 Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from newsweir import schemas, storage
 from newsweir.operators.lookups import broadcast_if_small
+from newsweir.sources.lines import SPLIT, physical_lines
 
 _KAFKA_PREFIX = "kafka://"
+_LINES_PREFIX = "jsonl:"
 
 # A broker's message is named by its partition, shifted by this many bits, plus its offset.
 _OFFSET_BITS = 47
@@ -24,18 +30,21 @@ def stream_folder(
     spark: SparkSession, folder: str, schema: str, batch_limit: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land under ``folder``, ``batch_limit`` per batch at most."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    # Spark would otherwise skip files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if batch_limit is not None:
-        reader = reader.option("maxFilesPerTrigger", batch_limit)
-    return reader.parquet(folder)
+    return _file_reader(spark, batch_limit).schema(schema).parquet(folder)
+
+
+def stream_lines(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
+    """Stream the physical lines of the text files that land under ``folder``."""
+    return physical_lines(_file_reader(spark, batch_limit), folder)
 
 
 def stream_feed(spark: SparkSession, feed: str, batch_limit: int | None = None) -> DataFrame:
     """Stream a feed's messages from its beginning. ``batch_limit`` counts messages or files."""
     if is_topic(feed):
         return _stream_topic(spark, topic_options(feed, "earliest", batch_limit))
+    if feed.startswith(_LINES_PREFIX):
+        lines = stream_lines(spark, feed.removeprefix(_LINES_PREFIX), batch_limit)
+        return lines_as_messages(lines).drop(*SPLIT)
     return stream_folder(spark, feed, schemas.MESSAGES, batch_limit)
 
 
@@ -45,6 +54,10 @@ def stream_feed_from_latest(
     """Stream a feed without the backlog that it held when ``progress`` was first used."""
     if is_topic(feed):
         return _stream_topic(spark, topic_options(feed, "latest", batch_limit))
+    if feed.startswith(_LINES_PREFIX):
+        folder = feed.removeprefix(_LINES_PREFIX)
+        lines = _skip_present_files(stream_lines(spark, folder, batch_limit), folder, progress)
+        return lines_as_messages(lines).drop(*SPLIT)
     present = spark.read.schema(schemas.MESSAGES).parquet(feed, recursiveFileLookup="true")
     return skip_backlog(stream_feed(spark, feed, batch_limit), present, progress)
 
@@ -55,12 +68,8 @@ def skip_backlog(stream: DataFrame, present: DataFrame, progress: str) -> DataFr
     The ends are recorded in ``progress`` on the first start only, so messages that arrive while
     the job is stopped are not skipped.
     """
-    spark, recorded = stream.sparkSession, f"{progress}/backlog_ends"
-    if not storage.exists(spark, recorded):
-        ends = present.groupBy("log_partition").agg(F.max("log_offset").alias("log_end"))
-        with storage.publishing(spark, recorded) as draft:
-            ends.write.parquet(draft)
-    ends = spark.read.schema("log_partition int, log_end bigint").parquet(recorded)
+    ends = present.groupBy("log_partition").agg(F.max("log_offset").alias("log_end"))
+    ends = _on_first_start(ends, f"{progress}/backlog_ends")
     is_new = F.col("log_end").isNull() | (F.col("log_offset") > F.col("log_end"))
     placed = stream.join(broadcast_if_small(ends), "log_partition", "left")
     return placed.where(is_new).select(*stream.columns)
@@ -100,6 +109,46 @@ def records_as_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def lines_as_messages(lines: DataFrame) -> DataFrame:
+    """Give physical lines the columns of a message table, besides their ``SPLIT``.
+
+    Each split of a file is a log partition of its own. A message arrives when its file lands, and
+    ids rise within a file, from a start that is a hash of its path.
+    """
+    # A split has at most one line more than it has bytes.
+    position = 2 * F.col("split_start") + F.col("place")
+    return lines.select(
+        (F.shiftrightunsigned(F.xxhash64("source_file"), 2) + position).alias("message_id"),
+        F.hash(*SPLIT).alias("log_partition"),
+        F.col("place").alias("log_offset"),
+        F.col("landed_at").alias("arrived_at"),
+        F.col("line").alias("payload"),
+        *SPLIT,
+    )
+
+
+def _file_reader(spark: SparkSession, batch_limit: int | None) -> DataStreamReader:
+    # Spark would otherwise skip files that are a week older than the newest one it has seen.
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    return reader if batch_limit is None else reader.option("maxFilesPerTrigger", batch_limit)
+
+
+def _skip_present_files(lines: DataFrame, folder: str, progress: str) -> DataFrame:
+    present = lines.sparkSession.read.format("binaryFile").load(folder, recursiveFileLookup="true")
+    names = present.select(F.col("_metadata.file_path").alias("source_file"))
+    backlog = _on_first_start(names, f"{progress}/backlog_files")
+    return lines.join(broadcast_if_small(backlog), "source_file", "left_anti")
+
+
+def _on_first_start(rows: DataFrame, recorded: str) -> DataFrame:
+    """Return ``rows`` as they were when they were first recorded."""
+    spark = rows.sparkSession
+    if not storage.exists(spark, recorded):
+        with storage.publishing(spark, recorded) as draft:
+            rows.write.parquet(draft)
+    return spark.read.schema(rows.schema).parquet(recorded)
+
+
 def _stream_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return records_as_messages(spark.readStream.format("kafka").options(**options).load())
 

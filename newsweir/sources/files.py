@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir import storage
-from newsweir.functions.csv_records import DIALECT, split_records
+from newsweir.functions.csv_records import DIALECT
 from newsweir.schemas import ARTICLE_FIELDS, HEADLINE_FIELDS, all_text
+from newsweir.sources.lines import csv_records_of, physical_lines
 from newsweir.sources.tables import empty_table
 
 FILE_ORDER = ("source_file", "headline_no")
-LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -21,20 +21,12 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, _csv_reader(spark, header=False), path, HEADLINE_FIELDS)
 
 
-def read_raw_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw CSV files of any origin as unparsed records in ``line``, to be checked one by one.
 
-    Each file is cut into records by one task. For files too large for that, name a ``line_end``
-    that no field contains; the files are then split across tasks.
+    A large file is read by many tasks, even if its records hold line breaks.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if line_end is not None:
-        lines = _with_position(reader.text(path, lineSep=line_end))
-        return lines.withColumnRenamed("value", "line")
-    return reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.posexplode(split_records(F.col("value"))).alias("headline_no", "line"),
-    )
+    return csv_records_of(physical_lines(spark.read, path))
 
 
 def read_processed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +58,7 @@ def _read(
     if not storage.exists(spark, path):
         return empty_table(spark, f"source_file string, {with_number}")
     reader = reader.schema(with_number if numbered else all_text(fields))
-    scan = reader.load(storage.current_run(spark, path), recursiveFileLookup="true")
+    scan = reader.load(path, recursiveFileLookup="true")
     return scan if numbered else _with_position(scan)
 
 

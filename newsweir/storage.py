@@ -1,12 +1,15 @@
 """Paths on any file system that Spark can reach, and scratch space shared by the cluster.
 
-Outputs are never overwritten. Each is written under a hidden name and renamed when it is whole, so
-readers see all of it or nothing. Like Spark's own stream checkpoints, that needs atomic renames.
+Each output is written under a hidden name and renamed when it is whole, so readers see all of it or
+nothing. Like Spark's own stream checkpoints, that needs atomic renames.
+
+A process deletes only what it wrote itself. Superseded output of an earlier process is hidden from
+readers in a ``_superseded`` folder and kept there.
 """
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, closing, contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import wraps
@@ -16,7 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_PREFIX = "run-"
+SUPERSEDED = "_superseded"
+
+# How the names of the files that Spark writes begin.
+_SPARK_FILES = ("part-", "_SUCCESS")
+
+# The folders that this process has published, with the names that it put into each.
+_published: dict[str, list[str]] = {}
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
@@ -52,6 +61,12 @@ def file_bytes(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(located).getLen() if file_system.isFile(located) else None
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files under ``folder``."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return ``path`` with its scheme and root, so that it means the same on every machine."""
     file_system, located = _locate(spark, path)
@@ -99,28 +114,42 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     with draft_beside(spark, folder) as draft:
         yield draft
         rename(spark, draft, folder)
+    _published[qualified(spark, folder)] = child_names(spark, folder)
 
 
 @contextmanager
 def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new hidden path in the same folder as ``path``, and remove what is left there."""
     draft = f"{qualified(spark, path).rpartition('/')[0]}/_draft-{uuid4().hex}"
-    file_system, located = _locate(spark, draft)
     try:
         yield draft
     finally:
-        file_system.delete(located, True)
+        _delete(spark, draft)
 
 
-def replacing(spark: SparkSession, output: str) -> AbstractContextManager[str]:
-    """Publish a new run in ``output``, which takes the place of earlier ones for all readers."""
-    return publishing(spark, f"{output}/{_RUN_PREFIX}{time_name()}")
+@contextmanager
+def replacing(spark: SparkSession, output: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which takes the place of ``output`` if the block succeeds.
 
+    The two folders are swapped, so a reader never sees a mixture. Files in ``output`` that Spark
+    did not write stay there. The earlier files are retired.
+    """
+    with draft_beside(spark, output) as draft:
+        yield draft
+        written = child_names(spark, draft)
+        if exists(spark, output):
+            _swap(spark, draft, output)
+        else:
+            rename(spark, draft, output)
+    _published[qualified(spark, output)] = written
 
-def current_run(spark: SparkSession, output: str) -> str:
-    """Return the newest run in ``output``, or ``output`` itself if it does not consist of runs."""
-    runs = [name for name in child_names(spark, output) if name.startswith(_RUN_PREFIX)]
-    return f"{output}/{runs[-1]}" if runs else output
+
+def retire(spark: SparkSession, folder: str) -> None:
+    """Take a superseded folder out of use. It is deleted only if this process wrote all of it."""
+    if _published.pop(qualified(spark, folder), None) == child_names(spark, folder):
+        _delete(spark, folder)
+    else:
+        _set_aside(spark, folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -160,8 +189,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in made:
-            file_system, located = _locate(spark, folder)
-            file_system.delete(located, True)
+            _delete(spark, folder)
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -191,6 +219,29 @@ def _store(rows: DataFrame, folder: str, compression: str | None = None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _swap(spark: SparkSession, draft: str, output: str) -> None:
+    earlier = _set_aside(spark, output)
+    rename(spark, draft, output)
+    for name in child_names(spark, earlier):
+        if not name.startswith(_SPARK_FILES):
+            rename(spark, f"{earlier}/{name}", f"{output}/{name}")
+    if _published.get(qualified(spark, output)) == child_names(spark, earlier):
+        _delete(spark, earlier)
+
+
+def _set_aside(spark: SparkSession, folder: str) -> str:
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    make_folder(spark, f"{parent}/{SUPERSEDED}")
+    kept = f"{parent}/{SUPERSEDED}/{name}-{time_name()}"
+    rename(spark, folder, kept)
+    return kept
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweir import schemas
+from newsweir import schemas, storage
 from newsweir.functions.dates import (
     MICROS_PER_SECOND,
     SECONDS_PER_HOUR,
@@ -17,11 +17,13 @@ from newsweir.operators.ranking import top_rows
 from newsweir.operators.rows import with_computed_once
 from newsweir.operators.search import SearchSet
 from newsweir.sinks.batch_tables import Batch, BatchTable, MergedTable, newest_wins
+from newsweir.sinks.files import write_article_csv
+from newsweir.sources.lines import csv_records_of
 from newsweir.streaming.job import AppendingJob, StreamJob
 
 
 class HeadlineLabeler(AppendingJob):
-    """Labels the CSV records that landed since the last run into ``<output>/articles``."""
+    """Labels the numbered lines that landed since the last run into ``<output>/articles``."""
 
     schema = f"line_no bigint, {schemas.all_text(schemas.ARTICLE_FIELDS)}"
 
@@ -35,6 +37,28 @@ class HeadlineLabeler(AppendingJob):
         self.badly_quoted.write(badly_quoted, batch.name)
 
 
+class CsvLabeler(StreamJob):
+    """Labels the raw CSV files that landed since the last run, such as the story archiver's.
+
+    It takes a stream of physical lines, and adds a folder of CSV files with headers to
+    ``<output>/processed`` for each batch.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.processed = f"{output}/processed"
+        schema = "source_file string, headline_no bigint, line string"
+        self.badly_quoted = BatchTable(spark, f"{output}/badly_quoted", schema)
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        spark, folder = rows.sparkSession, f"{self.processed}/batch={batch.name}"
+        if storage.exists(spark, folder):
+            return
+        headlines, badly_quoted = articles.parse_lines(csv_records_of(rows))
+        self.badly_quoted.write(badly_quoted, batch.name)
+        with storage.publishing(spark, folder) as draft:
+            write_article_csv(articles.label(headlines), draft)
+
+
 class LiveTotals(AppendingJob):
     """Publishes the article totals and sentiment percentages after every batch."""
 

@@ -2,10 +2,11 @@
 
 import logging
 from itertools import takewhile
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.entities import LEAD_CHARS
@@ -13,15 +14,41 @@ from newsweir.functions.text import clean_text
 from newsweir.models.topics import MIN_DOCUMENTS, TopicModel, count_vectors
 from newsweir.operators import messages
 from newsweir.operators.mentions import Tagger
-from newsweir.operators.ranking import first_per_key
 from newsweir.operators.terms import StopList
-from newsweir.sinks.batch_tables import Batch
+from newsweir.sinks.batch_tables import Batch, BatchTable
 from newsweir.sinks.result_tables import EntitiesTable, Quarantine, TopicsTable
 from newsweir.storage import materialize
 from newsweir.streaming.job import AppendingJob, StreamJob
 
 logger = logging.getLogger(__name__)
 
+_STORED_FIELDS = dict.fromkeys(("id", "subreddit", "text"), "string")
+
+
+class Admission(NamedTuple):
+    """The posts of a batch that may be stored, with the numbers of all and of rejected messages."""
+
+    posts: DataFrame
+    messages: int
+    rejected: int
+
+
+class BatchFigures(BatchTable):
+    """One row for each batch of the post stream that held a message."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = (
+            "batch_no int, messages bigint, accepted bigint, rejected bigint, entity_rows bigint, "
+            "trained_on bigint, topic_rows bigint, waiting bigint"
+        )
+        super().__init__(spark, path, schema)
+
+    def publish(self, batch: Batch, counts: dict[str, int]) -> None:
+        """Store the counts of a batch, which is numbered from 1."""
+        values = [f"{count}L AS {name}" for name, count in counts.items()]
+        row = self.spark.range(0, 1, 1, 1).selectExpr(f"{batch.number + 1} AS batch_no", *values)
+        self.write(row, batch.name)
+
 
 class PostReceipts(AppendingJob):
     """Records where in the log each post was read, to check a consumer's coverage."""
@@ -63,23 +90,26 @@ class EntityStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-        return messages.validate_posts(stream).select(
-            *messages.ARRIVAL_ORDER, "id", "subreddit", "text", "reason", rejected_payload
+        return messages.validate_posts(stream, _STORED_FIELDS).select(
+            *messages.ARRIVAL_ORDER, *_STORED_FIELDS, "reason", rejected_payload
         )
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.admit(rows, batch)
+        self.entities.tidy()
 
-    def admit(self, rows: DataFrame, batch: Batch) -> DataFrame | None:
-        """Store a batch and return its accepted posts; None if it has no messages at all."""
-        if rows.isEmpty():
+    def admit(self, rows: DataFrame, batch: Batch) -> Admission | None:
+        """Store a batch and say what it held; None if it has no messages at all."""
+        rows = materialize(rows)
+        total, with_reason = rows.agg(F.count("*"), F.count("reason")).first()
+        if not total:
             return None
-        accepted, rejected = messages.split_by_reason(materialize(rows))
+        accepted, rejected = messages.split_by_reason(rows)
         self.quarantine.write(rejected, batch.name)
         texts = accepted.select("message_id", F.col("id").alias("post_id"), "text")
         mentions = self._tagger.mentions(texts, "message_id", self._lead_chars)
         self.entities.append(mentions, batch.name)
-        return accepted
+        return Admission(accepted, total, with_reason)
 
 
 class PostStream(StreamJob):
@@ -88,7 +118,7 @@ class PostStream(StreamJob):
     The posts that wait are the staged batches since the last batch that wrote topics. So there is
     no state besides the tables, and writing the topics is what ends the wait.
 
-    Each model numbers its topics anew; ``model_version`` is the number of the batch that made it.
+    Each model numbers its topics anew; ``model_version`` goes on from the table's last one.
     """
 
     def __init__(
@@ -97,57 +127,88 @@ class PostStream(StreamJob):
         staging: PostStaging,
         stop_list: StopList,
         topics: TopicsTable,
+        figures: BatchFigures,
         minimum: int = MIN_DOCUMENTS,
     ):
         self._entity_stream = entity_stream
         self._staging = staging
         self._stop_list = stop_list
         self._minimum = minimum
+        self._last_version: int | None = None
         self.topics = topics
+        self.figures = figures
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._entity_stream.transform(stream)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        if self.topics.has(batch.name):
-            return
-        accepted = self._entity_stream.admit(rows, batch)
-        if accepted is not None:
-            self._staging.store(accepted, batch)
-            self._train_if_due(batch)
+        # The figures are written last, and until then nothing that they count is cleared away.
+        if not self.figures.has(batch.name):
+            admission = self._entity_stream.admit(rows, batch)
+            if admission is None:
+                return
+            self._staging.store(admission.posts, batch)
+            self._report(batch, admission, self._train_if_due(batch))
+        staged = self._staging.table.batches()
+        self._staging.table.retire(staged[: len(staged) - len(self._untrained())])
+        self.topics.tidy()
+        self._entity_stream.entities.tidy()
 
     def waiting(self) -> DataFrame:
         """Read the posts that no model has been trained on yet."""
-        newest_first = reversed(self._staging.table.batches())
-        untrained = takewhile(lambda name: not self.topics.has(name), newest_first)
-        return self._staging.table.read(list(untrained))
+        return self._staging.table.read(self._untrained())
 
     def summary(self) -> DataFrame:
         """Summarize each post that the tables did not start with; its topic is null if it waits."""
-        staged = self._staging.read().drop("cleaned_text").withColumnRenamed("id", "post_id")
-        topic = ("model_version", "topic_id", "topic_words")
-        stored = self.topics.read_with_origin().select("post_id", "added", *topic)
-        new = (
-            first_per_key(staged, ["post_id"], messages.ARRIVAL_ORDER)
-            .join(first_per_key(stored, ["post_id"], ["added"]), "post_id", "left")
-            .where(F.coalesce("added", F.lit(True)))
+        waiting = self.waiting().drop("cleaned_text").withColumnRenamed("id", "post_id")
+        trained = self.topics.read_with_origin().where("added")
+        new = trained.unionByName(
+            self.topics.new_posts(waiting, messages.ARRIVAL_ORDER), allowMissingColumns=True
+        )
+        return self._entity_stream.entities.with_added_mentions(new).select(
+            "post_id", "subreddit", "mention_count", "model_version", "topic_id", "topic_words"
         )
-        counted = self._entity_stream.entities.with_added_mentions(new)
-        return counted.select("post_id", "subreddit", "mention_count", *topic)
 
-    def _train_if_due(self, batch: Batch) -> None:
-        waiting = self.waiting().withColumnsRenamed({"id": "post_id", "cleaned_text": "text"})
-        documents = self._stop_list.with_terms(waiting, "message_id")
+    def _untrained(self, before: str | None = None) -> list[str]:
+        newest_first = reversed(self._staging.table.batches(before))
+        return list(takewhile(lambda name: not self.topics.has(name), newest_first))
+
+    def _train_if_due(self, batch: Batch) -> int:
+        """Train if enough posts wait with this batch's, and return how many those are."""
+        waiting = self._staging.table.read([*self._untrained(before=batch.name), batch.name])
+        count = waiting.count()
+        if count >= self._minimum and not self.topics.has(batch.name):
+            self._train(waiting, batch)
+        return count
+
+    def _train(self, waiting: DataFrame, batch: Batch) -> None:
+        posts = waiting.withColumnsRenamed({"id": "post_id", "cleaned_text": "text"})
+        documents = self._stop_list.with_terms(posts, "message_id")
         try:
             counts = materialize(
                 count_vectors(documents, "post_id", "subreddit", *messages.ARRIVAL_ORDER)
             )
             model = TopicModel.fit(counts, self._minimum)
         except (Py4JJavaError, PySparkException):
-            logger.exception("Training failed in batch %d; its posts keep waiting.", batch.number)
+            logger.exception("Training failed in batch %s; its posts keep waiting.", batch.name)
             return
-        if model is not None:
-            version = F.lit(batch.number).cast("bigint")
-            assigned = model.assign(counts).drop("topic_mix").withColumn("model_version", version)
-            self.topics.insert_once(assigned, messages.ARRIVAL_ORDER, batch.name)
-            logger.info("Batch %d trained a model and stored its topics.", batch.number)
+        version = (self._last_version or self.topics.last_version()) + 1
+        assigned = model.assign(counts).drop("topic_mix")
+        assigned = assigned.withColumn("model_version", F.lit(version).cast("bigint"))
+        self.topics.insert_once(assigned, messages.ARRIVAL_ORDER, batch.name)
+        self._last_version = version
+
+    def _report(self, batch: Batch, admission: Admission, gathered: int) -> None:
+        trained_on = gathered if self.topics.has(batch.name) else 0
+        counts = {
+            "messages": admission.messages,
+            "accepted": admission.messages - admission.rejected,
+            "rejected": admission.rejected,
+            "entity_rows": self._entity_stream.entities.read([batch.name]).count(),
+            "trained_on": trained_on,
+            "topic_rows": self.topics.read([batch.name]).count() if trained_on else 0,
+            "waiting": gathered - trained_on,
+        }
+        self.figures.publish(batch, counts)
+        listed = ", ".join(f"{name} {count}" for name, count in counts.items())
+        logger.info("Batch %d: %s of the %d needed.", batch.number + 1, listed, self._minimum)

@@ -6,6 +6,7 @@ range and stops when it has caught up, so every replay also resumes from saved p
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
@@ -65,6 +66,13 @@ def even_ranges(table: DataFrame, order: str, parts: int) -> list[Column]:
     return [value <= cuts[0], *between, value > cuts[-1]]
 
 
+def periods(order: str, starts: Sequence[datetime]) -> list[Column]:
+    """Return conditions for the time before the first of ``starts`` and from each one on."""
+    moment = F.col(order)
+    between = [(moment >= start) & (moment < end) for start, end in pairwise(starts)]
+    return [moment < starts[0], *between, moment >= starts[-1]]
+
+
 def fresh_settings(spark: SparkSession) -> StreamSettings:
     """Return the settings of a job that starts anew, with its progress in scratch space."""
     return StreamSettings(scratch_folder(spark, "progress"), until_caught_up=True)

@@ -1,5 +1,6 @@
 """Streams that move stories: publishing, archiving, dropping repeats and tracking edits."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,11 @@ from newsweir.sinks.batch_tables import Batch, MergedTable
 from newsweir.sinks.files import write_raw_csv
 from newsweir.sinks.result_tables import Quarantine
 from newsweir.sources import feeds
+from newsweir.sources.lines import with_line_numbers
 from newsweir.streaming.job import AppendingJob, StreamJob
 
 LOG_ORDER = ("arrived_at", "log_offset", "log_partition")
+LOG_PARTITIONS = 256
 
 
 def first_of_each(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -40,20 +43,69 @@ def first_of_each(stream: DataFrame, key: str, order: Sequence[str]) -> DataFram
 
 
 class StoryPublisher(AppendingJob):
-    """Sends each story from the top of the listing once, as JSON, to a topic or a folder."""
+    """Appends each story from the top of the listing once, as JSON, to a log in a folder."""
 
     schema = schemas.MESSAGES
     output_mode = "update"
 
+    def __init__(self, spark: SparkSession, output: str, partitions: int = LOG_PARTITIONS):
+        super().__init__(spark, output)
+        self._partitions = partitions
+        self._next_offsets: Counter[int] = Counter()
+        self._read_up_to = ""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _new_stories(stream)
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        # The whole log is read after a start, and from then on only the batch before this one.
+        if unread := [name for name in self.table.batches(batch.name) if name > self._read_up_to]:
+            ends = self.table.read(unread).groupBy("log_partition").agg(F.max("log_offset") + 1)
+            self._next_offsets |= Counter(dict(ends.collect()))
+            self._read_up_to = unread[-1]
+        next_offsets = [self._next_offsets[partition] for partition in range(self._partitions)]
+        super().store(listings.append_to_log(rows, next_offsets), batch)
+
+
+class TopicPublisher(StreamJob):
+    """Sends each story from the top of the listing once, as JSON, to a broker's topic.
+
+    Each sent batch leaves a mark in ``receipts``, so only a stop during a send can repeat it.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, topic: str, receipts: str):
+        self._topic = topic
+        self._receipts = receipts
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        entries = listings.publishable(stream)
-        return listings.as_messages(first_of_each(entries, "story_id", listings.ENTRY_ORDER))
+        return _new_stories(stream)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        if feeds.is_topic(self.table.path):
-            feeds.send_to_topic(rows, self.table.path)
+        spark, receipt = rows.sparkSession, f"{self._receipts}/{batch.name}"
+        if storage.exists(spark, receipt):
+            # Computing the rows is what records their ids as seen.
+            rows.write.format("noop").mode("append").save()
         else:
-            super().store(rows, batch)
+            feeds.send_to_topic(rows, self._topic)
+            storage.make_folder(spark, receipt)
+
+
+class StoryLineLoader(AppendingJob):
+    """Stores every line of JSON-lines files, decoded as a story, with its file and line number."""
+
+    schema = (
+        "source_file string, line_no bigint, readable boolean, id string, title string, "
+        "url string, score int, timestamp bigint, text string"
+    )
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        fields = schemas.STORY_FIELDS | {"id": "string"}
+        return messages.decode(feeds.lines_as_messages(stream), fields).drop("payload")
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        super().store(with_line_numbers(storage.materialize(rows), "log_offset"), batch)
 
 
 class StoryArchiver(StreamJob):
@@ -141,3 +193,8 @@ class StoryTracker(StreamJob):
         return self.table.read().select(
             "story_id", "story.*", "first_seen_at", F.col("polled_at").alias("last_seen_at")
         )
+
+
+def _new_stories(polls: DataFrame) -> DataFrame:
+    entries = listings.publishable(polls)
+    return listings.as_messages(first_of_each(entries, "story_id", listings.ENTRY_ORDER))

@@ -2,13 +2,16 @@
 
 import re
 import shutil
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from newsweir.cli import build_parser, main
 from newsweir.plans.catalog import named_queries
+from newsweir.schemas import ARTICLE_FIELDS
 from newsweir.session import DEFAULTS
+from newsweir.sources.files import read_processed_csv
 from tests.support import tuples
 
 
@@ -38,6 +41,13 @@ def test_the_steps_one_by_one_give_the_dashboard_of_the_named_query(spark, run,
     assert tuples(by_steps) == tuples(by_query)
     assert by_steps.first().total > 0
 
+    run("label-new-headlines --source {work}/raw --output {work}/new --progress {work}/seen --once")
+    at_once, as_landed = (
+        tuples(read_processed_csv(spark, f"{tmp_path}/{folder}"), *ARTICLE_FIELDS)
+        for folder in ("processed", "new/processed")
+    )
+    assert as_landed == at_once
+
 
 def test_the_post_stream_fills_its_tables_once(spark, run, tmp_path):
     tables = " --topics {work}/topics --entities {work}/entities"
@@ -57,6 +67,11 @@ def test_the_post_stream_fills_its_tables_once(spark, run, tmp_path):
     assert all(contents[0]) and contents[0] == contents[1]
     assert {"stored", "escaped"} <= {row[1] for row in contents[0][0]}
 
+    run("compact-tables" + tables)
+    run("look-up-posts stored escaped absent --output {work}/found" + tables)
+    found = set(tuples(spark.read.parquet(f"{tmp_path}/found"), "post_id", "source"))
+    assert found == {("absent", "none"), *product(("escaped", "stored"), ("entities", "topics"))}
+
 
 def test_an_invalid_keyword_ends_with_a_plain_message(run):
     with pytest.raises(SystemExit, match="no valid regular expression"):

@@ -1,7 +1,6 @@
 """The per-row rules, against examples and against plain Python."""
 
 import csv
-import io
 import json
 import re
 from datetime import date
@@ -10,11 +9,11 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
-from newsweir.functions import csv_records, dates, entities, numbers, sentiment, text, vectors
+from newsweir.functions import dates, entities, numbers, sentiment, text, vectors
 from newsweir.operators.articles import parse_lines
 from newsweir.operators.messages import decode
+from newsweir.sources.files import read_raw_lines
 from tests import odd_rows
 from tests.support import at, evaluate, messages, table, tuples
 
@@ -123,28 +122,17 @@ def test_sparse_vectors_keep_their_values_exactly():
 
 @few_batches
 @given(TEXT_BATCHES)
-def test_records_of_pythons_csv_writer_are_split_and_parsed_back(values):
-    records = list(zip(values, values[1:], values[2:], strict=False))
-    written = io.StringIO()
-    csv.writer(written).writerows(records)
-    file = table("text string", [(written.getvalue(),)])
-    headlines, badly_quoted = parse_lines(
-        file.select(F.posexplode(csv_records.split_records(file.text)).alias("line_no", "line"))
-    )
-    expected = [(no, *(value or None for value in record)) for no, record in enumerate(records)]
-    assert tuples(headlines) == expected
+def test_records_of_pythons_csv_writer_are_split_and_parsed_back(spark, tmp_path_factory, values):
+    records = [("first", "", ""), *zip(values, values[1:], values[2:], strict=False)]
+    path = tmp_path_factory.mktemp("csv") / "raw.csv"
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(records)
+    headlines, badly_quoted = parse_lines(read_raw_lines(spark, str(path)))
+    expected = [tuple(value or None for value in record) for record in records]
+    assert [row[2:] for row in tuples(headlines)] == expected
     assert badly_quoted.isEmpty()
 
 
-def test_an_unclosed_quote_does_not_swallow_the_next_records():
-    # The corrupted record is made up for the test.
-    assert evaluate(csv_records.split_records, ['a,"cut\r\nb,c\n']) == [['a,"cut', "b,c"]]
-
-
-def test_only_a_files_own_byte_order_mark_is_dropped():
-    assert evaluate(csv_records.split_records, ['\ufeff"a"\n\ufeffb']) == [['"a"', "\ufeffb"]]
-
-
 def test_a_payload_is_readable_exactly_if_python_reads_an_object():
     def is_object(payload):
         try:
@@ -153,10 +141,25 @@ def test_a_payload_is_readable_exactly_if_python_reads_an_object():
             return False
 
     sent = messages(odd_rows.BROKEN_PAYLOADS + odd_rows.UNUSUAL_PAYLOADS)
-    for payload, readable in tuples(decode(sent, {"text": "string"}), "payload", "readable"):
-        assert readable == is_object(payload), payload
+    for fields in ({"text": "string"}, {"score": "int"}):
+        for payload, readable in tuples(decode(sent, fields), "payload", "readable"):
+            assert readable == is_object(payload), payload
 
 
 def test_of_a_repeated_key_the_last_counts():
     sent = messages(['{"text": "a", "score": 1, "text": null, "score": 2}'])
     assert tuples(decode(sent, {"text": "string", "score": "int"}), "text", "score") == [(None, 2)]
+
+
+def test_numbers_in_text_fields_keep_their_spelling():
+    spellings = ["10000000.0", "1.50", "1.5", "1e3", "-0", "1E400", "42", '"n1.50"', '"1.5"']
+    sent = messages(f'{{"other": "\\" -1", "id": {one}, "score": 7}}' for one in spellings)
+    decoded = decode(sent, {"id": "string", "score": "int"})
+    assert tuples(decoded, "id", "score") == sorted((one.strip('"'), 7) for one in spellings)
+
+
+def test_a_bad_score_is_null_whichever_way_the_payload_is_read():
+    scores = ['{"k": 1, "k": 2}', '"12"', '"n12"', "3.0", "1e2", "2147483648", "true", "[1]"]
+    sent = messages(f'{{"id": {id_}, "score": {one}}}' for one in scores for id_ in ("1", "1.0"))
+    decoded = decode(sent, {"id": "string", "score": "int"})
+    assert set(tuples(decoded, "readable", "score")) == {(True, None)}

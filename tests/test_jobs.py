@@ -1,11 +1,10 @@
 """Batch jobs: what they leave behind, and what a rerun or a restart does to it."""
 
 import json
-from pathlib import Path
 
 import pytest
 
-from newsweir import schemas, storage
+from newsweir import schemas
 from newsweir.jobs import headlines, posts
 from newsweir.operators.articles import label, parse_lines
 from newsweir.plans import entities_sql, inputs
@@ -23,20 +22,11 @@ def test_labelling_previews_sets_aside_and_replaces(spark, tmp_path, capsys):
         output = headlines.label_headlines(table("line string", zip(lines)), str(tmp_path))
     processed = files.read_processed_csv(spark, output)
     assert tuples(processed, "time", "sentiment") == [("2", "positive")]
+    assert tuples(spark.read.csv(output, header=True), "time") == [("2",)]
     assert tuples(read_parquet(spark, f"{tmp_path}/badly_quoted", "line string")) == [('"cut off',)]
     assert long_title in capsys.readouterr().out
 
 
-def test_a_huge_raw_file_is_split_at_a_named_line_end(spark, tmp_path, setting):
-    setting("spark.sql.files.maxPartitionBytes", "200")
-    records = [f'"title\n{number}",u,1' for number in range(60)]
-    raw = tmp_path / "raw.csv"
-    raw.write_bytes("".join(f"{record}\r\n" for record in records).encode())
-    lines = files.read_raw_lines(spark, str(raw), files.LINE_ENDS["crlf"])
-    assert lines.select("source_file").distinct().count() > 1
-    assert [row.line for row in lines.orderBy(*files.FILE_ORDER).collect()] == records
-
-
 def test_both_readers_of_the_raw_csv_keep_a_titles_first_character(spark, tmp_path):
     records, folder = [("\ufefftitle", None, "1")], f"{tmp_path}/raw"
     write_raw_csv(table(schemas.all_text(schemas.HEADLINE_FIELDS), records), folder)
@@ -54,8 +44,8 @@ def test_a_missing_processed_file_gives_empty_results(spark, tmp_path):
 def test_each_exported_file_is_a_json_array_of_bounded_size(spark, tmp_path, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     articles = label(table(schemas.HEADLINES, [(n, f"title {n}", "", "") for n in range(20)]))
-    write_json_records(articles.coalesce(1), str(tmp_path), file_bytes=300)
-    written = Path(storage.current_run(spark, str(tmp_path))).glob("part-*")
+    write_json_records(articles.coalesce(1), f"{tmp_path}/out", file_bytes=300)
+    written = tmp_path.glob("out/part-*")
     arrays = [json.loads(file.read_text()) for file in written]
     assert list(map(len, arrays)) == [4] * 5
     assert {tuple(record) for array in arrays for record in array} == {schemas.ARTICLE_FIELDS}

@@ -1,5 +1,6 @@
 """The entity taggers and the sentiment classifier, scored on texts that they have not seen."""
 
+import math
 import re
 
 import pytest
@@ -16,10 +17,10 @@ from newsweir.sources.tables import read_table
 from tests.support import data_folder, table, tuples, write_tables
 
 
-def assert_well_formed(spans, texts):
+def assert_well_formed(spans, texts, reach=LEAD_CHARS):
     reached = {}
     for key, start, end, name, label in spans:
-        assert reached.get(key, 0) <= start < end <= LEAD_CHARS
+        assert reached.get(key, 0) <= start < end <= reach
         assert texts[key][start:end] == name and label in ENTITY_LABELS
         reached[key] = end
 
@@ -55,10 +56,11 @@ def test_the_tagger_learns_names_and_contexts(either_join, spark, tmp_path):
 
 def test_a_tagger_trained_on_odd_marks_tags_odd_posts(spark, odd_folder):
     posts = read_table(spark, odd_folder, "posts")
-    tagged = tuples(entities.entity_model_tagging(spark, odd_folder))
+    tagged = tuples(entities.entity_learned_tagging(spark, odd_folder))
     assert {row[:2] for row in tagged} <= set(tuples(posts, "post_no", "id"))
     found = [(post_no, *span) for post_no, _, *span in tagged]
-    assert_well_formed(found, dict(tuples(posts, "post_no", "text")))
+    assert_well_formed(found, dict(tuples(posts, "post_no", "text")), math.inf)
+    assert any(start > LEAD_CHARS for _, start, *_ in found)
     assert {span[3:] for span in found} == {("Ada", "PERSON"), ("Jordan", "GPE")}
 
 
@@ -69,6 +71,21 @@ def test_the_taggers_accuracy_is_counted_per_label(spark, odd_folder):
     assert scores["EVENT"] == (0, 0, 0, None, None)
 
 
+def test_a_mark_at_character_1500_is_learned_and_found(spark, tmp_path):
+    rows = [(text_id, "x " * 750 + "Zed", None, [(1500, 1503, "ORG")]) for text_id in (1, 5)]
+    folder = write_tables(tmp_path, {"labeled_texts": rows})
+    assert ("ORG", 1, 1, 1, 1.0, 1.0) in tuples(entities.entity_tagger_accuracy(spark, folder))
+    assert entities.entity_tagger_training(spark, folder).isEmpty()
+
+
+def test_new_names_are_found_all_through_a_very_long_text(spark):
+    names = ["Ada Lovel", "Bo Finch", "Cy Marsh", "Di Stone"]
+    training = [(0, f"we told {name} so", None, [(8, 8 + len(name), "PERSON")]) for name in names]
+    tagger = EntityTagger.fit(table(schemas.LABELED_TEXTS, training))
+    found = tagger.mentions(table("n int, text string", [(1, "we told Jo Kerr so " * 20_000)]), "n")
+    assert tuples(found, "start_char") == [(8 + 19 * n,) for n in range(20_000)]
+
+
 def test_a_pretrained_model_sees_the_lead_and_only_kept_labels_stay():
     def load():
         pattern = re.compile("(?P<PERSON>Ada)|(?P<DATE>Monday)")
@@ -82,15 +99,15 @@ def test_a_pretrained_model_sees_the_lead_and_only_kept_labels_stay():
     assert tuples(tagger.mentions(rows, "n"), "n", "start_char") == [(1, 2), (2, LEAD_CHARS)]
 
 
-def test_a_setting_names_the_users_own_model(spark, odd_folder, tmp_path, setting):
+def test_a_tagger_can_be_the_users_own_model(spark, odd_folder, tmp_path):
     # The model is made up for the test: it takes every first character for an organisation.
     module = tmp_path / "first_character.py"
     module.write_text("def load():\n    return lambda texts: [[(0, 1, 'ORG')] for _ in texts]\n")
     spark.sparkContext.addPyFile(str(module))
-    setting(entities.ENTITY_MODEL_SETTING, "python:first_character:load")
-    texts = tuples(read_table(spark, odd_folder, "posts"), "post_no", "text")
-    found = tuples(entities.entity_model_tagging(spark, odd_folder), "post_no", "entity_text")
-    assert found == [(post_no, text[0]) for post_no, text in texts if text]
+    texts = read_table(spark, odd_folder, "posts").select("post_no", "text")
+    found = open_tagger(spark, "python:first_character:load").mentions(texts, "post_no")
+    expected = [(post_no, text[0]) for post_no, text in tuples(texts) if text]
+    assert tuples(found, "post_no", "entity_text") == expected
 
 
 def test_the_classifier_beats_the_commonest_label_on_held_out_texts(spark):

@@ -29,8 +29,10 @@ def test_weighing_does_not_shuffle_the_documents(plan_of, query):
     assert "hashpartitioning" not in plan_of(query)
 
 
-def test_a_payload_is_parsed_once(plan_of):
-    assert plan_of(feeds.post_messages_decode).count("from_json") == 1
+def test_a_payload_is_parsed_once_and_only_a_doubtful_one_again(plan_of):
+    again, _ = (x for x in plan_of(feeds.post_messages_decode).splitlines() if "from_json" in x)
+    assert re.search(r"explode\(array\(transform\(CASE WHEN .*from_json", again)
+    assert plan_of(feeds.post_messages_decode).count("from_json") == 2
 
 
 def test_offset_gaps_do_not_read_the_payloads(plan_of):
@@ -45,8 +47,7 @@ def test_only_words_that_start_a_name_are_located(plan_of):
 def test_a_small_batch_narrows_the_topics_table_in_its_scan(plan_of):
     batch = table("post_id string, turn int", [("k", 1), ("m", 2)])
     plan = plan_of(lambda *folder: inputs.working_topics(*folder).new_posts(batch, ["turn"]))
-    assert "GreaterThanOrEqual(post_id,k), LessThanOrEqual(post_id,m)" in plan
-    assert "hashpartitioning" not in plan[plan.index("LeftSemi") :]
+    assert "In(post_id, [k,m])" in plan
 
 
 @pytest.mark.parametrize(

@@ -16,25 +16,45 @@ COUNTS = "key string, n bigint"
 
 
 def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
-    write_table(table(COUNTS, [("old", 1)]), str(tmp_path))
-    before = sorted(tmp_path.iterdir())
-    with pytest.raises(InterruptedError), storage.replacing(spark, str(tmp_path)) as draft:
+    write_table(table(COUNTS, [("old", 1)]), f"{tmp_path}/out")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(InterruptedError), storage.replacing(spark, f"{tmp_path}/out") as draft:
         table(COUNTS, [("new", 2)]).write.parquet(draft)
         raise InterruptedError
-    assert sorted(tmp_path.iterdir()) == before
-    assert tuples(read_parquet(spark, str(tmp_path), COUNTS)) == [("old", 1)]
+    assert sorted(tmp_path.rglob("*")) == before
+    assert tuples(read_parquet(spark, f"{tmp_path}/out", COUNTS)) == [("old", 1)]
 
 
-def test_a_rerun_takes_the_place_of_the_last_and_removes_nothing(spark, tmp_path):
-    notes = tmp_path / "notes.txt"
+def test_a_rerun_takes_the_place_of_the_last_and_leaves_other_files(spark, tmp_path):
+    write_table(table(COUNTS, [("old", 1)]), f"{tmp_path}/out")
+    notes = tmp_path / "out" / "notes.txt"
     notes.write_text("mine")
-    first = write_table(table(COUNTS, [("old", 1)]), str(tmp_path))
-    write_table(table(COUNTS, [("new", 2)]), str(tmp_path))
-    assert tuples(read_parquet(spark, str(tmp_path), COUNTS)) == [("new", 2)]
-    assert tuples(first) == [("old", 1)]
+    write_table(table(COUNTS, [("new", 2)]), f"{tmp_path}/out")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/part-*")) == [("new", 2)]
+    assert {path.parent.name for path in tmp_path.rglob("part-*")} == {"out"}
     assert notes.read_text() == "mine"
 
 
+def test_the_output_of_another_process_is_set_aside_but_not_deleted(spark, tmp_path):
+    table(COUNTS, [("old", 1)]).write.parquet(f"{tmp_path}/out")
+    write_table(table(COUNTS, [("new", 2)]), f"{tmp_path}/out")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out", recursiveFileLookup=True)) == [("new", 2)]
+    (kept,) = (tmp_path / storage.SUPERSEDED).iterdir()
+    assert tuples(spark.read.parquet(str(kept))) == [("old", 1)]
+
+
+def test_a_materialized_result_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    @storage.materialized
+    def doubled():
+        steps.append(storage.materialize(spark.range(2)))
+        return steps[0].selectExpr("2 * id AS twice")
+
+    assert tuples(doubled()) == [(0,), (2,)]
+    assert not any(storage.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_of_two_writers_to_one_folder_the_second_fails(spark, tmp_path):
     with pytest.raises(OSError), storage.publishing(spark, f"{tmp_path}/part") as draft:
         Path(draft).mkdir()

@@ -2,14 +2,16 @@
 
 import os
 import time
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
 from newsweir import schemas
 from newsweir.models.topics import TOPICS, TopicModel
+from newsweir.operators.feed_health import offset_gaps
 from newsweir.plans import inputs, shared_sql, streams, streams_sql
 from newsweir.sinks.result_tables import Quarantine
 from newsweir.sources import feeds
@@ -41,20 +43,28 @@ def every_batch_crashes_once(monkeypatch):
 
 
 @pytest.fixture
-def post_stream(spark, odd_folder, tmp_path):
+def start_post_stream(spark, odd_folder, tmp_path):
+    """A function that builds the job anew, as a restart does, over the same tables."""
     entity_stream = posts.EntityStream(
         inputs.dictionary(spark, odd_folder),
         inputs.working_entities(spark, odd_folder),
         Quarantine(spark, f"{tmp_path}/quarantine"),
     )
-    return posts.PostStream(
+    return partial(
+        posts.PostStream,
         entity_stream,
         posts.PostStaging(spark, f"{tmp_path}/staged"),
         inputs.stop_list(spark, odd_folder),
         inputs.working_topics(spark, odd_folder),
+        posts.BatchFigures(spark, f"{tmp_path}/figures"),
     )
 
 
+@pytest.fixture
+def post_stream(start_post_stream):
+    return start_post_stream()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -64,6 +74,12 @@ def post_stream(spark, odd_folder, tmp_path):
         streams.stream_sentiment_metrics,
         streams.stream_top_keywords,
         streams.stream_term_idf,
+        streams.story_latest_upsert,
+        streams.stream_headline_labels,
+        streams.stream_hourly_sentiment,
+        streams.stream_search_alerts,
+        streams.stream_entity_windows,
+        streams.stream_tfidf_scoring,
     ],
 )
 def test_crashes_change_nothing(spark, odd_folder, every_batch_crashes_once, query):
@@ -96,6 +112,74 @@ def test_posts_wait_across_crashes_until_there_are_fifty(spark, post_stream):
     assert [found[post_id].mention_count for post_id in ("n0", "n1", "n2", "n51")] == [1, 0, 1, 1]
     assert found["n2"].topic_id == 0
     assert post_stream.topics.read_with_origin().where("added").count() == 48
+    assert tuples(post_stream.figures.read().drop("batch")) == [
+        (1, 47, 47, 0, 16, 0, 0, 47),
+        (2, 3, 2, 1, 1, 0, 0, 49),
+        (4, 1, 1, 0, 0, 50, 48, 0),
+        (5, 1, 1, 0, 1, 0, 0, 1),
+    ]
+
+
+def test_versions_go_on_after_fresh_progress_and_trained_posts_leave_the_staging(
+    spark, start_post_stream, tmp_path
+):
+    for first in (0, 50):
+        Inbox(spark).run(start_post_stream(), some_posts(first, 50))
+    versions = start_post_stream().summary().groupBy("model_version").count()
+    assert tuples(versions) == [(1, 50), (2, 50)]
+    assert not list(tmp_path.glob("staged/*"))
+
+
+def test_a_stop_between_training_and_reporting_keeps_the_figures(
+    spark, start_post_stream, monkeypatch
+):
+    inbox = Inbox(spark)
+    stream = inbox.deliver(some_posts(0, 50))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.delattr(posts.BatchFigures, "publish")
+        start_post_stream().run(stream, inbox.settings)
+    start_post_stream().run(stream, inbox.settings)
+    figures = start_post_stream().figures.read().drop("batch")
+    assert tuples(figures) == [(1, 50, 50, 0, 17, 50, 50, 0)]
+
+
+def test_topic_scoring_labels_each_post_once(spark, odd_folder, every_batch_crashes_once):
+    sent = open_duckdb(odd_folder).execute(streams_sql.POST_STREAM_RESTART).fetchall()
+    labelled = tuples(streams.stream_topic_scoring(spark, odd_folder), "message_id")
+    assert labelled == sorted(row[:1] for row in sent)
+
+
+def test_landed_csv_files_are_labelled_once(spark, tmp_path):
+    job, settings = dashboard.CsvLabeler(spark, str(tmp_path)), replay.fresh_settings(spark)
+    (tmp_path / "raw").mkdir()
+    # The second record is deliberately cut off.
+    (tmp_path / "raw" / "a.csv").write_text('"a\nwin",u,1\n"cut\n')
+    replay.run_with_crash(job, feeds.stream_lines(spark, f"{tmp_path}/raw"), settings)
+    job.run(feeds.stream_lines(spark, f"{tmp_path}/raw"), settings)
+    processed = spark.read.csv(job.processed, header=True, multiLine=True)
+    assert tuples(processed, "title", "sentiment") == [("a\nwin", "positive")]
+    assert tuples(job.badly_quoted.read(), "line") == [('"cut',)]
+
+
+def test_a_published_log_has_consecutive_offsets(spark, odd_folder, tmp_path):
+    job = stories.StoryPublisher(spark, str(tmp_path), partitions=2)
+    replay.Archive(spark, odd_folder, "story_listings", "polled_at").replay(job, parts=3)
+    places = tuples(job.read(), "log_partition", "log_offset")
+    sizes = sorted(Counter(partition for partition, _ in places).items())
+    assert places == [(partition, offset) for partition, size in sizes for offset in range(size)]
+    assert offset_gaps(job.read().selectExpr("*", "'story' AS feed")).isEmpty()
+
+
+def test_a_replayed_batch_is_not_sent_again(spark, tmp_path, monkeypatch):
+    def poll(*story_ids):
+        return table(schemas.STORY_LISTINGS, [(1, at(), n, n, ("a", "", 1, 1)) for n in story_ids])
+
+    sent, inbox = [], Inbox(spark)
+    monkeypatch.setattr(feeds, "send_to_topic", lambda rows, _: sent.extend(tuples(rows)))
+    job = stories.TopicPublisher("kafka://nowhere/stories", str(tmp_path))
+    inbox.run_with_crash(job, poll(1, 2))
+    inbox.run(job, poll(2, 3))
+    assert [message[0] for message in sent] == [1, 2, 3]
 
 
 def test_the_post_stream_summarizes_each_new_id(spark, odd_folder):
