@@ -16,6 +16,9 @@ from newsweir.sources.tables import empty_table
 
 COMPACT_EVERY = 100
 
+# Where each batch supersedes the last, this many stay, for readers that have just listed them.
+KEPT_VERSIONS = 10
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -82,6 +85,11 @@ class BatchTable:
         for batch in batches:
             storage.retire(self.spark, self._folder(batch))
 
+    def supersede(self, rows: DataFrame, batch: str) -> None:
+        """Store a batch that takes the place of the earlier ones, and retire the old ones."""
+        self.write(rows, batch)
+        self.retire(self.batches()[:-KEPT_VERSIONS])
+
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -90,7 +98,8 @@ class MergedTable:
     """A table with one row per key, kept current by appending changes and merging on reading.
 
     A batch thus costs what it changes, not what the table holds. Every ``compact_every`` batches
-    the merged table is written whole, and readers start from there.
+    the merged table is written whole, and readers start from there. What preceded the whole
+    copy before that one is then retired.
 
     ``merge`` reduces rows to one per key. It must accept its own output among them.
     """
@@ -117,17 +126,21 @@ class MergedTable:
         newest = changes.withColumn("batch", F.lit(batch.name))
         whole = self._merge(self.unmerged(before=batch.name).unionByName(newest))
         self._log.write(whole, batch.name + self._WHOLE)
+        earlier = self._log.batches(before=batch.name)
+        self._log.retire(earlier[: len(earlier) - len(self._since_whole(earlier))])
 
     def unmerged(self, before: str | None = None) -> DataFrame:
         """Read the last whole copy and the changes since, for filtering ahead of a merge."""
-        names = self._log.batches(before)
-        last_whole = max((name for name in names if name.endswith(self._WHOLE)), default="")
-        return self._log.read([name for name in names if name >= last_whole])
+        return self._log.read(self._since_whole(self._log.batches(before)))
 
     def read(self) -> DataFrame:
         """Read the current row of each key."""
         return self._merge(self.unmerged())
 
+    def _since_whole(self, names: Sequence[str]) -> list[str]:
+        last_whole = max((name for name in names if name.endswith(self._WHOLE)), default="")
+        return [name for name in names if name >= last_whole]
+
 
 def adding_up(*keys: str) -> Merge:
     """Return the merge in which all other columns are counts to be summed."""

@@ -27,6 +27,8 @@ _SPARK_FILES = ("part-", "_SUCCESS")
 # The folders that this process has published, with the names that it put into each.
 _published: dict[str, list[str]] = {}
 
+_PROCESS_ID = uuid4().hex
+_process_folders: set[str] = set()
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 
@@ -163,13 +165,23 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="newsweir-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+def process_folder(spark: SparkSession) -> str:
+    """Return this process's own folder in the shared one. It is removed when the JVM ends."""
+    folder = f"{shared_folder(spark)}/newsweir-{_PROCESS_ID}"
+    if folder not in _process_folders:
+        file_system, located = _locate(spark, folder)
+        file_system.mkdirs(located)
+        file_system.deleteOnExit(located)
+        _process_folders.add(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that nothing has used before."""
-    folder = f"{shared_folder(spark)}/newsweir/{purpose}-{uuid4().hex}"
+    folder = f"{process_folder(spark)}/{purpose}-{uuid4().hex}"
     in_scope = _scope_folders.get()
     if in_scope is not None:
         in_scope.append(folder)

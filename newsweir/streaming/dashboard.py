@@ -71,6 +71,9 @@ class LiveTotals(AppendingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return articles.totals(_articles(stream))
 
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.supersede(rows, batch.name)
+
     def read(self) -> DataFrame:
         """Read the current figures."""
         return self.table.read_newest()
@@ -108,7 +111,7 @@ class LiveKeywords(AppendingJob):
             .agg(F.max("occurrences").alias("occurrences"), F.min("first_seen").alias("first_seen"))
         )
         leaders = top_rows(contenders, keywords.commonest_first(), keywords.TOP_KEYWORDS)
-        super().store(leaders, batch)
+        self.table.supersede(leaders, batch.name)
 
     def read(self) -> DataFrame:
         """Read the current leaders."""

@@ -83,7 +83,7 @@ class TopicLearner(AppendingJob):
         model = previous.updated(counts, self._half_life)
         if model is previous:
             return
-        self._versions.write(model.to_table(rows.sparkSession), batch.name)
+        self._versions.supersede(model.to_table(rows.sparkSession), batch.name)
         history = {
             "model_version": [len(self.table.batches(before=batch.name))] * TOPICS,
             "topic_id": range(TOPICS),

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from newsweir import schemas, storage
+from newsweir.sinks import batch_tables
 from newsweir.sinks.batch_tables import Batch, BatchTable, MergedTable, adding_up, newest_wins
 from newsweir.sinks.files import write_table
 from newsweir.sinks.result_tables import TopicsTable
@@ -101,6 +102,15 @@ def test_compaction_and_replays_leave_a_merged_table_as_it_is(spark, tmp_path, m
         merged.apply(table(COUNTS, [("often", number)]), Batch("start", number))
     assert tuples(merged.read()) == [("often", expected), ("once", 7)]
     assert merged.unmerged().count() == 3
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_only_the_last_versions_of_superseded_figures_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "KEPT_VERSIONS", 2)
+    figures = BatchTable(spark, str(tmp_path), COUNTS)
+    for number in range(4):
+        figures.supersede(table(COUNTS, [("total", number)]), str(number))
+    assert (figures.batches(), tuples(figures.read_newest())) == (["2", "3"], [("total", 3)])
 
 
 def test_the_first_topic_of_a_post_wins(spark, tmp_path):
