@@ -215,7 +215,7 @@ def _top_by_posts(
     entities: DataFrame, topics: DataFrame, group: list[str], count: int
 ) -> DataFrame:
     # Repeats go first, since those of the two tables would multiply in the join.
-    named = materialize(_complete(entities).select("post_id", *ENTITY).distinct())
+    named = _complete(entities).select("post_id", *ENTITY).distinct()
     grouped = materialize(topics.select("post_id", *group).distinct())
     counts = (
         join_lookup(named, grouped, ["post_id"])

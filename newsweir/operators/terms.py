@@ -66,8 +66,11 @@ def bucket_hasher() -> HashingTF:
 
 
 def bucket_counts(documents: DataFrame, *kept: str) -> DataFrame:
-    """Return one row per document and bucket that it uses, with the ``term_count`` there."""
-    hashed = bucket_hasher().transform(documents)
+    """Return one row per document and bucket that it uses, with the ``term_count`` there.
+
+    Documents may bring their hashed ``counts`` in place of ``terms``.
+    """
+    hashed = bucket_hasher().transform(documents) if "terms" in documents.columns else documents
     return hashed.select(*kept, F.inline(sparse_entries(F.col("counts")))).select(
         *kept, F.col("index").alias("bucket"), F.col("value").cast("bigint").alias("term_count")
     )

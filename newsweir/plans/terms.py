@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.text import clean_text
+from newsweir.models.topics import count_vectors
 from newsweir.operators import terms
 from newsweir.plans import inputs
 from newsweir.sources.tables import read_table
@@ -23,7 +24,7 @@ def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each post's hash buckets, which are the topic model's features."""
-    documents = materialize(inputs.documents(spark, data_dir).select("post_no", "terms"))
+    documents = materialize(count_vectors(inputs.documents(spark, data_dir), "post_no"))
     weights = materialize(terms.fit_bucket_weights(documents))
     return terms.weigh_buckets(documents, "post_no", weights)
 

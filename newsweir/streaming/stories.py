@@ -120,9 +120,16 @@ class StoryArchiver(StreamJob):
         self._keep_order = keep_order
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return messages.decode(stream, dict.fromkeys(schemas.HEADLINE_FIELDS, "string"))
+        decoded = messages.decode(stream, dict.fromkeys(schemas.HEADLINE_FIELDS, "string"))
+        return decoded.withColumn("payload", F.when(~F.col("readable"), F.col("payload")))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
+        try:
+            self._archive(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
+    def _archive(self, rows: DataFrame, batch: Batch) -> None:
         headlines = rows.where("readable")
         if self._keep_order:
             headlines = headlines.orderBy(*LOG_ORDER)
