@@ -6,23 +6,30 @@ from collections.abc import Sequence
 
 from newsweir import storage
 from newsweir.cli import batch, streams
+from newsweir.cli.options import Commands
 from newsweir.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return the parser for all subcommands."""
-    parser = argparse.ArgumentParser(
-        prog="newsweir", description="Analyse news and forum feeds on Apache Spark."
-    )
+def build_parser(
+    program: str = "newsweir",
+    purpose: str = "Analyse news and forum feeds on Apache Spark.",
+    groups: Sequence[Commands] = (batch.command, streams.command),
+) -> argparse.ArgumentParser:
+    """Return the parser for some groups of subcommands."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for commands in (batch.command, streams.command):
+    for commands in groups:
         commands.add_to(subcommands)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name."""
+    run_command(build_parser().parse_args(argv))
+
+
+def run_command(args: argparse.Namespace) -> None:
     """Run one subcommand, then remove the scratch tables that it made."""
-    args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsweir").setLevel(logging.INFO)
     spark = build_session(args.command)

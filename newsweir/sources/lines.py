@@ -82,14 +82,12 @@ def csv_records_of(lines: DataFrame) -> DataFrame:
         .when(first_row == _EARLIER, F.col("continued"))
         .when(first_row != _NONE, F.col("lines_before") + first_row)
     )
-    placed = lines.join(settled, list(_PIECE)).select(
-        "source_file", F.expr("lines_before + row AS headline_no"), "line", first_line.alias("first")
-    )
+    placed = lines.join(settled, list(_PIECE)).withColumn("first", first_line)
+    placed = placed.selectExpr("source_file", "lines_before + row AS headline_no", "line", "first")
     in_order = F.sort_array(F.collect_list(F.struct("headline_no", "line")))["line"]
     spanning = placed.where("first IS NOT NULL").groupBy("source_file", "first")
-    records = placed.where("first IS NULL").drop("first").union(
-        spanning.agg(F.array_join(in_order, "\n"))
-    )
+    single = placed.where("first IS NULL").drop("first")
+    records = single.union(spanning.agg(F.array_join(in_order, "\n")))
     bare = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
     return records.withColumn("line", bare)
 

@@ -15,7 +15,7 @@ from newsweir.operators.articles import parse_lines
 from newsweir.operators.messages import decode
 from newsweir.sources.files import read_raw_lines
 from tests import odd_rows
-from tests.support import at, evaluate, messages, table, tuples
+from tests.support import at, evaluate, messages, tuples
 
 # Each example is a whole batch of values, since a Spark job costs the same for one as for many.
 few_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True)

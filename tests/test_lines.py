@@ -51,7 +51,8 @@ def test_any_text_is_cut_as_by_reading_it_from_the_start(spark, tmp_path, settin
     texts = ["".join(chance.choices(fragments, k=150)) for _ in range(10)]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
-    assert records_in(spark, tmp_path) == [x for text in texts for x in RECORD_OR_LINE.findall(text)]
+    expected = [record for text in texts for record in RECORD_OR_LINE.findall(text)]
+    assert records_in(spark, tmp_path) == expected
 
 
 def test_an_unclosed_quote_does_not_swallow_the_next_records(spark, tmp_path):
@@ -82,7 +83,8 @@ def test_a_folder_of_json_lines_is_a_feed_whose_backlog_can_be_skipped(spark, tm
     late, whole = (posts.PostReceipts(spark, f"{tmp_path}/{name}") for name in ("late", "whole"))
     for name in ("old", "new"):
         (inbox / name).write_text(f'{{"id": "{name}", "text": ""}}\n' * 2)
-        late.run(feeds.stream_feed_from_latest(spark, f"jsonl:{inbox}", settings.progress), settings)
+        stream = feeds.stream_feed_from_latest(spark, f"jsonl:{inbox}", settings.progress)
+        late.run(stream, settings)
     assert tuples(late.read(), "id", "log_offset") == [("new", 0), ("new", 1)]
     whole.run(feeds.stream_feed(spark, f"jsonl:{inbox}"), fresh_settings(spark))
     assert len(set(tuples(whole.read(), "message_id"))) == 4
