@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsweir.llm.ragged import Ragged
 from newsweir.llm.tasks import column_function
-from newsweir.llm.words import whole_text
+from newsweir.llm.words import BLOCK_BYTES, whole_text
 
 BUCKETS = 256
 FINGERPRINT_BYTES = 2 + BUCKETS // 4
@@ -91,16 +91,17 @@ def differences(first: pa.Array, second: pa.Array) -> pa.Array:
 def _count_triplets(text: Ragged) -> np.ndarray:
     """Count the triplets of every window that overlaps a text, with zeros beyond its ends."""
     padded = text.padded(0, _WINDOW - 1)
-    windows, cells = len(padded.values), len(text.lengths) * BUCKETS
-    data = np.concatenate([np.zeros(_WINDOW - 1, np.uint32), padded.values])
-    second_bytes, third_bytes = data << 8, data << 16
-    first_cells = padded.owners() * BUCKETS
-
-    counts = np.zeros(cells, np.int64)
-    for (second, third), multiplier in zip(_TRIPLETS, _MULTIPLIERS, strict=True):
-        triplets = data[:windows] | second_bytes[second:][:windows] | third_bytes[third:][:windows]
-        buckets = triplets * np.uint32(multiplier) >> 24
-        counts += np.bincount(first_cells + buckets, minlength=cells)
+    data = np.append(np.zeros(_WINDOW - 1, np.uint8), padded.values)
+    counts = np.zeros(len(text.lengths) * BUCKETS, np.int64)
+    for origin in range(0, len(padded.values), BLOCK_BYTES):
+        first = data[origin : origin + BLOCK_BYTES + _WINDOW - 1].astype(np.uint32)
+        second, third, windows = first << 8, first << 16, len(first) - _WINDOW + 1
+        in_block = np.diff(padded.bounds.clip(origin, origin + windows))
+        cells = np.repeat(np.arange(0, len(counts), BUCKETS), in_block)
+        for (near, far), multiplier in zip(_TRIPLETS, _MULTIPLIERS, strict=True):
+            triplets = first[:windows] | second[near:][:windows] | third[far:][:windows]
+            buckets = triplets * np.uint32(multiplier) >> 24
+            counts += np.bincount(cells + buckets, minlength=len(counts))
     return counts.reshape(-1, BUCKETS)
 
 

@@ -1,6 +1,6 @@
 """Whole texts, their words, and hashes of both."""
 
-from functools import lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,9 @@ from newsweir.llm.ragged import Ragged, byte_set, ranges
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_BYTES = ~byte_set(b" \t\n\v\f\r")
 
+# Work that takes many bytes of memory for each byte of text goes through it in blocks of this size.
+BLOCK_BYTES = 1 << 16
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -44,12 +47,19 @@ def find_runs(texts: Ragged, members: np.ndarray = WORD_BYTES) -> Runs:
 
 def hash_runs(texts: Ragged, runs: Runs) -> Ragged:
     """Return for each text the 64-bit hashes of its runs. Equal bytes give equal hashes."""
-    size = len(texts.values)
-    powers, inverses = _powers(1 << size.bit_length())
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum((texts.values + np.uint8(1)) * powers[:size], out=sums[1:])
-    polynomials = (sums[runs.ends] - sums[runs.starts]) * inverses[runs.starts]
-    return Ragged(scramble(polynomials), runs.bounds)
+    # A run's polynomial is the difference of two prefix sums, shifted back to where it starts.
+    powers, inverses = _powers()
+    before, through, shifts = np.zeros((3, len(runs.starts)), np.uint64)
+    sums = np.zeros(1, np.uint64)
+    for origin in range(0, len(texts.values), BLOCK_BYTES):
+        block = texts.values[origin : origin + BLOCK_BYTES] + np.uint8(1)
+        sums = np.append(sums[-1:], block * powers[: len(block)] * _power(origin)).cumsum()
+        starting = slice(*np.searchsorted(runs.starts, [origin, origin + BLOCK_BYTES]))
+        ending = slice(*np.searchsorted(runs.ends, [origin, origin + BLOCK_BYTES], "right"))
+        before[starting] = sums[runs.starts[starting] - origin]
+        shifts[starting] = inverses[runs.starts[starting] - origin] * _power(-origin)
+        through[ending] = sums[runs.ends[ending] - origin]
+    return Ragged(scramble((through - before) * shifts), runs.bounds)
 
 
 def hash_shingles(words: Ragged, width: int) -> Ragged:
@@ -83,7 +93,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-@lru_cache(maxsize=2)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(int(GOLDEN_GAMMA), -1, 1 << 64))
-    return np.cumprod(np.full(count, GOLDEN_GAMMA)), np.cumprod(np.full(count, inverse))
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(GOLDEN_GAMMA), exponent, 1 << 64))
+
+
+@cache
+def _powers() -> tuple[np.ndarray, ...]:
+    return tuple(np.cumprod(np.full(BLOCK_BYTES, _power(sign))) for sign in (1, -1))
