@@ -43,7 +43,7 @@ class Mix:
 
     Attributes:
         spans: The mix itself. A row puts ``words`` words of a document, from its ``first_word`` on,
-            at ``offset`` in the block of ``slot``. It also has ``doc_id``, ``source`` and ``epoch``.
+            at ``offset`` in the block of ``slot``. It names ``doc_id``, ``source`` and ``epoch``.
         sized: Each input row with its ``size`` and the figures of its source.
     """
 
@@ -54,9 +54,8 @@ class Mix:
     def usage(self) -> DataFrame:
         """Return ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` for every row."""
         taken = self.spans.groupBy("serial").agg(F.sum("words").alias("taken"))
-        return self.sized.join(taken, "serial", "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        used = self.sized.join(taken, "serial", "left").fillna({"taken": 0})
+        return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def repeat(self, documents: DataFrame) -> DataFrame:
         """Return each of the mixed rows, whole, once for each epoch that takes half of it or more.

@@ -26,7 +26,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five best matches, among all other embeddings, of each with an id divisible by 50."""
+    """Give each embedding whose id is divisible by 50 its five best matches among all others."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", top_k.quantize("embedding").alias("vector"))
     queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)

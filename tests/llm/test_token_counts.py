@@ -3,7 +3,6 @@
 import os
 
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
