@@ -54,10 +54,10 @@ def is_found(text: Column, pattern: str) -> Column:
     return search(F.make_valid_utf8(text))
 
 
-def _compile(pattern: str) -> regex.Pattern:
+def _compile(pattern: str) -> "regex.Pattern":
     """Respell the escapes that the two matchers read differently."""
 
-    def respell(escape: regex.Match) -> str:
+    def respell(escape: "regex.Match") -> str:
         if escape["quoted"] is not None:
             return regex.escape(escape["quoted"])
         return {r"\k": r"\g", r"\Z": r"(?=\n?\Z)", r"\z": r"\Z"}.get(escape[0], escape[0])

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsweir.storage import materialize
+from newsweir.storage import materialize, materialized
 
 BROADCAST_BYTES_SETTING = "spark.newsweir.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -75,14 +75,14 @@ def join_lookup(
 
     if frequency is None:
         counted = rows.select(*keys).sample(COUNTED_SHARE, seed=0)
-        by_frequency = counted.groupBy(*keys).count().orderBy(F.desc("count"))
+        uses = counted.groupBy(*keys).agg(F.count("*").alias("_uses"))
     else:
-        by_frequency = table.orderBy(F.desc(frequency))
-    hot_keys = broadcast_if_small(materialize(by_frequency.limit(HOT_KEYS).select(*keys)))
-    hot_entries = materialize(join_null_safe(table, hot_keys, keys, "left_semi"))
+        uses = table.select(*keys, F.col(frequency).alias("_uses"))
+    hot_keys = F.broadcast(_hot_keys(uses, table, keys))
+    hot_entries = F.broadcast(materialize(join_null_safe(table, hot_keys, keys, "left_semi")))
     hot_rows = join_null_safe(rows, hot_keys, keys, "left_semi")
     other_rows = join_null_safe(rows, hot_keys, keys, "left_anti")
-    return join_null_safe(hot_rows, broadcast_if_small(hot_entries), keys, how).unionByName(
+    return join_null_safe(hot_rows, hot_entries, keys, how).unionByName(
         join_null_safe(other_rows, table, keys, how)
     )
 
@@ -99,6 +99,21 @@ def restrict_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.where(F.col(key).between(least, greatest)).join(keys, key, "left_semi")
 
 
+@materialized
+def _hot_keys(uses: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Choose the keys that spare most rows per byte, while their entries fit in a broadcast."""
+    frequent = materialize(uses.orderBy(F.desc("_uses")).limit(HOT_KEYS).dropDuplicates(list(keys)))
+    entries = join_null_safe(table, broadcast_if_small(frequent), keys, "left_semi")
+    sized = join_null_safe(frequent, entries, keys, "left").groupBy(*keys, "_uses")
+    best_first = Window.orderBy((F.col("_uses") / F.col("_bytes")).desc(), *keys)
+    return (
+        sized.agg(_total_bytes(table).alias("_bytes"))
+        .withColumn("_bytes", F.sum("_bytes").over(best_first))
+        .where(F.col("_bytes") <= broadcast_limit(table.sparkSession))
+        .select(*keys)
+    )
+
+
 def _total_bytes(table: DataFrame) -> Column:
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for name, kind in table.dtypes:

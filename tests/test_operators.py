@@ -142,6 +142,16 @@ def test_a_post_that_both_tables_repeat_counts_once():
     assert tuples(stored_entities.post_profiles(entities, topics), "mention_rows") == [(30,)]
 
 
+def test_the_hottest_keys_are_broadcast_as_far_as_their_bytes_allow(spark, setting):
+    setting(lookups.BROADCAST_BYTES_SETTING, "100")
+    entries = [("hot", 900, "a"), ("bulky", 800, "b" * 500), (None, 50, "c"), ("cold", 1, "d")]
+    lookup = table("key string, uses bigint, value string", entries)
+    hot_keys = lookups._hot_keys(lookup.selectExpr("key", "uses AS _uses"), lookup, ["key"])
+    assert tuples(hot_keys) == [("hot",)]
+    joined = lookups.join_lookup(lookup.select("key"), lookup, ["key"], frequency="uses")
+    assert tuples(joined) == tuples(lookup)
+
+
 def test_many_searches_match_like_few(articles):
     searches = table(schemas.FEED_SEARCHES, odd_rows.TABLES["feed_searches"])
     few, many = (SearchSet(searches, most).matches(articles) for most in (100, 3))
@@ -150,7 +160,7 @@ def test_many_searches_match_like_few(articles):
 
 def test_a_repeated_group_is_matched_against_a_very_long_title(spark, tmp_path):
     titles = ["wörd " * 20_000, "wörd " * 20_000 + "!", None]
-    keywords = [r"^(\w|\s)+$", "!$", r"(?:\QWÖRD\E )+!\z", r"(\p{javaLowerCase})+"]
+    keywords = [r"^(\w|\s)+$", "!$", r"^(?:\QWÖRD\E )+!\z", r"(\p{javaLowerCase})+"]
     folder = write_tables(
         tmp_path,
         {
