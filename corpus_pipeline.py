@@ -2,6 +2,12 @@
 
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last
 return the columns of the documents. This module belongs to ``newsweir.llm``.
+
+Texts of any length are processed whole. A null text is judged as an empty one: such documents form
+one class of duplicates, and the mix leaves them out as they have no words. A null source is a
+source of its own, and rows without an id or a label pass like any other. Repeated rows are
+duplicates, and the smaller id wins a tie. Other columns are carried along unchanged until packing.
+No documents give no rows, and without any labels the classifier rejects nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
