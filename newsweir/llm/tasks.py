@@ -26,6 +26,10 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # within the processor's cache.
 SLICE_BYTES = 256 << 10
 
+# Spark hands Python batches of up to 64 MB, and both sides hold several copies of one.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_partitions(
     rows: DataFrame,
@@ -33,7 +37,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Turn the batches of each partition into the lists of columns that ``work`` yields."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     result_schema = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +61,7 @@ def column_function(
     work: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into one of columns, which applies it slice by slice."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def run(*columns: pa.Array) -> pa.Array:
         rows = pa.table({str(place): column for place, column in enumerate(columns)})
@@ -95,17 +99,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send newsweir to the executors, once for each context, so they need not have it installed.
-
-    Tasks then import their code instead of unpickling it, which lets a worker process keep its
-    tokenizer from one task to the next.
-    """
-    _ship(spark.sparkContext)
+def prepare_session(spark: SparkSession) -> None:
+    """Send newsweir to the executors, and keep batches small unless their size has been chosen."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark.sparkContext)
 
 
 @cache
-def _ship(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
+    """Let tasks import their code, so that a worker can keep its tokenizer between them."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
         # It was loaded from an archive, which spark-submit distributes itself.
@@ -115,6 +118,6 @@ def _ship(context: SparkContext) -> None:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     spark = SparkSession.active()
-    path = f"{storage.shared_folder(spark)}/newsweir/code-{uuid4().hex}.zip"
+    path = f"{storage.process_folder(spark)}/code-{uuid4().hex}.zip"
     storage.write_bytes(spark, path, packed.getvalue())
     context.addPyFile(path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweir.llm.ragged import Ragged
-from newsweir.llm.tasks import Columns, arrow_schema, ship_package
+from newsweir.llm.tasks import Columns, arrow_schema, prepare_session
 from newsweir.operators.ranking import top_per_group
 from newsweir.storage import materialize, materialized
 
@@ -109,7 +109,7 @@ class _Tiles:
         schema: str,
     ) -> DataFrame:
         """Call ``summarize`` with some searches, ascending candidate ids and their scores."""
-        ship_package(searches.sparkSession)
+        prepare_session(searches.sparkSession)
         number_type = np.float64 if self.as_doubles else np.int64
         skip_own_id, result_schema = self.skip_own_id, arrow_schema(schema)
 
