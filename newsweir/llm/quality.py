@@ -91,10 +91,11 @@ def fit(
     so that copies do not vouch for each other. With one class only, every text gets that label as
     its score; with no examples, 0.5.
     """
-    usable = examples.where(F.col("statistics").isNotNull() & F.col("label").isin(0, 1))
-    fold = F.pmod(F.hash("statistics"), F.lit(FOLDS)).alias("fold")
+    labelled = examples.where(F.col("label").isin(0, 1))
     with scratch_scope(examples.sparkSession):
-        examples = materialize(usable.select("statistics", F.col("label").cast("double"), fold))
+        # Stored first, since a filter on statistics that are still to be computed repeats the work.
+        stored = materialize(labelled.select("statistics", F.col("label").cast("double")))
+        examples = stored.dropna().withColumn("fold", F.pmod(F.hash("statistics"), F.lit(FOLDS)))
         base_rate, means, deviations = _moments(examples)
         fourier_map = FourierMap.draw(means, bandwidth * deviations, features, seed)
 
