@@ -1,15 +1,16 @@
 """Classes of near-duplicate documents, by the weighted Jaccard similarity of their shingles.
 
 Exact copies collapse into one node. Nodes whose BagMinHash signatures agree in a band share a
-bucket, and only there are they compared, by the exact overlap of their multisets:
+bucket. The first node of a bucket is its pivot, and the buckets of one pivot form a meeting, so
+near copies meet once rather than in every band. There they are compared by their exact overlap:
 
-1. Every node is compared with the first node of its bucket. That is linear, and joins up a group
-   of near copies however large it is.
-2. In buckets that still hold several classes, the nodes outside the largest class are compared with
-   all others, in tiles of bounded size. No bucket is capped, so no link within one is lost.
+1. Every node is compared with the pivot. That is linear, and joins up a group of near copies
+   however large it is.
+2. In meetings that still hold several classes, the nodes outside the largest class are compared
+   with all others, in tiles of bounded size. Nothing is capped, so no link within a bucket is lost.
 
-Boilerplate can crowd many unrelated texts into one bucket. Before such a bucket is tiled, the nodes
-that share too few shingles with any other class are ruled out, which also loses no link.
+Boilerplate can crowd many unrelated texts into one meeting. Before such a meeting is tiled, the
+nodes that share too few shingles with any other class are ruled out, which also loses no link.
 
 All joins are between stored tables, where Spark can split the tasks of frequent keys.
 """
@@ -31,8 +32,10 @@ from newsweir.operators.components import connected_components
 from newsweir.operators.lookups import broadcast_if_small, join_null_safe
 from newsweir.storage import materialize, materialized
 
-# One side of a tile holds about this many shingles at most.
+# One side of a tile holds about this many shingles at most. Where few nodes host, their guests are
+# cut into smaller blocks, since copying the hosts to each costs little.
 _BLOCK_SHINGLES = 1 << 19
+_SMALL_BLOCK_SHINGLES = _BLOCK_SHINGLES // 4
 
 
 @dataclass(frozen=True)
@@ -96,8 +99,8 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(x).alias(x) for x in ("load", "buckets")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialize(_shared_buckets(nodes))
-    sets = materialize(_shingle_sets(texts, nodes.join(members, "node", "left_semi"), similarity))
+    members = _meetings(nodes)
+    sets = _shingle_sets(texts, nodes.join(members, "node", "left_semi"), similarity)
 
     def verify(seats: DataFrame) -> DataFrame:
         return link_similar(seats.join(sets, "node"), similarity.threshold)
@@ -139,74 +142,83 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_slices(texts, sign, "doc_id bigint, digest binary, load int, buckets array<bigint>")
 
 
+@materialized
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the texts of some nodes again, which costs less than storing all shingles."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         bags = bag_minhash.shingle_bags(batch["text"], similarity.shingle_words)
-        return [batch["node"], bag_minhash.as_sets(*bags).to_lists()]
+        return [batch["node"], bag_minhash.as_sets(*bags).to_binary()]
 
     wanted = broadcast_if_small(materialize(nodes.select("doc_id", "digest", "node")))
     chosen = join_null_safe(texts, wanted, ["doc_id", "digest"]).select("node", "text")
-    return map_slices(chosen, shingle, "node bigint, members array<bigint>")
+    return map_slices(chosen, shingle, "node bigint, members binary")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """List the nodes of all buckets that have several, with the bucket's pivot and blocks."""
+@materialized
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """List each ``node`` once for each ``meeting`` that it is in, with its ``tile`` there."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "load")
+    blocks = _blocks(F.sum("load"), _SMALL_BLOCK_SHINGLES).alias("blocks")
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), _blocks(F.sum("load")), F.count("*").alias("count"))
+        .agg(F.min("node").alias("meeting"), blocks, F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    return entries.join(materialize(shared.drop("count")), "bucket")
+    return (
+        entries.join(materialize(shared.drop("count")), "bucket")
+        .groupBy("meeting", "node", "load")
+        .agg(_block_of_node(F.max("blocks")).alias("tile"))
+    )
 
 
 def _seat_with_pivots(members: DataFrame) -> DataFrame:
-    """Seat each node with each of its pivots once, however many buckets they share."""
-    guests = (
-        members.where(F.col("node") != F.col("pivot"))
-        .groupBy(F.col("pivot").alias("meeting"), "node")
-        .agg(_block_of_node(F.max("blocks")).alias("tile"))
-    )
+    """Let each pivot host every tile of its meeting."""
+    guests = members.where("node != meeting").select("meeting", "node", "tile")
     hosts = guests.select("meeting", F.col("meeting").alias("node"), "tile").distinct()
-    return guests.union(hosts).withColumns(
-        {"host": F.col("node") == F.col("meeting"), "root": F.col("node")}
-    )
+    return guests.union(hosts).selectExpr("*", "node = meeting AS host", "node AS root")
 
 
 def _undecided(
     members: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float
 ) -> DataFrame:
-    """Return the members of buckets in which two classes may yet be linked."""
-    others = members.where(F.col("node") != F.col("pivot")).join(roots, "node", "left")
+    """Return the members of meetings in which two classes may yet be linked."""
+    others = members.where("node != meeting").join(roots, "node", "left")
     root = F.coalesce("root", "node").alias("root")
-    undecided = _in_mixed_buckets(others.select("bucket", "node", "load", root))
+    undecided = _in_mixed_meetings(others.select("meeting", "node", "load", root))
     crowded = undecided.where(F.col("host_blocks") > 1)
     if crowded.isEmpty():
         return undecided
     loners = _loners(sets.join(crowded.select("node", "root").distinct(), "node"), threshold)
-    hopeful = undecided.join(loners, "node", "left_anti")
-    return _in_mixed_buckets(hopeful.select("bucket", "node", "load", "root"))
+    # A loner has no partner in any crowded meeting, but may have one elsewhere.
+    hopeful = undecided.join(loners, "node", "left").where("host_blocks = 1 OR share IS NULL")
+    return _in_mixed_meetings(hopeful.select("meeting", "node", "load", "root"))
 
 
 @materialized
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """Keep the buckets of several classes, and add their ``main`` class and numbers of blocks."""
+def _in_mixed_meetings(members: DataFrame) -> DataFrame:
+    """Keep the meetings of several classes, and add their ``main`` class and numbers of blocks."""
     members = materialize(members)
-    classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(
+    classes = members.groupBy("meeting", "root").agg(F.sum("load").alias("load"))
+    hosted = F.sum("load") - F.max("load")
+    guest_block = F.least(F.greatest(hosted, F.lit(_SMALL_BLOCK_SHINGLES)), F.lit(_BLOCK_SHINGLES))
+    meetings = classes.groupBy("meeting").agg(
         F.max_by("root", "load").alias("main"),
-        _blocks(F.sum("load")),
-        _blocks(F.sum("load") - F.max("load"), "host_blocks"),
+        _blocks(F.sum("load"), guest_block).alias("blocks"),
+        _blocks(hosted, _BLOCK_SHINGLES).alias("host_blocks"),
     )
-    return members.join(materialize(buckets.where(F.col("host_blocks") > 0)), "bucket")
+    return members.join(materialize(meetings.where(F.col("host_blocks") > 0)), "meeting")
 
 
 @materialized
 def _loners(sets: DataFrame, threshold: float) -> DataFrame:
     """Return the nodes of which too few shingles occur in any other class of ``sets``."""
-    entries = sets.select("node", "root", F.explode("members").alias("member"))
+
+    def unpack(batch: pa.RecordBatch) -> Columns:
+        members = Ragged.of_bytes(batch["members"], np.int64)
+        return [*batch.select(["node", "root"]).take(members.owners()).columns, members.values]
+
+    entries = map_slices(sets, unpack, "node bigint, root bigint, member bigint")
     spread = entries.groupBy("member").agg((F.min("root") < F.max("root")).alias("shared"))
     return (
         entries.join(materialize(spread.where("shared")), "member", "left")
@@ -217,13 +229,12 @@ def _loners(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _seat_in_tiles(members: DataFrame) -> DataFrame:
-    """Let each block of the nodes outside a bucket's main class host each block of all nodes."""
+    """Let each block of the nodes outside a meeting's main class host each block of all nodes."""
 
     def seats(rows: DataFrame, down: Column, across: Column, host: bool) -> DataFrame:
         placed = rows.select("*", down.alias("down"), across.alias("across"))
         tile = F.col("down") * F.col("blocks") + F.col("across")
-        meeting = F.col("bucket").alias("meeting")
-        return placed.select(meeting, tile.alias("tile"), F.lit(host).alias("host"), "node", "root")
+        return placed.withColumns({"tile": tile, "host": F.lit(host)})
 
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
@@ -233,8 +244,8 @@ def _seat_in_tiles(members: DataFrame) -> DataFrame:
     return hosts.union(seats(members, every("host_blocks"), _block_of_node(F.col("blocks")), False))
 
 
-def _blocks(load: Column, name: str = "blocks") -> Column:
-    return F.ceil(load / _BLOCK_SHINGLES).alias(name)
+def _blocks(load: Column, block: Column | int) -> Column:
+    return F.ceil(load / block)
 
 
 def _block_of_node(blocks: Column) -> Column:

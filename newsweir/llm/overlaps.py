@@ -20,9 +20,10 @@ _GROUPS_PER_BATCH = 1024
 def link_similar(seats: DataFrame, threshold: float) -> DataFrame:
     """Return edges ``a``-``b`` that connect the roots of similar sets, without listing all pairs.
 
-    ``seats`` has a row for each set of ``members`` in each group. A group shares ``meeting`` and
-    ``tile`` and must fit in memory. Its ``host`` sets are compared with its other sets, except
-    where two have the same ``root``, and are similar from a Jaccard similarity of ``threshold``.
+    ``seats`` has a row for each set in each group, with its ``members`` as packed 64-bit integers.
+    A group shares ``meeting`` and ``tile`` and must fit in memory. Its ``host`` sets are compared
+    with its other sets, except where two have the same ``root``, and are similar from a Jaccard
+    similarity of ``threshold``.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -47,7 +48,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spanning_links(group: pa.RecordBatch, threshold: float) -> np.ndarray:
-    sets = Ragged.of_lists(group["members"])
+    sets = Ragged.of_bytes(group["members"], np.int64)
     hosts = group["host"].to_numpy(zero_copy_only=False)
     roots, root_of = np.unique(group["root"].to_numpy(), return_inverse=True)
     shared = _intersections(sets, root_of, hosts)

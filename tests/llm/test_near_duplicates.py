@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsweir.llm import bag_minhash, queries
+from newsweir.llm import bag_minhash, near_duplicates, queries
 from newsweir.llm.near_duplicates import Similarity, drop_near_duplicates, find_classes
 from tests.llm.support import ODD_DOCUMENTS, documents, generated, prose
-from tests.support import assert_same_rows, data_folder, tuples
+from tests.support import assert_same_rows, data_folder, table, tuples
 
 
 def bag(text, width=5):
@@ -106,6 +106,15 @@ def test_a_pair_is_found_although_its_only_bucket_belongs_to_strangers(spark):
     assert tuples(find_classes(documents(rows), similarity)) == [(n, n % 40) for n in range(80)]
 
 
+def test_a_node_without_partners_in_a_crowd_keeps_its_other_meetings(spark):
+    sets = table("node bigint, members binary", [(n, np.array([0, n]).tobytes()) for n in range(6)])
+    crowd, small = ((1, node, 1 << 19) for node in (2, 3, 4)), ((0, node, 1) for node in (4, 5))
+    members = table("meeting bigint, node bigint, load int", [*crowd, *small])
+    no_roots = table("node bigint, root bigint", [])
+    undecided = near_duplicates._undecided(members, no_roots, sets, 0.8)
+    assert tuples(undecided, "meeting", "node") == [(0, 4), (0, 5)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     given = documents(ODD_DOCUMENTS)
     kept = drop_near_duplicates(given)
