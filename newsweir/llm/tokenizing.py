@@ -25,7 +25,7 @@ from newsweir.llm.ragged import Ragged, byte_set
 ENCODING_BYTES = 8 << 20
 
 # The size of the words and ids that a worker process remembers.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 16 << 20
 
 _TEXTS_PER_CALL = 64
 _WORDS_PER_CALL = 256
@@ -178,6 +178,8 @@ class _WordEncoder(_TextEncoder):
             np.concatenate([self._ids.values, learned.values]),
             np.concatenate([self._ids.bounds, learned.bounds[1:] + self._ids.bounds[-1]]),
         )
+        # Arrow would keep the memory of every outgrown array for the life of the worker.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows)
 
     def _ask_library(self, words: pa.Array) -> Ragged:
