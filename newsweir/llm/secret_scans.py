@@ -11,7 +11,6 @@ import math
 import re
 import string
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -26,7 +25,7 @@ from newsweir.llm.automata import Automaton
 from newsweir.llm.ragged import Ragged, byte_set, ranges
 from newsweir.llm.tasks import Columns, column_function, map_partitions, sliced
 from newsweir.llm.words import find_runs, whole_text
-from newsweir.operators.ranking import top_per_group
+from newsweir.storage import materialize, scratch_scope
 
 # Each kind's pattern, whose last group is the secret, and the least length of that group.
 PATTERNS = {
@@ -77,12 +76,13 @@ class SecretScanner:
         ``LONGEST_EXAMPLE`` bytes that have the lowest hashes. Rows with a null are ignored.
         """
         short = F.octet_length("value") <= LONGEST_EXAMPLE
-        distinct = examples.select("label", "value").dropna().where(short).distinct()
-        order = [F.crc32(F.col("value").cast("binary")), "value"]
-        values = defaultdict(list)
-        for label, value, _ in top_per_group(distinct, ["label"], order, per_label).collect():
-            values[label].append(value.encode())
-        automata = {label: Automaton.infer(values[label]) for label in sorted(values)}
+        usable = examples.select("label", "value").dropna().where(short)
+        with scratch_scope(examples.sparkSession):
+            distinct = materialize(usable.distinct())
+            automata = {
+                label: Automaton.infer(_lowest_hashed(distinct, label, count, per_label))
+                for label, count in sorted(distinct.groupBy("label").count().collect())
+            }
         ordinary = automata.pop(ORDINARY, None)
         return cls(tuple(automata.values()), ordinary, margin)
 
@@ -174,12 +174,22 @@ def label_tokens(documents: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> D
     return map_partitions(texts, draw, "label string, value string")
 
 
+def _lowest_hashed(examples: DataFrame, label: str, count: int, wanted: int) -> list[bytes]:
+    """Return the ``wanted`` values with the lowest hashes among the ``count`` that have a label."""
+    value = F.col("value").cast("binary")
+    # Hashes are even, so the sample lies well below this and tasks need not offer anything above.
+    ceiling = 2**32 * (2 * wanted + 50) / count
+    likely = examples.where((F.col("label") == label) & (F.crc32(value) < ceiling)).select(value)
+    return [row.value for row in likely.orderBy(F.crc32("value"), "value").take(wanted)]
+
+
 def _candidates(text: Ragged) -> np.ndarray:
     """Return start, end and kind of the patterns' matches and of the long tokens outside them."""
     matches = np.array(sorted(_matches(text)), np.int64).reshape(-1, 3)
     runs = find_runs(text, _TOKEN_BYTES)
     long = np.flatnonzero(runs.ends - runs.starts >= _SHORTEST_TOKEN)
-    tokens = np.column_stack([runs.starts[long], runs.ends[long], np.full_like(long, len(PATTERNS))])
+    kinds = np.full_like(long, KINDS.index(LEARNED_KIND))
+    tokens = np.column_stack([runs.starts[long], runs.ends[long], kinds])
     covered_until = np.maximum.accumulate(np.append(0, matches[:, 1]))
     covered = tokens[:, 1] <= covered_until[np.searchsorted(matches[:, 0], tokens[:, 0], "right")]
     return np.concatenate([matches, tokens[~covered]])

@@ -87,8 +87,8 @@ def test_a_format_learned_from_assignments_is_found_without_its_keyword(spark):
 
     unseen = keys("demo_", ALPHANUMERIC, 24, 100, seed=1)
     assert places(scanner, [f"é {key}." for key in unseen]) == [[("format", 2, 31)]] * 100
-    harmless = [prose(3000, 999), "INTERNATIONALISATION 555-010-0199", *keys("", ALPHANUMERIC, 29, 50)]
-    assert not any(places(scanner, harmless))
+    harmless = [prose(3000, 999), "INTERNATIONALISATION 555-010-0199"]
+    assert not any(places(scanner, harmless + keys("", ALPHANUMERIC, 29, 50)))
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
