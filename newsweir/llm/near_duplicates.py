@@ -12,7 +12,7 @@ near copies meet once rather than in every band. There they are compared by thei
 Boilerplate can crowd many unrelated texts into one meeting. Before such a meeting is tiled, the
 nodes that share too few shingles with any other class are ruled out, which also loses no link.
 
-All joins are between stored tables, where Spark can split the tasks of frequent keys.
+Totals are stored before they are joined back, so that Spark can split the tasks of frequent keys.
 """
 
 from dataclasses import dataclass
@@ -62,7 +62,8 @@ def find_classes(documents: DataFrame, similarity: Similarity = Similarity()) ->
     and blank texts form one class. Repeated rows are copies. Rows without an id are classed like
     any other, and a class without any id has a null ``class_id``. Other columns are ignored.
     """
-    return _classify(documents, similarity).select("doc_id", "class_id")
+    rows, classes = _classify(documents, similarity)
+    return rows.join(classes, "digest").select("doc_id", F.col("leader.doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,12 +87,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 @materialized
 def _doubtful_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """List the rows that do not lead their class, and those that lead it but are repeated."""
-    rows = _classify(documents, similarity).groupBy("doc_id", "digest", "leads").count()
-    return rows.where(~F.col("leads") | (F.col("count") > 1))
+    rows, classes = _classify(documents, similarity)
+    # Counting after the join would keep Spark from splitting the task of a much copied text.
+    counted = rows.groupBy("doc_id", "digest").count().join(classes, "digest")
+    leads = F.expr("doc_id <=> leader.doc_id AND digest = leader.digest")
+    doubtful = counted.where(~leads | (F.col("count") > 1))
+    return doubtful.select("doc_id", "digest", leads.alias("leads"))
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return each row's ``doc_id``, ``digest`` and ``class_id``, and whether it ``leads``."""
+def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Return each row's ``doc_id`` and ``digest``, and for each digest its class's ``leader``."""
     texts = documents.select("doc_id", _digest("text").alias("digest"), whole_text().alias("text"))
     signed = materialize(_sign(texts, similarity))
     nodes = materialize(
@@ -109,17 +114,12 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     undecided = _undecided(members, roots, sets, similarity.threshold)
     roots = connected_components(verify(_seat_in_tiles(undecided)).union(roots))
 
-    linked = materialize(nodes.select("node", "digest", "doc_id").join(roots, "node"))
+    linked = nodes.select("node", "digest", "doc_id").join(roots, "node")
     seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     leaders = materialize(linked.groupBy("root").agg(F.min(seniority).alias("leader")))
     alone = nodes.join(roots, "node", "left_anti").select("digest", seniority.alias("leader"))
     classes = linked.join(leaders, "root").select("digest", "leader").union(alone)
-    return signed.join(classes, "digest").select(
-        "doc_id",
-        "digest",
-        F.col("leader.doc_id").alias("class_id"),
-        F.expr("doc_id <=> leader.doc_id AND digest = leader.digest").alias("leads"),
-    )
+    return signed.select("doc_id", "digest"), classes
 
 
 def _digest(text: Column | str) -> Column:
@@ -150,7 +150,7 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
         bags = bag_minhash.shingle_bags(batch["text"], similarity.shingle_words)
         return [batch["node"], bag_minhash.as_sets(*bags).to_binary()]
 
-    wanted = broadcast_if_small(materialize(nodes.select("doc_id", "digest", "node")))
+    wanted = broadcast_if_small(nodes.select("doc_id", "digest", "node"))
     chosen = join_null_safe(texts, wanted, ["doc_id", "digest"]).select("node", "text")
     return map_slices(chosen, shingle, "node bigint, members binary")
 
@@ -198,7 +198,6 @@ def _undecided(
 @materialized
 def _in_mixed_meetings(members: DataFrame) -> DataFrame:
     """Keep the meetings of several classes, and add their ``main`` class and numbers of blocks."""
-    members = materialize(members)
     classes = members.groupBy("meeting", "root").agg(F.sum("load").alias("load"))
     hosted = F.sum("load") - F.max("load")
     guest_block = F.least(F.greatest(hosted, F.lit(_SMALL_BLOCK_SHINGLES)), F.lit(_BLOCK_SHINGLES))
