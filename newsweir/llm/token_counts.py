@@ -60,11 +60,15 @@ def count_tokens(
     hits = looked_up.where(F.col("n_tokens").isNotNull())
     counts = hits.select("digest", "n_tokens", F.lit(True).alias("cached"))
 
-    if not misses.isEmpty():
-        wanted = broadcast_if_small(misses.select("doc_id"))
-        missing = join_null_safe(texts, wanted, ["doc_id"], "left_semi").select(digest, "text")
+    if missed := misses.count():
+        # Whichever are fewer are listed: the ids to encode, or with a cold cache those to skip.
+        listed, how = misses.select("doc_id"), "left_semi"
+        if 2 * missed > digests.count():
+            others = join_null_safe(digests.select("doc_id"), listed, ["doc_id"], "left_anti")
+            listed, how = storage.materialize(others), "left_anti"
+        missing = join_null_safe(texts, broadcast_if_small(listed), ["doc_id"], how)
         # An id that several rows share brings along more than the text that was missed.
-        encoded = _encode(missing, tokenizer).dropDuplicates(["digest"])
+        encoded = _encode(missing.select(digest, "text"), tokenizer).dropDuplicates(["digest"])
         addition = f"{folder}/{storage.time_name()}-{uuid4().hex}"
         with storage.publishing(spark, addition) as draft:
             encoded.join(misses, "digest", "left_semi").write.parquet(draft)
