@@ -1,13 +1,13 @@
 """Lining rows up without sending them, or any one key's share of them, through a single task."""
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsweir.llm.tasks import column_function, shuffle_partitions
+from newsweir.llm.tasks import shuffle_partitions
 
 # Several parts for each task even out the luck of hashing parts to tasks.
 _PARTS_PER_TASK = 4
@@ -47,20 +47,19 @@ def with_offsets(
     )
 
 
-def id_range(rows: DataFrame, column: str, count: int) -> Column:
-    """Cut the integers of ``column`` into ``count`` ranges of about equally many rows.
+def with_id_ranges(rows: DataFrame, column: str, count: int, name: str) -> DataFrame:
+    """Cut the integers of ``column`` into up to ``count`` ranges of about equally many rows.
 
-    Returns the number of a row's range, which never falls as the integer rises. Null is in range 0.
+    Adds the number of each row's range, which never falls as the integer rises. Null is in range 0.
     """
     shares = F.expr(f"array({', '.join(f'{part / count!r}D' for part in range(count))})")
-    quantiles = F.percentile_approx(column, shares, max(10_000, 10 * count))
-    edges = np.array(rows.agg(quantiles).first()[0] or [], np.int64)[1:]
-
-    def locate(ids: pa.Array) -> pa.Array:
-        known = ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
-        return pa.array(np.searchsorted(edges, known), pa.int32())
-
-    return column_function(locate, "int")(column)
+    quantiles = F.percentile_approx(F.col(column).cast("double"), shares, max(10_000, 10 * count))
+    edges = sorted(set((rows.agg(quantiles).first()[0] or [])[1:]))
+    if not edges:
+        return rows.withColumn(name, F.lit(0))
+    ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_id", outputCol=name)
+    numbered = rows.withColumn("_id", F.coalesce(F.col(column).cast("double"), F.lit(-math.inf)))
+    return ranges.transform(numbered).withColumn(name, F.col(name).cast("int")).drop("_id")
 
 
 def _sum_before(amount: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -10,8 +10,8 @@ byte or none, and stored as ``varbytes``. A folder of token files holds:
 - ``index``: a Parquet table of the blocks.
 
 A header holds ``SVB1`` and five unsigned 32-bit integers: the numbers of documents, of leading
-documents without an id, of control bytes and of data bytes, and the CRC-32 of the rest of the block.
-All integers are little-endian.
+documents without an id, of control bytes and of data bytes, and the CRC-32 of the rest of the
+block. All integers are little-endian.
 """
 
 import math
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from newsweir import storage
 from newsweir.llm import shards, varbytes
-from newsweir.llm.ordering import id_range
+from newsweir.llm.ordering import with_id_ranges
 from newsweir.llm.ragged import Ragged
 from newsweir.llm.tasks import Columns, map_partitions, map_slices, shuffle_partitions, sliced
 from newsweir.llm.tokenizing import ENCODING_BYTES, Tokenizer
@@ -72,7 +72,7 @@ def write_token_files(
         storage.write_bytes(spark, f"{draft}/ranks.u32", ids_by_rank.astype("<u4").tobytes())
 
         files = files or max(shuffle_partitions(spark), math.ceil(counts.sum() / SHARD_TOKENS))
-        sharded = tokens.withColumn("shard", id_range(tokens, "doc_id", files))
+        sharded = with_id_ranges(tokens, "doc_id", files, "shard")
         ordered = (
             _compress(sharded, np.argsort(ids_by_rank).astype("<u4"), tokenizer.id_type)
             .repartitionById(files, "shard")
