@@ -9,29 +9,37 @@ from pyspark.sql import functions as F
 
 from newsweir.llm.tasks import shuffle_partitions
 
-# Several parts for each task even out the luck of hashing parts to tasks.
-_PARTS_PER_TASK = 4
+# Many parts for each task even out the luck of hashing parts to tasks.
+_PARTS_PER_TASK = 16
 
 
 def with_offsets(
-    rows: DataFrame, keys: Sequence[str], draw: Column, ties: Sequence[str], amount: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    draw: Column,
+    ties: Sequence[str],
+    amount: Column,
+    load: Column | int = 1,
 ) -> DataFrame:
     """Line up each key's rows by ``draw`` and add ``_before``, the sum of ``amount`` ahead of each.
 
-    Each key's range of draws is cut into parts, in proportion to the key's share of the rows. The
+    Each key's range of draws is cut into parts, in proportion to the key's share of the load. The
     parts are summed up side by side and shifted by the totals of the earlier ones, so the result
     does not depend on how the rows are partitioned.
 
     Args:
-        rows: Read four times, and only once with all columns, so materialize them.
-        keys: Columns without nulls and with a bounded number of values: a row for each key and a
-            few for each shuffle partition are broadcast.
+        rows: Read three times, and only once with all columns, so materialize them.
+        keys: Columns without nulls and with a bounded number of values: a row for each key and
+            ``_PARTS_PER_TASK`` for each shuffle partition are broadcast.
         draw: A 64-bit hash of the row.
         ties: The columns that order rows with equal draws.
         amount: What a row adds to the offsets of those behind it.
+        load: The positive cost of sorting a row, such as its bytes, where rows differ in that.
     """
-    parts_per_row = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession) / max(rows.count(), 1)
-    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") * parts_per_row).alias("_parts"))
+    all_parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    loads = rows.groupBy(*keys).agg(F.sum(F.lit(load)).alias("_load"))
+    share = F.col("_load") / F.sum("_load").over(Window.partitionBy())
+    parts = loads.select(*keys, F.ceil(share * all_parts).alias("_parts"))
     unit_draw = F.shiftright(draw, 32) / 2.0**32 + 0.5
     parted = rows.join(F.broadcast(parts), list(keys)).select(
         *(rows[name] for name in rows.columns), F.floor(unit_draw * F.col("_parts")).alias("_part")

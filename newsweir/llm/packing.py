@@ -25,6 +25,9 @@ _SLOTS_SCHEMA = (
     "first_sequence bigint, first_offset bigint"
 )
 
+# The other columns of a piece take about as much room as this many ids.
+_PLACE_TOKENS = 32
+
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
     """Encode each text, append ``end_id``, and cut the ids into pieces of at most ``capacity``.
@@ -71,7 +74,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = materialize(pieces.select([name for name in _PIECE_COLUMNS if name in pieces.columns]))
     slots = _slots(pieces.sparkSession, plan_bins(_histogram(pieces, capacity)))
     identity = ["doc_id", "piece", "start", "ids_crc32"]
-    ranked = with_offsets(pieces, ["length"], F.xxhash64(*identity), identity, F.lit(1))
+    # Full pieces are few, but they may hold most of the ids.
+    load = F.col("length") + _PLACE_TOKENS if "ids" in pieces.columns else 1
+    ranked = with_offsets(pieces, ["length"], F.xxhash64(*identity), identity, F.lit(1), load)
 
     in_slots = F.expr("length = size AND _before >= first_rank AND _before < end_rank")
     return ranked.join(F.broadcast(slots), in_slots).select(

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from newsweir.llm import bin_packing, packing, queries
 from tests.llm.support import ODD_DOCUMENTS, documents, generated, library_ids
@@ -117,6 +118,15 @@ def test_the_layout_does_not_depend_on_the_partitioning(tokenizer, setting):
     assert tuples(packing.pack(pieces, 16)) == first
 
 
+def test_few_full_pieces_among_many_short_ones_are_spread_over_the_tasks(tokenizer, setting):
+    setting("spark.sql.shuffle.partitions", "8")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = documents([(0, "word " * 100_000), *((n, "word") for n in range(1, 8000))])
+    packed = packing.pack(packing.cut_pieces(texts, tokenizer, 512, 0), 512)
+    tokens = [row[1] for row in packed.groupBy(F.spark_partition_id()).sum("length").collect()]
+    assert max(tokens) < sum(tokens) / 3
+
+
 def test_no_documents_give_no_sequences(tokenizer):
     assert packing.pack(packing.cut_pieces(documents([]), tokenizer, 8, 0), 8).isEmpty()
 
