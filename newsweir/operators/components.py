@@ -50,12 +50,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def _merge_within_slices(edges: DataFrame, slices: int, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     dealt = edges.repartitionByRange(slices, "a", "b") if slices > 1 else edges.coalesce(1)
-    return (
-        dealt.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInPandas(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
-        .groupBy("node")
-        .agg(F.min_by("root", "rank").alias("root"))
-    )
+    ranked = dealt.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    roots = ranked.mapInPandas(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
+    if slices == 1:
+        # A single slice names each node once, which leaves nothing to shuffle.
+        return roots.drop("rank")
+    return roots.groupBy("node").agg(F.min_by("root", "rank").alias("root"))
 
 
 def _replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
