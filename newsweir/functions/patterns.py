@@ -6,6 +6,7 @@ its stack on the heap. All others stay in the JVM.
 """
 
 import sys
+from functools import cache
 
 import pyarrow as pa
 import regex
@@ -23,6 +24,8 @@ _JAVA_FLAGS = "(?iUd)"
 # escaped bracket, only picks the slower matcher.
 _MAY_RECURSE = r"(?:\)|\\[RX])(?:\s|#.*\n)*+[*+{]|\d{3},?\}"
 
+MATCHERS = ("jvm", "heap")
+
 
 def compiles(pattern: Column) -> Column:
     """Say whether Java takes a pattern for a regular expression."""
@@ -54,6 +57,42 @@ def is_found(text: Column, pattern: str) -> Column:
     return search(F.make_valid_utf8(text))
 
 
+def matcher_for(pattern: Column) -> Column:
+    """Name the matcher that takes each pattern: ``jvm``, ``heap``, or null if it is unsupported."""
+
+    def choose(pattern: str) -> str | None:
+        if is_unsupported(pattern):
+            return None
+        return "heap" if regex.search(_MAY_RECURSE, pattern) else "jvm"
+
+    @F.arrow_udf("string")
+    def matchers(patterns: pa.Array) -> pa.Array:
+        return pa.array(map(choose, patterns.fill_null("").to_pylist()), pa.string())
+
+    return matchers(F.make_valid_utf8(pattern))
+
+
+def is_found_by(matcher: str, text: Column, pattern: Column) -> Column:
+    """Like ``is_found``, for a column of patterns that all have the given ``matcher_for``.
+
+    A pattern is compiled once for a run of rows that share it, so keep such rows together.
+    """
+    if matcher == "jvm":
+        # Unlike rlike, this function keeps the last pattern that it compiled.
+        return F.regexp_instr(text, F.concat(F.lit(_JAVA_FLAGS), pattern)) > 0
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        compiled = cache(_compile)
+
+        def found(text: str | None, pattern: str | None) -> bool | None:
+            return None if None in (text, pattern) else bool(compiled(pattern).search(text))
+
+        return pa.array(map(found, texts.to_pylist(), patterns.to_pylist()), pa.bool_())
+
+    return search(F.make_valid_utf8(text), F.make_valid_utf8(pattern))
+
+
 def _compile(pattern: str) -> "regex.Pattern":
     """Respell the escapes that the two matchers read differently."""
 

@@ -1,7 +1,7 @@
 """Readers' searches: a regular expression over the raw title, and a sentiment."""
 
+import math
 from collections.abc import Iterable
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,6 +18,10 @@ ANY_SENTIMENT = "All"
 # This many searches are compiled into one scan of the articles.
 SEARCHES_PER_SCAN = 200
 
+# More searches meet the articles in blocks of about this size, counting some bytes for each row.
+BLOCK_BYTES = 16 << 20
+_ROW_BYTES = 64
+
 
 def filter_feed(
     articles: DataFrame, keyword: str | None = None, sentiment: str = ANY_SENTIMENT
@@ -44,7 +48,8 @@ class SearchSet:
     """A table of searches, ready to be applied to articles.
 
     Patterns have no key to join on. They become constants of the scan instead, so each is compiled
-    once per task and no article is shuffled. More than ``per_scan`` searches take further scans.
+    once per task and no article is shuffled. More than ``per_scan`` searches stay a table, and are
+    joined to each block of the articles, which are then shuffled once for each matcher.
 
     A search whose keyword is no valid expression matches nothing and fails nothing.
     """
@@ -58,19 +63,20 @@ class SearchSet:
             (pattern.isNull() | patterns.compiles(pattern)).alias("valid"),
         )
         few = rows_if_few(searches.where("valid"), per_scan)
-        compiled = searches.where("valid").toLocalIterator() if few is None else few
-        refused = [one.search_id for one in compiled if patterns.is_unsupported(one.pattern or "")]
-        valid = F.col("valid") & ~F.col("search_id").isin(refused)
-        self._searches = searches.withColumn("valid", valid)
-        self._per_scan = per_scan
-        self._few = few and [one for one in few if one.search_id not in refused]
+        if few is None:
+            searches = searches.withColumn("matcher", patterns.matcher_for(F.col("pattern")))
+            supported = F.col("matcher").isNotNull()
+        else:
+            few = [one for one in few if not patterns.is_unsupported(one.pattern or "")]
+            supported = F.col("search_id").isin([one.search_id for one in few])
+        self._searches = searches.withColumn("valid", F.col("valid") & supported)
+        self._few = few
 
     def matches(self, articles: DataFrame) -> DataFrame:
         """Repeat each article once per search it passes, adding ``search_id``."""
-        if self._few is not None:
-            return _try_searches(articles, self._few)
-        pages = batched(self._searches.where("valid").toLocalIterator(), self._per_scan)
-        return union_all(materialize(_try_searches(articles, page)) for page in pages)
+        if self._few is None:
+            return _join_searches(articles, self._searches.where("valid"))
+        return _try_searches(articles, self._few)
 
     def counts(self, articles: DataFrame) -> DataFrame:
         """Count the articles that each search shows; null for an invalid search."""
@@ -95,6 +101,30 @@ def _try_searches(articles: DataFrame, searches: Iterable[Row]) -> DataFrame:
     return tried.where(F.col("search_id").isNotNull())
 
 
+def _join_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
+    """Run each search along each block of the articles; only what passes leaves the task."""
+    searches = materialize(searches)
+    numbered = materialize(articles.withColumn("_serial", F.monotonically_increasing_id()))
+    size = F.coalesce(F.sum(F.octet_length("title")), F.lit(0)) + _ROW_BYTES * F.count("*")
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(numbered.agg(size).first()[0] / BLOCK_BYTES))
+    dealt = numbered.withColumn("_block", F.pmod(F.hash("_serial"), F.lit(blocks)))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def matched_by(matcher: str) -> DataFrame:
+        copies = searches.where(F.col("matcher") == matcher).withColumn("_block", every_block)
+        found = patterns.is_found_by(matcher, F.col("title"), F.col("pattern"))
+        # A merge join holds each left row while it goes through the right rows of that key.
+        return (
+            copies.join(dealt.hint("merge"), "_block")
+            .where(F.col("wanted").isin(F.lit(ANY_SENTIMENT), F.col("sentiment")))
+            .where(F.col("pattern").isNull() | found)
+            .select(*articles.columns, "search_id")
+        )
+
+    return union_all(map(matched_by, patterns.MATCHERS))
+
+
 def _passes(pattern: str | None, wanted: str) -> Column:
     passes = F.lit(True) if wanted == ANY_SENTIMENT else F.col("sentiment") == wanted
     return passes if pattern is None else passes & patterns.is_found(F.col("title"), pattern)
