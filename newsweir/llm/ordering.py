@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,20 +38,17 @@ def with_offsets(
         amount: What a row adds to the offsets of those behind it.
         load: The positive cost of sorting a row, such as its bytes, where rows differ in that.
     """
-    all_parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    loads = rows.groupBy(*keys).agg(F.sum(F.lit(load)).alias("_load"))
-    share = F.col("_load") / F.sum("_load").over(Window.partitionBy())
-    parts = loads.select(*keys, F.ceil(share * all_parts).alias("_parts"))
+    parts = _count_parts(rows, keys, F.lit(load))
     unit_draw = F.shiftright(draw, 32) / 2.0**32 + 0.5
     parted = rows.join(F.broadcast(parts), list(keys)).select(
         *(rows[name] for name in rows.columns), F.floor(unit_draw * F.col("_parts")).alias("_part")
     )
 
-    totals = parted.groupBy(*keys, "_part").agg(F.sum(amount).alias("_total"))
-    shift = _sum_before(F.col("_total"), keys, ["_part"])
-    shifts = totals.select(*keys, "_part", shift.alias("_shift"))
+    shifts = _shifts(parted, keys, amount)
+    in_part = Window.partitionBy(*keys, "_part").orderBy(draw, *ties)
+    reached = F.sum(amount).over(in_part.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        parted.withColumn("_within", _sum_before(amount, [*keys, "_part"], [draw, *ties]))
+        parted.withColumn("_within", reached - amount)
         .join(F.broadcast(shifts), [*keys, "_part"])
         .select(*rows.columns, (F.col("_shift") + F.col("_within")).alias("_before"))
     )
@@ -70,6 +69,20 @@ def with_id_ranges(rows: DataFrame, column: str, count: int, name: str) -> DataF
     return ranges.transform(numbered).withColumn(name, F.col(name).cast("int")).drop("_id")
 
 
-def _sum_before(amount: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(amount).over(frame) - amount
+def _count_parts(rows: DataFrame, keys: Sequence[str], load: Column) -> DataFrame:
+    """Give each key its number of ``_parts``."""
+    spark = rows.sparkSession
+    totals = rows.groupBy(*keys).agg(F.sum(load).alias("_load")).toArrow()
+    loads = totals["_load"].to_numpy()
+    parts = np.ceil(loads / loads.sum() * _PARTS_PER_TASK * shuffle_partitions(spark))
+    return spark.createDataFrame(totals.drop("_load").append_column("_parts", pa.array(parts)))
+
+
+def _shifts(parted: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """Give each part its ``_shift``. Adding up on the way to the broadcast spares a shuffle."""
+    totals = parted.groupBy(*keys, "_part").agg(F.sum(amount).alias("_total")).toArrow()
+    totals = totals.sort_by("_part")
+    frame = totals.to_pandas()
+    shifts = pa.array(frame.groupby(list(keys))["_total"].cumsum() - frame["_total"])
+    shifted = totals.drop("_total").append_column("_shift", shifts)
+    return parted.sparkSession.createDataFrame(shifted)
