@@ -114,9 +114,11 @@ def _join_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     def matched_by(matcher: str) -> DataFrame:
         copies = searches.where(F.col("matcher") == matcher).withColumn("_block", every_block)
         found = patterns.is_found_by(matcher, F.col("title"), F.col("pattern"))
+        # Left to itself, Spark would size the tasks by their bytes, which understate the work.
+        left, right = (side.repartitionById(blocks, "_block") for side in (copies, dealt))
         # A merge join holds each left row while it goes through the right rows of that key.
         return (
-            copies.join(dealt.hint("merge"), "_block")
+            left.join(right.hint("merge"), "_block")
             .where(F.col("wanted").isin(F.lit(ANY_SENTIMENT), F.col("sentiment")))
             .where(F.col("pattern").isNull() | found)
             .select(*articles.columns, "search_id")
