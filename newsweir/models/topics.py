@@ -201,7 +201,7 @@ def _fit_weights(counts: DataFrame) -> IDFModel:
 def _fit_topics(
     weighted: DataFrame, documents: int, topics: int = TOPICS, iterations: int = ITERATIONS
 ) -> LocalLDAModel:
-    """Train on all documents in every iteration, however many there are."""
+    """Train on all documents. Each iteration draws as many as there are, with replacement."""
     # Vectors are small but slow to work on, so a scan sized by bytes can leave most cores idle.
     cores = weighted.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, documents // _DOCUMENTS_WORTH_A_TASK)
