@@ -39,7 +39,9 @@ PATTERNS = {
 }
 LEARNED_KIND = "format"
 KINDS = (*PATTERNS, LEARNED_KIND)
-SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+SPANS_TYPE = (
+    "array<struct<kind: string, start: bigint, end: bigint, score: double, match_start: bigint>>"
+)
 
 # The label of examples that are not credentials.
 ORDINARY = "ordinary"
@@ -91,6 +93,7 @@ class SecretScanner:
 
         A span covers the secret itself, without its keyword. It has a ``kind``, a ``start`` and an
         exclusive ``end`` in code points, and a ``score``: its log likelihood ratio as a credential.
+        ``match_start`` is where the whole match begins, which for an assignment is at its keyword.
         The matches of one pattern are leftmost and do not overlap; those of different kinds may.
         A null or empty text has no spans.
         """
@@ -112,7 +115,7 @@ class SecretScanner:
         return as_secret - as_other
 
     def _find(self, text: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Return the sorted rows of start, end and kind, in bytes of all texts, and the scores."""
+        """Return the sorted ``_candidates`` that are secrets, and their scores."""
         found = _candidates(text)
         scores = self.scores(_contents(text, found))
         secret = (found[:, 2] < len(PATTERNS)) | (scores >= self.margin)
@@ -125,12 +128,13 @@ class SecretScanner:
         found, scores = self._find(text)
         by_text = Ragged(found, np.searchsorted(found[:, 0], text.bounds))
         continuations = np.flatnonzero(text.values & 0xC0 == 0x80)
-        origins, starts, ends = (
+        origins, starts, ends, match_starts = (
             places - np.searchsorted(continuations, places)
-            for places in (text.bounds[by_text.owners()], found[:, 0], found[:, 1])
+            for places in (text.bounds[by_text.owners()], found[:, 0], found[:, 1], found[:, 3])
         )
-        fields = [pa.array(KINDS).take(found[:, 2]), starts - origins, ends - origins, scores]
-        spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end", "score"])
+        kinds = pa.array(KINDS).take(found[:, 2])
+        fields = [kinds, starts - origins, ends - origins, scores, match_starts - origins]
+        spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end", "score", "match_start"])
         return pa.ListArray.from_arrays(pa.array(by_text.bounds, pa.int32()), spans)
 
     def _replace(self, texts: pa.Array) -> pa.Array:
@@ -140,7 +144,7 @@ class SecretScanner:
         changed: list[bytes | None] = [None] * len(texts)
         for row in np.flatnonzero(np.diff(firsts)):
             between, place = [], text.bounds[row]
-            for start, end, _ in found[firsts[row] : firsts[row + 1]].tolist():
+            for start, end in found[firsts[row] : firsts[row + 1], :2].tolist():
                 if start >= place:
                     between.append(text.values[place:start])
                 place = max(place, end)
@@ -184,18 +188,21 @@ def _lowest_hashed(examples: DataFrame, label: str, count: int, wanted: int) ->
 
 
 def _candidates(text: Ragged) -> np.ndarray:
-    """Return start, end and kind of the patterns' matches and of the long tokens outside them."""
-    matches = np.array(sorted(_matches(text)), np.int64).reshape(-1, 3)
+    """Return the secrets that the patterns match, and the long tokens outside them.
+
+    Each is a row of start, end, kind and the start of the whole match, in bytes of all texts.
+    """
+    matches = np.array(sorted(_matches(text)), np.int64).reshape(-1, 4)
     runs = find_runs(text, _TOKEN_BYTES)
     long = np.flatnonzero(runs.ends - runs.starts >= _SHORTEST_TOKEN)
     kinds = np.full_like(long, KINDS.index(LEARNED_KIND))
-    tokens = np.column_stack([runs.starts[long], runs.ends[long], kinds])
+    tokens = np.column_stack([runs.starts[long], runs.ends[long], kinds, runs.starts[long]])
     covered_until = np.maximum.accumulate(np.append(0, matches[:, 1]))
     covered = tokens[:, 1] <= covered_until[np.searchsorted(matches[:, 0], tokens[:, 0], "right")]
     return np.concatenate([matches, tokens[~covered]])
 
 
-def _matches(text: Ragged) -> Iterator[tuple[int, int, int]]:
+def _matches(text: Ragged) -> Iterator[tuple[int, int, int, int]]:
     column = text.to_binary()
     for kind, (pattern, shortest) in enumerate(PATTERNS.values()):
         compiled = re.compile(pattern.encode())
@@ -204,7 +211,7 @@ def _matches(text: Ragged) -> Iterator[tuple[int, int, int]]:
             for match in compiled.finditer(text.values, *text.bounds[row : row + 2]):
                 start, end = match.span(compiled.groups)
                 if end - start >= shortest:
-                    yield start, end, kind
+                    yield start, end, kind, match.start()
 
 
 def _contents(text: Ragged, found: np.ndarray) -> Ragged:

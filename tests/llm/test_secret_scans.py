@@ -24,9 +24,9 @@ RULES = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": (
 ALPHANUMERIC = string.ascii_letters + string.digits
 
 
-def by_patterns(text):
+def by_patterns(text, whole_match=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, (pattern, group, shortest) in RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -117,9 +117,19 @@ def test_the_query_lists_the_patterns_spans_and_leaves_prose_alone(spark):
     rows = tuples(queries.secret_spans(spark, data_folder("sf0.01")))
     assert [row[0] for row in rows] == sorted(texts)
     for doc_id, *counts, digest, spans, _ in rows:
-        expected = by_patterns(texts[doc_id])
+        expected = by_patterns(texts[doc_id], whole_match=True)
         listed = [":".join(map(str, span)) for span in expected]
         assert counts == [sum(span[0] == kind for span in expected) for kind in RULES]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in spans.split(",") if span.startswith(tuple(RULES))] == listed
     assert sum(row[-1] for row in rows) <= 2
+
+
+def test_the_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f"é Token = '{'ab12' * 4}'", "password = short_value", None]
+    documents(enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert found == [
+        (doc_id, listed, hashlib.sha256(listed.encode()).hexdigest())
+        for doc_id, listed in enumerate(["assign:2:27,hex:11:27", "", ""])
+    ]
