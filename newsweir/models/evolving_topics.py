@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweir.functions.numbers import MIN_DOCUMENT_FREQUENCY
+from newsweir.models.dirichlet import expected_shares
 from newsweir.models.topics import ITERATIONS, SEED, TOPICS, WORDS_PER_TOPIC
 from newsweir.operators.terms import BUCKETS
 from newsweir.storage import materialize
@@ -119,7 +120,7 @@ class EvolvingTopics:
 
 
 def _gather_evidence(entries: DataFrame, idf: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    affinity = _expected_shares(evidence + PRIOR, axis=0)
+    affinity = expected_shares(evidence + PRIOR, axis=0)
     names = [f"topic_{topic}" for topic in range(TOPICS)]
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,18 +155,6 @@ def _attribute_to_topics(
     for _ in range(_MIX_STEPS):
         split = np.repeat(mixes, lengths, axis=0) * fits
         split *= (weights / split.sum(axis=1))[:, None]
-        mixes = _expected_shares(np.add.reduceat(split, starts) + PRIOR, axis=1)
+        mixes = expected_shares(np.add.reduceat(split, starts) + PRIOR, axis=1)
     split *= np.repeat(freshness, lengths)[:, None]
     return np.column_stack([np.bincount(buckets, topic, len(affinity)) for topic in split.T])
-
-
-def _expected_shares(concentration: np.ndarray, axis: int) -> np.ndarray:
-    """Return ``exp(E[log p])`` under Dirichlet distributions that lie along ``axis``."""
-    return np.exp(_digamma(concentration) - _digamma(concentration.sum(axis, keepdims=True)))
-
-
-def _digamma(x: np.ndarray) -> np.ndarray:
-    """Evaluate the asymptotic series four steps up, where it is accurate, and step back down."""
-    z = x + 4
-    series = np.log(z) - 1 / (2 * z) - 1 / (12 * z * z) + 1 / (120 * (z * z) ** 2)
-    return series - sum(1 / (x + step) for step in range(4))
