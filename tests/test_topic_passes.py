@@ -31,3 +31,10 @@ def test_real_terms_train_on_every_post_that_has_weight(spark, odd_folder, passe
     topics.topic_top_words(spark, odd_folder)
     weighted = count_posts(odd_folder, f"({terms_sql.POST_TERM_TFIDF}) WHERE weight > 0")
     assert passes == [weighted] * ITERATIONS
+
+
+def test_the_backfill_trains_on_every_accepted_post(spark, odd_folder, passes):
+    topics.post_backfill_job(spark, odd_folder)
+    within_limits = "length(id) <= 20 AND coalesce(length(subreddit), 0) <= 100"
+    accepted = count_posts(odd_folder, f"posts WHERE text NOTNULL AND {within_limits}")
+    assert passes == [accepted] * ITERATIONS
