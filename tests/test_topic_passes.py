@@ -38,3 +38,14 @@ def test_the_backfill_trains_on_every_accepted_post(spark, odd_folder, passes):
     within_limits = "length(id) <= 20 AND coalesce(length(subreddit), 0) <= 100"
     accepted = count_posts(odd_folder, f"posts WHERE text NOTNULL AND {within_limits}")
     assert passes == [accepted] * ITERATIONS
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        topics.topic_sentiment_profile,
+    ],
+)
+def test_buckets_train_on_every_post_with_text(spark, odd_folder, passes, query):
+    query(spark, odd_folder)
+    assert passes == [count_posts(odd_folder, "posts WHERE text NOTNULL")] * ITERATIONS
