@@ -44,6 +44,7 @@ def test_the_backfill_trains_on_every_accepted_post(spark, odd_folder, passes):
     "query",
     [
         topics.topic_sentiment_profile,
+        topics.topic_top_buckets,
     ],
 )
 def test_buckets_train_on_every_post_with_text(spark, odd_folder, passes, query):
