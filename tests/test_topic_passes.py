@@ -4,7 +4,7 @@ import pytest
 
 from newsweir.models import lda
 from newsweir.models.topics import ITERATIONS
-from newsweir.plans import terms_sql, topics
+from newsweir.plans import streams, terms_sql, topics
 from tests.support import open_duckdb
 
 
@@ -45,6 +45,7 @@ def test_the_backfill_trains_on_every_accepted_post(spark, odd_folder, passes):
     [
         topics.topic_sentiment_profile,
         topics.topic_top_buckets,
+        streams.stream_topic_scoring,
     ],
 )
 def test_buckets_train_on_every_post_with_text(spark, odd_folder, passes, query):
