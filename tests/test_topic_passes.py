@@ -46,6 +46,7 @@ def test_the_backfill_trains_on_every_accepted_post(spark, odd_folder, passes):
         topics.topic_sentiment_profile,
         topics.topic_top_buckets,
         streams.stream_topic_scoring,
+        topics.post_topic_mix,
     ],
 )
 def test_buckets_train_on_every_post_with_text(spark, odd_folder, passes, query):
