@@ -47,6 +47,7 @@ def test_the_backfill_trains_on_every_accepted_post(spark, odd_folder, passes):
         topics.topic_top_buckets,
         streams.stream_topic_scoring,
         topics.post_topic_mix,
+        topics.topic_share_by_day,
     ],
 )
 def test_buckets_train_on_every_post_with_text(spark, odd_folder, passes, query):
