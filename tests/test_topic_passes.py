@@ -5,7 +5,7 @@ import pytest
 from newsweir.models import lda
 from newsweir.models.topics import ITERATIONS
 from newsweir.plans import streams, terms_sql, topics
-from tests.support import open_duckdb
+from tests.support import data_folder, open_duckdb, tuples
 
 
 @pytest.fixture
@@ -53,3 +53,9 @@ def test_the_backfill_trains_on_every_accepted_post(spark, odd_folder, passes):
 def test_buckets_train_on_every_post_with_text(spark, odd_folder, passes, query):
     query(spark, odd_folder)
     assert passes == [count_posts(odd_folder, "posts WHERE text NOTNULL")] * ITERATIONS
+
+
+def test_each_batch_trains_on_as_many_posts_as_it_reports(spark, passes):
+    figures = streams.post_stream_batch_figures(spark, data_folder("sf0.001"))
+    trained = [posts for _, posts in tuples(figures, "batch_no", "trained_on") if posts]
+    assert trained and passes == [posts for posts in trained for _ in range(ITERATIONS)]
