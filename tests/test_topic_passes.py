@@ -3,8 +3,10 @@
 import pytest
 
 from newsweir.models import lda
-from newsweir.models.topics import ITERATIONS
+from newsweir.models.topics import ITERATIONS, MIN_DOCUMENTS
+from newsweir.operators.messages import validate_posts
 from newsweir.plans import streams, terms_sql, topics
+from newsweir.sources.tables import read_table
 from tests.support import data_folder, open_duckdb, tuples
 
 
@@ -59,3 +61,11 @@ def test_each_batch_trains_on_as_many_posts_as_it_reports(spark, passes):
     figures = streams.post_stream_batch_figures(spark, data_folder("sf0.001"))
     trained = [posts for _, posts in tuples(figures, "batch_no", "trained_on") if posts]
     assert trained and passes == [posts for posts in trained for _ in range(ITERATIONS)]
+
+
+def test_the_stream_trains_on_each_accepted_post_in_one_model(spark, passes):
+    folder = data_folder("sf0.001")
+    streams.post_stream_job(spark, folder)
+    checked = validate_posts(read_table(spark, folder, "post_messages"))
+    waiting = checked.where("reason IS NULL").count() - sum(passes) / ITERATIONS
+    assert passes and 0 <= waiting < MIN_DOCUMENTS
