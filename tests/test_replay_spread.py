@@ -16,6 +16,7 @@ MESSAGES = 600
 @pytest.mark.parametrize(
     ("query", "job"),
     [
+        (streams.post_stream_batch_figures, posts.PostStream),
         (streams.post_stream_job, posts.PostStream),
         (streams.post_entities_stream_job, posts.EntityStream),
     ],
