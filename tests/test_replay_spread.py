@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsweir import schemas
 from newsweir.plans import streams
 from newsweir.sources import tables
-from newsweir.streaming import posts
+from newsweir.streaming import features, posts
 from tests import odd_rows
 from tests.support import message_rows, table, tuples, write_tables
 
@@ -16,6 +16,7 @@ MESSAGES = 600
 @pytest.mark.parametrize(
     ("query", "job"),
     [
+        (streams.stream_topic_scoring, features.TopicScorer),
         (streams.post_stream_batch_figures, posts.PostStream),
         (streams.post_stream_job, posts.PostStream),
         (streams.post_entities_stream_job, posts.EntityStream),
